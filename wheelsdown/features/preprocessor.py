@@ -1,6 +1,5 @@
 """The fitted preprocessing that turns a flight into model inputs, and its saved form."""
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -163,12 +162,12 @@ class Preprocessor:
             "one_hots": {name: asdict(one_hot) for name, one_hot in self.one_hots.items()},
             "feature_names": self.feature_names,
         }
-        files.write_text(self.history.counts.sparkSession, f"{folder}/settings.json", json.dumps(settings, indent=1))
+        files.write_json(self.history.counts.sparkSession, f"{folder}/settings.json", settings)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a saved preprocessor; the train flights aren't needed."""
-        settings = json.loads(files.read_text(spark, f"{folder}/settings.json"))
+        settings = files.read_json(spark, f"{folder}/settings.json")
         counts = spark.read.parquet(f"{folder}/category_counts")
         return cls(
             CategoryHistory(counts, settings["fallback_rate"], settings["category_bytes"]),

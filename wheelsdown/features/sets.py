@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,10 +70,10 @@ class FeatureSets:
             raise MissingClassError(f"on-time and delayed flights are needed in: {', '.join(lacking)}")
 
     def vectors(self, *split_names: str) -> DataFrame:
-        """``flight_id``, ``split_name``, ``y_true`` and the ``features`` vector, with train means in place of nulls."""
+        """``flight_id``, ``split_name``, ``y_true`` and the ``features`` array, with train means in place of nulls."""
         rows = self.rows.where(F.col("split_name").isin(*split_names))
         if self.splits:
             # Rows that aren't stored by split are found through their month, a filter that reaches the scan.
             rows = rows.where(F.col("pass__fl_month").isin(self.splits.months(*split_names)))
-        features = array_to_vector(self.preprocessor.feature_array(fill_nulls=True))
+        features = self.preprocessor.feature_array(fill_nulls=True)
         return rows.select("flight_id", "split_name", F.col(LABEL).alias("y_true"), features.alias("features"))

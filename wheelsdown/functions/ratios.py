@@ -19,6 +19,11 @@ def percent(part: str, whole: Column | str) -> Column:
     return ratio(F.col(part) * 100.0, whole)
 
 
+def sigmoid(log_odds: Column) -> Column:
+    """The probability that has these log odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def precision_recall_f1() -> dict[str, Column]:
     """Precision, recall and F1 from the columns ``tp``, ``fp`` and ``fn``; 0 where undefined."""
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")

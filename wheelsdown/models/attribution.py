@@ -1,25 +1,26 @@
-"""Exact Shapley contributions to each flight's forest score.
+"""Shapley contributions of the features to each flight's forest score.
 
-A feature that is left out of a coalition sends the flight down both branches of a split, in the proportions of the
-train flights (Lundberg et al. 2020). If each feature is known with probability t, the expected score is a polynomial
-in t, and a feature's Shapley value is the integral over t of what knowing it changes (Owen 1972). Gauss-Legendre
-points give that integral exactly, in one walk over a tree for a whole batch of flights.
+A feature that is left out of a coalition takes its value from a background flight of the train months. Each tree has
+background flights of its own, so the forest as a whole is measured against hundreds of them. Given those, the
+values are exact (interventional Tree SHAP, Lundberg et al. 2020). Only branches on which a flight and its
+background part are followed, so the work per flight hardly grows with the size of the trees.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import cycle
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wheelsdown.features.preprocessor import Preprocessor
-from wheelsdown.models.classifier import Classifier
-from wheelsdown.schema import DataError
-from wheelsdown.sources.workspace import new_folder
+from wheelsdown.models.balance import SEED
+from wheelsdown.models.classifier import as_matrix
+from wheelsdown.models.ensemble import Tree, TreeEnsemble, sum_leaves
 
 ATTRIBUTION_SCHEMA = """
     flight_id bigint, y_prob double, base_value double, contributions array<double>,
@@ -30,94 +31,96 @@ ATTRIBUTION_SUMMARY_SCHEMA = """
     mean_abs_contribution double, mean_contribution double, min_contribution double, max_contribution double
 """
 
-# 200 full trees of depth 15 stay below this. A node takes 48 bytes.
-MAX_FOREST_NODES = 16_000_000
-FLIGHTS_PER_WALK = 3_000
-
-
-def _read_trees(spark: SparkSession, forest: Classifier) -> list[np.ndarray]:
-    """Per tree, one row per node: left and right child, feature, threshold, train weight and share of delays."""
-    n_nodes = sum(member.totalNumNodes for member in forest.members)
-    if n_nodes > MAX_FOREST_NODES:
-        raise DataError(f"a forest of {n_nodes} nodes is too large to send to every executor")
-    folder = new_folder(spark, "forest")
-    forest.save(spark, folder)
-    nodes = spark.read.parquet(*(f"{member}/data" for member in forest.member_folders(folder))).selectExpr(
-        "SUBSTRING_INDEX(SUBSTRING_INDEX(_metadata.file_path, '/', -3), '/', 1) AS member",
-        "treeID AS tree",
-        "nodeData.id",
-        "nodeData.leftChild",
-        "nodeData.rightChild",
-        "nodeData.split.featureIndex",
-        "GET(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-        "nodeData.impurityStats[0] + nodeData.impurityStats[1] AS weight",
-        "TRY_DIVIDE(nodeData.impurityStats[1], weight) AS delay_share",
-    )
-    by_tree = nodes.toArrow().to_pandas().set_index(["member", "tree", "id"]).sort_index().groupby(["member", "tree"])
-    return [tree.to_numpy(float) for _, tree in by_tree if tree.weight.iat[0] > 0]
-
-
-def add_tree_contributions(tree: np.ndarray, depth: int, values: np.ndarray, totals: np.ndarray) -> None:
-    """Add one tree's Shapley values to ``totals``. Like ``values``, it has a row per feature and a column per flight."""
-    roots, weights = np.polynomial.legendre.leggauss(depth // 2 + 1)
-    known, weights = (roots[:, None] + 1) / 2, weights / 2
-    nodes = tree.tolist()
-
-    def walk(node: float, reach: np.ndarray, tested: dict[int, tuple]) -> np.ndarray:
-        """The part of the expected score that the leaves below ``node`` make up, given the chance to ``reach`` it."""
-        left, right, feature, threshold, weight, delay_share = nodes[int(node)]
-        if left < 0:
-            return reach * delay_share
-        feature = int(feature)
-        # All tests of one feature along a path act as a single condition, which this node narrows.
-        share, passes, chance = tested.get(feature, (1.0, True, None))
-        by_others = reach if chance is None else reach / chance
-        goes_left, expected = values[feature] <= threshold, 0.0
-        for child, goes in ((left, goes_left), (right, ~goes_left)):
-            child_share, child_passes = share * nodes[int(child)][4] / weight, passes & goes
-            child_chance = known * child_passes + (1 - known) * child_share
-            part = walk(child, by_others * child_chance, tested | {feature: (child_share, child_passes, child_chance)})
-            totals[feature] += (child_passes - child_share) * (weights @ (part / child_chance))
-            expected = expected + part
-        if chance is not None:
-            totals[feature] -= (passes - share) * (weights @ (expected / chance))
-        return expected
-
-    walk(0, np.ones((len(weights), values.shape[1])), {})
-
-
-def _explain(batches: Iterator[pd.DataFrame], trees: Broadcast, depth: int) -> Iterator[pd.DataFrame]:
+FLIGHTS_PER_WALK = 500
+MAX_TREE_DEPTH = 30
+# Whose value of a feature a walk has committed to.
+UNDECIDED, OWN, BORROWED = 0, 1, 2
+# For a leaf that needs a features in a coalition and b out of it: the share of feature orders that one of the a decides.
+DECIDING_SHARE = np.array(
+    [[1 / (a * math.comb(a + b, a)) if a else 0.0 for b in range(MAX_TREE_DEPTH + 1)] for a in range(MAX_TREE_DEPTH + 1)]
+)
+
+
+def tree_contributions(tree: Tree, flights: np.ndarray, background: np.ndarray) -> np.ndarray:
+    """One tree's Shapley values against one background flight, shaped like ``flights``."""
+    feature, threshold, children, value = tree
+    background_above = background[feature] > threshold
+    row, node = np.arange(len(flights)) * flights.shape[1], np.zeros(len(flights), np.intp)
+    n_own, n_borrowed, source = np.zeros_like(node), np.zeros_like(node), np.full(flights.shape, UNDECIDED, np.int8)
+
+    # Where flight and background part on an undecided feature, a walk goes on with its own value and a copy borrows.
+    forks, walking = [], np.arange(len(flights))
+    while len(walking := walking[children[:, 0].take(node.take(walking)) != node.take(walking)]):
+        at = node.take(walking)
+        tested, theirs = feature.take(at), background_above.take(at)
+        cell, decided = row.take(walking) + tested, source.take(walking * flights.shape[1] + tested)
+        is_above = np.where(decided == BORROWED, theirs, flights.take(cell) > threshold.take(at))
+        parting = np.flatnonzero((decided == UNDECIDED) & (is_above != theirs))
+        originals, copies = walking[parting], len(node) + np.arange(len(parting))
+        row, node, n_own, n_borrowed, source = (
+            np.concatenate([state, state.take(originals, axis=0)]) for state in (row, node, n_own, n_borrowed, source)
+        )
+        node[walking], node[copies] = children.take(2 * at + is_above), children.take((2 * at + theirs)[parting])
+        source[originals, tested[parting]], source[copies, tested[parting]] = OWN, BORROWED
+        n_own[originals] += 1
+        n_borrowed[copies] += 1
+        forks.append((originals, copies, cell[parting]))
+        walking = np.concatenate([walking, copies])
+
+    # A feature is credited with the leaves below its own side of a fork, and debited with those below the other.
+    credit, debit = value[node] * DECIDING_SHARE[n_own, n_borrowed], value[node] * DECIDING_SHARE[n_borrowed, n_own]
+    totals = np.zeros(flights.size)
+    for originals, copies, cells in reversed(forks):
+        np.add.at(totals, cells, credit[originals] - debit[copies])
+        credit[originals] += credit[copies]
+        debit[originals] += debit[copies]
+    return totals.reshape(flights.shape)
+
+
+def _explain(
+    batches: Iterator[pa.RecordBatch], trees: Broadcast[list[Tree]], backgrounds: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    per_tree = len(backgrounds) // len(trees.value)
     for batch in batches:
         for start in range(0, len(batch), FLIGHTS_PER_WALK):
-            flights = batch.iloc[start : start + FLIGHTS_PER_WALK]
-            values = np.ascontiguousarray(np.stack(flights["values"].to_list()).T)
-            totals = np.zeros_like(values)
-            for tree in trees.value:
-                add_tree_contributions(tree, depth, values, totals)
-            yield flights[["flight_id", "y_prob"]].assign(contributions=list(totals.T / len(trees.value)))
+            rows = batch.slice(start, FLIGHTS_PER_WALK)
+            flights = as_matrix(rows["features"], backgrounds.shape[1])
+            total = sum(tree_contributions(tree, flights, other) for tree, other in zip(cycle(trees.value), backgrounds))
+            yield rows.drop_columns(["features"]).append_column("contributions", pa.array(list(total / per_tree)))
+
+
+def draw_backgrounds(train: DataFrame, n: int, seed: int = SEED) -> np.ndarray:
+    """The features of ``n`` train flights, drawn by a hash of their id; they repeat if train has fewer."""
+    drawn = train.orderBy(F.xxhash64(F.lit(seed), "flight_id")).limit(n).select("features").collect()
+    return np.array([drawn[i % len(drawn)].features for i in range(n)])
 
 
-def flight_attributions(forest: Classifier, preprocessor: Preprocessor, vectors: DataFrame) -> DataFrame:
-    """One row per flight: its score, one contribution per slot of the feature vector, and the strongest of them.
+def flight_attributions(
+    forest: TreeEnsemble, preprocessor: Preprocessor, vectors: DataFrame, train: DataFrame, backgrounds_per_tree: int = 1
+) -> DataFrame:
+    """One row per flight in ``vectors``: its score, one contribution per feature slot, and the strongest of them.
 
-    ``base_value``, the forest's mean score over the weighted train flights, plus the contributions is the score.
+    The contributions lead from ``base_value``, the trees' mean score for their background flights, to the score.
+    More ``backgrounds_per_tree`` describe train more closely, at a cost in proportion.
     """
-    spark = vectors.sparkSession
-    trees = _read_trees(spark, forest)
-    depth = max(member.getMaxDepth() for member in forest.members)
+    if forest.sums_log_odds:
+        raise ValueError("only a forest's contributions add up to a probability")
+    backgrounds = draw_backgrounds(train, forest.n_trees * backgrounds_per_tree)
     explained = (
-        forest.score(vectors.select("flight_id", "features", vector_to_array(F.col("features")).alias("values")))
-        .mapInPandas(
-            partial(_explain, trees=spark.sparkContext.broadcast(trees), depth=depth),
+        vectors.select("flight_id", forest.probability(F.col("features")).alias("y_prob"), "features")
+        .mapInArrow(
+            partial(_explain, trees=forest.trees, backgrounds=backgrounds),
             "flight_id bigint, y_prob double, contributions array<double>",
         )
         .withColumn("strengths", F.transform("contributions", lambda value: F.abs(value)))
     )
+    pairs = zip(cycle(forest.trees.value), backgrounds)
+    base_value = sum(sum_leaves([tree], background[None]).item() for tree, background in pairs) / backgrounds_per_tree
     strongest = F.array_position("strengths", F.array_max("strengths")).cast("int")
     return explained.select(
         "flight_id",
         "y_prob",
-        F.lit(float(np.mean([tree[0, -1] for tree in trees]))).alias("base_value"),
+        F.lit(base_value).alias("base_value"),
         "contributions",
         F.element_at(F.lit(preprocessor.feature_names), strongest).alias("top_feature"),
         F.element_at("contributions", strongest).alias("top_contribution"),

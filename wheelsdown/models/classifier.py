@@ -1,129 +1,51 @@
-"""A fitted delay classifier, whatever its kind, and the bundle in which it is released."""
+"""What every fitted delay classifier can do, whatever its kind."""
 
-import json
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from abc import ABC, abstractmethod
+from dataclasses import asdict, dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    LogisticRegressionModel,
-    MultilayerPerceptronClassificationModel,
-    ProbabilisticClassificationModel,
-    RandomForestClassificationModel,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheelsdown.evaluation.scores import is_flagged
-from wheelsdown.features.preprocessor import Preprocessor
-from wheelsdown.runtime import run_together
-from wheelsdown.schema import DataError
 from wheelsdown.sources import files
 
-TREE_MODELS = (RandomForestClassificationModel, GBTClassificationModel)
-MODEL_TYPES = {
-    model_type.__name__: model_type
-    for model_type in (LogisticRegressionModel, MultilayerPerceptronClassificationModel, *TREE_MODELS)
-}
+
+def as_matrix(features: pa.Array, n_features: int) -> np.ndarray:
+    """An Arrow batch of feature arrays as a matrix with one row per flight, without copying it."""
+    return features.flatten().to_numpy().reshape(-1, n_features)
 
 
 @dataclass(frozen=True)
-class Classifier:
-    """MLlib models whose probabilities are averaged, or, without any, one constant score for all flights."""
+class Classifier(ABC):
+    """Turns an array of ``n_features`` numbers into a probability of delay, row by row, in tables and streams."""
+
+    n_features: int
 
-    members: Sequence[ProbabilisticClassificationModel] = ()
-    constant: float | None = None
+    @abstractmethod
+    def probability(self, features: Column) -> Column:
+        """The probability of delay for a column of feature arrays."""
 
     def score(self, vectors: DataFrame) -> DataFrame:
-        """Replace the ``features`` of each row by ``y_prob``, the probability of delay."""
-        keep, probabilities = [name for name in vectors.columns if name != "features"], []
-        for number, member in enumerate(self.members):
-            output = f"probability_{number}"
-            only_probability = {member.probabilityCol: output, member.rawPredictionCol: "", member.predictionCol: ""}
-            vectors = member.transform(vectors, only_probability)
-            probabilities.append(vector_to_array(F.col(output))[1])
-        y_prob = sum(probabilities) / len(probabilities) if probabilities else F.lit(self.constant)
-        return vectors.select(*keep, y_prob.alias("y_prob"))
-
-    @property
-    def has_trees(self) -> bool:
-        """Whether this is a forest or a boosted model."""
-        return any(isinstance(member, TREE_MODELS) for member in self.members)
-
-    @property
-    def n_trees(self) -> int:
-        """The trees of a forest, or the boosting rounds kept."""
-        return sum(member.getNumTrees for member in self.members)
-
-    def importances(self) -> list[float]:
-        """Each slot's mean decrease in impurity over the trees. They sum to 1, unless no tree has a split."""
-        total = np.sum([member.featureImportances.toArray() for member in self.members], axis=0)
-        return (total / (total.sum() or 1.0)).tolist()
-
-    def member_folders(self, folder: str) -> list[str]:
-        """Where ``save`` puts each MLlib model."""
-        return [f"{folder}/member_{number}" for number in range(len(self.members))]
+        """Replace the ``features`` of each row by ``y_prob``."""
+        return vectors.withColumn("y_prob", self.probability(F.col("features"))).drop("features")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the members in MLlib's own format and, last, the list of their types."""
-        places = zip(self.member_folders(folder), self.members, strict=True)
-        run_together(spark, {place: partial(member.write().overwrite().save, place) for place, member in places})
-        contents = {"members": [type(member).__name__ for member in self.members], "constant": self.constant}
-        files.write_text(spark, f"{folder}/classifier.json", json.dumps(contents))
+        """Write the fitted values to ``folder``."""
+        files.write_json(spark, f"{folder}/fitted.json", asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what ``save`` wrote."""
-        contents = json.loads(files.read_text(spark, f"{folder}/classifier.json"))
-        loaders = {
-            number: partial(MODEL_TYPES[name].load, f"{folder}/member_{number}")
-            for number, name in enumerate(contents["members"])
-        }
-        return cls(list(run_together(spark, loaders).values()), contents["constant"])
+        return cls(**files.read_json(spark, f"{folder}/fitted.json"))
 
 
 @dataclass(frozen=True)
-class ModelBundle:
-    """All that is needed to score a flight, together with how well the model did."""
-
-    preprocessor: Preprocessor
-    classifier: Classifier
-    model_name: str
-    threshold: float
-    val_roc_auc: float | None = None
-    test_roc_auc: float | None = None
-
-    def predict(self, flights: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep``, ``y_prob``, ``threshold`` and ``y_pred`` for each row of a table or a stream of flights."""
-        features = array_to_vector(self.preprocessor.feature_array(fill_nulls=True))
-        vectors = self.preprocessor.transform(flights, keep).select(*keep, features.alias("features"))
-        scores = self.classifier.score(vectors).withColumn("threshold", F.lit(self.threshold))
-        return scores.withColumn("y_pred", is_flagged().cast("int"))
+class ConstantClassifier(Classifier):
+    """Gives all flights the same score."""
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the preprocessor, the classifier and, last, the description of the bundle."""
-        self.preprocessor.save(f"{folder}/preprocessor")
-        self.classifier.save(spark, f"{folder}/classifier")
-        description = {
-            "model_name": self.model_name,
-            "threshold": self.threshold,
-            "val_roc_auc": self.val_roc_auc,
-            "test_roc_auc": self.test_roc_auc,
-            "feature_names": self.preprocessor.feature_names,
-        }
-        files.write_text(spark, f"{folder}/bundle.json", json.dumps(description, indent=1))
+    constant: float
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Read a saved bundle, and refuse it if its parts disagree on the features."""
-        description = json.loads(files.read_text(spark, f"{folder}/bundle.json"))
-        names = description.pop("feature_names")
-        preprocessor = Preprocessor.load(spark, f"{folder}/preprocessor")
-        classifier = Classifier.load(spark, f"{folder}/classifier")
-        if names != preprocessor.feature_names or any(member.numFeatures != len(names) for member in classifier.members):
-            raise DataError(f"the parts of the model bundle in {folder} disagree on the features")
-        return cls(preprocessor, classifier, **description)
+    def probability(self, features: Column) -> Column:
+        return F.lit(self.constant)

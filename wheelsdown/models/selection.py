@@ -11,8 +11,11 @@ from wheelsdown.evaluation.comparison import compare_models, is_best
 from wheelsdown.evaluation.ranking import DEFAULT_THRESHOLD, curve_summary
 from wheelsdown.evaluation.scores import is_flagged, scored
 from wheelsdown.features.sets import FeatureSets
-from wheelsdown.models.classifier import Classifier, ModelBundle
-from wheelsdown.models.training import MAX_FLIGHTS_PER_TASK, Boosting, Learner, TrainingSet
+from wheelsdown.models.bundle import ModelBundle
+from wheelsdown.models.classifier import Classifier
+from wheelsdown.models.ensemble import TreeEnsemble
+from wheelsdown.models.training import MAX_FLIGHTS_PER_TASK, Learner, TrainingSet
+from wheelsdown.models.trees import Boosting
 from wheelsdown.runtime import run_together
 from wheelsdown.sources.tables import literal_table, stack
 from wheelsdown.sources.workspace import checkpoint, materialize
@@ -79,7 +82,7 @@ class Tuning:
     winner: ModelBundle
 
 
-def pick_boosting(grid: Mapping[str, Boosting], fitted: Mapping[str, Classifier], sets: FeatureSets) -> Tuning:
+def pick_boosting(grid: Mapping[str, Boosting], fitted: Mapping[str, TreeEnsemble], sets: FeatureSets) -> Tuning:
     """Compare the fitted configurations by val AUC; ties go to the first in the grid. Test plays no part."""
     sets.require_both_classes("val")
     settings = literal_table(

@@ -1,28 +1,16 @@
-"""The candidate classifiers and their settings, fitted with MLlib on all train flights."""
+"""The train flights as learners receive them, and the simplest learner."""
 
-import logging
 import math
-import random
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import Protocol, Self
 
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wheelsdown.features.sets import FeatureSets
-from wheelsdown.models.balance import SEED, with_holdout
-from wheelsdown.models.classifier import Classifier
-from wheelsdown.runtime import cached, run_together
-from wheelsdown.sources.workspace import shared_folder
-
-log = logging.getLogger(__name__)
+from wheelsdown.models.balance import with_holdout
+from wheelsdown.models.classifier import Classifier, ConstantClassifier
 
 # About 250 MB of feature vectors.
 MAX_FLIGHTS_PER_TASK = 500_000
@@ -41,8 +29,6 @@ class TrainingSet:
     def of(cls, sets: FeatureSets) -> Self:
         """The train split of the feature sets, which must hold both classes."""
         sets.require_both_classes("train")
-        # The tree learners cut their own lineage, provided that the session has a checkpoint folder.
-        shared_folder(sets.rows.sparkSession)
         n_on_time, n_delayed = (sets.size("train", label=label) for label in (0, 1))
         return cls(sets.vectors("train").drop("split_name"), n_on_time, n_delayed, len(sets.preprocessor.slots))
 
@@ -60,162 +46,33 @@ class TrainingSet:
         """Add ``is_holdout`` for a stratified tenth of the flights."""
         return replace(self, rows=with_holdout(self.rows, "y_true", seed=seed))
 
-    def spread(self, min_flights_per_task: int) -> DataFrame:
+    def spread(self, min_flights_per_task: int, order: Column | str = "features") -> DataFrame:
         """The rows laid out for many passes: over all cores, unless tasks would be too small to be worth starting.
 
-        Place and order depend on the flight ids alone, so seeded sampling doesn't vary with how the input is stored.
+        Place and order follow from the rows themselves, so seeded sampling doesn't vary with how the input is stored.
+        The default order puts similar flights side by side, which keeps the tree nodes they visit in the CPU cache.
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(cores, math.ceil(self.n_flights / min_flights_per_task))
         n_tasks = max(worthwhile, math.ceil(self.n_flights / MAX_FLIGHTS_PER_TASK))
-        return self.rows.repartition(n_tasks, "flight_id").sortWithinPartitions("flight_id")
+        return self.rows.repartition(n_tasks, "flight_id").sortWithinPartitions(order, "flight_id").drop("flight_id")
+
+
+def for_mllib(rows: DataFrame) -> DataFrame:
+    """Train rows with the ``label`` column and the vector type that MLlib's estimators expect."""
+    return rows.withColumn("features", array_to_vector(F.col("features"))).withColumnRenamed("y_true", "label")
 
 
 class Learner(Protocol):
     """The settings of one kind of classifier."""
 
     def fit(self, train: TrainingSet) -> Classifier:
-        """Fit a classifier with these settings."""
+        """Fit a classifier with these settings on all train flights."""
 
 
 @dataclass(frozen=True)
 class Majority:
     """Always predicts the most frequent train class, on time if there is a tie."""
 
-    def fit(self, train: TrainingSet) -> Classifier:
-        return Classifier(constant=float(train.n_delayed > train.n_on_time))
-
-
-@dataclass(frozen=True)
-class Logistic:
-    """Class-balanced logistic regression: minimises the summed log loss plus ``l2`` / 2 times the squared coefficients."""
-
-    l2: float = 1.0
-    max_iterations: int = 1000
-
-    def fit(self, train: TrainingSet) -> Classifier:
-        # MLlib averages the loss over the total weight, which balanced weights leave at the number of flights.
-        estimator = LogisticRegression(
-            labelCol="y_true",
-            weightCol="weight",
-            regParam=self.l2 / train.n_flights,
-            standardization=False,
-            maxIter=self.max_iterations,
-        )
-        with cached(train.weighted(train.n_flights / 2).spread(50_000)) as rows:
-            return Classifier([estimator.fit(rows)])
-
-
-@dataclass(frozen=True)
-class Forest:
-    """Class-balanced random forest that tries the square root of the features at each split.
-
-    MLlib exchanges one histogram per tree node and data partition, which dominates the cost of deep trees. So the
-    data stays in large partitions, and the parallelism comes from growing groups of trees side by side. Every group
-    samples from all train flights; averaging the groups gives the same kind of model as growing the trees at once.
-    """
-
-    n_trees: int = 200
-    max_depth: int = 15
-    min_leaf: int = 20
-    seed: int = SEED
-    max_groups: int = 8
-
-    def fit(self, train: TrainingSet) -> Classifier:
-        n_groups = math.gcd(self.n_trees, self.max_groups)
-        with cached(train.weighted(train.n_flights / 2).spread(MAX_FLIGHTS_PER_TASK)) as rows:
-            seeds = random.Random(self.seed).sample(range(2**31), n_groups)
-            groups = {seed: partial(self._estimator(self.n_trees // n_groups, seed).fit, rows) for seed in seeds}
-            return Classifier(list(run_together(rows.sparkSession, groups).values()))
-
-    def _estimator(self, n_trees: int, seed: int) -> RandomForestClassifier:
-        return RandomForestClassifier(
-            labelCol="y_true",
-            weightCol="weight",
-            numTrees=n_trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf,
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-            seed=seed,
-        )
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """Gradient-boosted trees with the delays weighted up; stops once the loss on a holdout of train no longer falls."""
-
-    max_rounds: int = 500
-    learning_rate: float = 0.05
-    max_depth: int = 8
-    min_leaf: int = 50
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    seed: int = SEED
-
-    def fit(self, train: TrainingSet) -> Classifier:
-        estimator = GBTClassifier(
-            labelCol="y_true",
-            weightCol="weight",
-            validationIndicatorCol="is_holdout",
-            validationTol=1e-9,
-            maxIter=self.max_rounds,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            seed=self.seed,
-        )
-        with cached(train.weighted(train.n_on_time).with_holdout(self.seed).spread(30_000)) as rows:
-            classifier = Classifier([estimator.fit(rows)])
-        log.info("boosting kept %d of at most %d trees: %s", classifier.n_trees, self.max_rounds, self)
-        return classifier
-
-
-@dataclass(frozen=True)
-class Network:
-    """Unweighted feed-forward network; stops once ``patience`` more iterations don't lower the loss on a holdout."""
-
-    hidden_units: tuple[int, ...] = (128, 64)
-    max_iterations: int = 200
-    patience: int = 15
-    seed: int = SEED
-
-    def fit(self, train: TrainingSet) -> Classifier:
-        layers = [train.n_features, *self.hidden_units, 2]
-        estimator = MultilayerPerceptronClassifier(labelCol="y_true", layers=layers, seed=self.seed)
-        likelihood = F.when(F.col("y_true") == 1, F.col("y_prob")).otherwise(1 - F.col("y_prob"))
-        log_loss = F.avg(-F.log(F.greatest(likelihood, F.lit(1e-15))))
-        # With a single flight per class, the holdout would take them all.
-        can_hold_out = train.n_flights > 2
-        best, best_loss = None, math.inf
-        with cached(train.with_holdout(self.seed).spread(2_000)) as rows:
-            fitting, holdout = rows.where(~F.col("is_holdout")) if can_hold_out else rows, rows.where("is_holdout")
-            for done in range(0, self.max_iterations, self.patience):
-                model = estimator.setMaxIter(min(self.patience, self.max_iterations - done)).fit(fitting)
-                loss = Classifier([model]).score(holdout).agg(log_loss).first()[0]
-                if loss >= best_loss:
-                    break
-                best, best_loss = model, loss
-                estimator.setInitialWeights(model.weights)
-        return Classifier([best])
-
-
-# The boosting settings that tuning compares, by name.
-BOOSTING_GRID = {
-    "base": Boosting(),
-    "low_lr": Boosting(max_rounds=800, learning_rate=0.02),
-    "shallow": Boosting(max_depth=6, min_leaf=100),
-    "strong_reg": Boosting(row_share=0.7),
-    "deep": Boosting(max_depth=10, min_leaf=30, row_share=0.9),
-    "high_lr": Boosting(max_rounds=200, learning_rate=0.1),
-}
-
-CANDIDATES = {
-    "baseline": Majority(),
-    "logistic": Logistic(),
-    "forest": Forest(),
-    "boosted": Boosting(),
-    "neural": Network(),
-}
+    def fit(self, train: TrainingSet) -> ConstantClassifier:
+        return ConstantClassifier(train.n_features, float(train.n_delayed > train.n_on_time))

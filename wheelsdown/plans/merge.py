@@ -1,6 +1,5 @@
 """Add deliveries one by one to a stored model dataset, with the same result as a full rebuild."""
 
-import json
 import logging
 import uuid
 
@@ -24,7 +23,7 @@ def _read_receipts(spark: SparkSession, folder: str) -> DataFrame:
 def _write_receipt(spark: SparkSession, folder: str, receipt: dict) -> None:
     # Readers skip names that start with an underscore, so a receipt is seen whole or not at all.
     draft = f"{folder}/receipts/_{uuid.uuid4().hex}"
-    files.write_text(spark, draft, json.dumps(receipt))
+    files.write_json(spark, draft, receipt)
     files.rename(spark, draft, f"{folder}/receipts/{receipt['load_order']:09}.json")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wheelsdown.features.preprocessor import REQUIRED_COLUMNS, Preprocessor
-from wheelsdown.models.classifier import ModelBundle
+from wheelsdown.models.bundle import ModelBundle
 from wheelsdown.operators.cleaning import usable_schedule
 from wheelsdown.schema import require_columns
 from wheelsdown.sources.tables import write_table

@@ -12,10 +12,14 @@ from wheelsdown.evaluation.comparison import METRICS, compare_models, write_comp
 from wheelsdown.evaluation.ranking import precision_recall_curve, roc_curve
 from wheelsdown.evaluation.thresholds import confusion_matrix
 from wheelsdown.features.sets import FeatureSets
-from wheelsdown.models.classifier import Classifier, ModelBundle
+from wheelsdown.models.bundle import ModelBundle
+from wheelsdown.models.candidates import BOOSTING_GRID, CANDIDATES
+from wheelsdown.models.classifier import Classifier
+from wheelsdown.models.ensemble import TreeEnsemble
 from wheelsdown.models.importance import tree_importances
 from wheelsdown.models.selection import TUNED_MODEL_NAME, fit_all, pick_boosting, score_log, scoring_input
-from wheelsdown.models.training import BOOSTING_GRID, CANDIDATES, Boosting, Learner
+from wheelsdown.models.training import Learner
+from wheelsdown.models.trees import Boosting
 from wheelsdown.operators.splits import SPLIT_NAMES
 from wheelsdown.runtime import run_together
 from wheelsdown.schema import DataError
@@ -67,7 +71,7 @@ def _with_intervals(comparison: DataFrame, scores: DataFrame, sets: FeatureSets)
 
 
 def _importances(classifiers: Mapping[str, Classifier], best: str, sets: FeatureSets) -> DataFrame:
-    name = best if classifiers[best].has_trees else TUNED_MODEL_NAME
+    name = best if isinstance(classifiers[best], TreeEnsemble) else TUNED_MODEL_NAME
     return tree_importances(classifiers[name], sets).select(F.lit(name).alias("model_name"), "*")
 
 

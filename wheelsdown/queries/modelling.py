@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wheelsdown.features.sets import FeatureSets, MissingClassError
 from wheelsdown.models import attribution, balance, experiments, importance
+from wheelsdown.models.linear import Logistic
+from wheelsdown.models.network import Network
 from wheelsdown.models.selection import (
     LEADERBOARD_SCHEMA,
     PREDICTION_SCHEMA,
@@ -18,7 +20,8 @@ from wheelsdown.models.selection import (
     held_out_predictions,
     scoring_input,
 )
-from wheelsdown.models.training import Boosting, Forest, Logistic, Network, TrainingSet
+from wheelsdown.models.training import TrainingSet
+from wheelsdown.models.trees import Boosting, Forest
 from wheelsdown.operators.splits import DEFAULT_SPLITS, SPLIT_NAMES
 from wheelsdown.plans.prepare import save_feature_sets
 from wheelsdown.plans.score import score_schedule
@@ -148,13 +151,14 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _explain_test_flights(sets: FeatureSets) -> DataFrame:
-    forest = Forest().fit(TrainingSet.of(sets))
-    return attribution.flight_attributions(forest, sets.preprocessor, scoring_input(sets, "test"))
+    train = TrainingSet.of(sets)
+    forest = Forest().fit(train)
+    return attribution.flight_attributions(forest, sets.preprocessor, scoring_input(sets, "test"), train.rows)
 
 
 @empty_without_both_classes(attribution.ATTRIBUTION_SCHEMA)
 def flight_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact Shapley contribution of every feature to each test flight's forest score."""
+    """The Shapley contribution of every feature to each test flight's forest score."""
     return _explain_test_flights(_feature_sets(spark, data_dir))
 
 

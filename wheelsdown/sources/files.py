@@ -1,5 +1,8 @@
 """Metadata operations and small text files on any file system that the session can reach."""
 
+import json
+from typing import Any
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -39,8 +42,18 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def write_json(spark: SparkSession, path: str, contents: object) -> None:
+    """Write a small JSON file, such as fitted values or a receipt."""
+    write_text(spark, path, json.dumps(contents))
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON file."""
+    return json.loads(read_text(spark, path))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file, such as settings or a receipt."""
+    """Write a small UTF-8 file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:

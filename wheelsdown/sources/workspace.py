@@ -18,11 +18,17 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="wheelsdown-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Point Spark's checkpoints, by which MLlib's tree learners cut their lineage too, at the shared folder."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -30,7 +36,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute an aggregated result once and cut its lineage."""
-    shared_folder(frame.sparkSession)
+    enable_checkpoints(frame.sparkSession)
     return frame.checkpoint()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wheelsdown.features.categories import HUB_FLAGS, RATE_COLUMNS, CategoryHistory, with_hub_flags
 from wheelsdown.features.preprocessor import REQUIRED_COLUMNS
-from wheelsdown.models.classifier import ModelBundle
+from wheelsdown.models.bundle import ModelBundle
 from wheelsdown.operators.cleaning import usable_schedule
 from wheelsdown.sources.tables import write_table
 from wheelsdown.streaming.feeds import start
