@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from wheelsdown.features.calendar import CYCLICAL_FEATURES, TIME_FLAGS, with_time_features
 from wheelsdown.features.categories import (
     HUB_FLAGS,
+    N_HUBS,
     RATE_COLUMNS,
     RATED_FEATURES,
     CategoryHistory,
-    find_hubs,
     with_hub_flags,
 )
-from wheelsdown.runtime import run_together
+from wheelsdown.runtime import in_parallel
 from wheelsdown.schema import CALENDAR_COLUMNS, CONTINUOUS_COLUMNS, LABEL, require_columns
 from wheelsdown.sources import files
 from wheelsdown.sources.tables import literal_table, write_table
@@ -34,6 +34,8 @@ PREPARED_COLUMNS = {source: f"{group}__{source}" for group, sources in FEATURE_G
 REQUIRED_COLUMNS = (*CALENDAR_COLUMNS, "airline", "origin", "dest", *CONTINUOUS_COLUMNS, "distance_group", "dep_time_blk")
 
 MAX_ONE_HOT_SLOTS = 20
+# A standard deviation below this share of the mean comes from rounding alone.
+ROUNDING_NOISE = 1e-14
 
 
 class Slot(NamedTuple):
@@ -53,17 +55,15 @@ class Scaling:
     scale: float
 
     @classmethod
-    def from_moments(cls, mean: float | None, variance: float | None, low: float | None, high: float | None) -> Self:
+    def from_moments(cls, mean: float | None, variance: float | None) -> Self:
         """A feature that is constant, rounding noise aside, is only centred."""
-        if mean is None:
-            return cls(None, 1.0)
-        if variance <= 0 or math.isclose(low, high, rel_tol=1e-14):
-            return cls(float(low), 1.0)
+        if mean is None or variance <= (ROUNDING_NOISE * mean) ** 2:
+            return cls(mean, 1.0)
         return cls(mean, math.sqrt(variance))
 
     def apply(self, source: str) -> Column:
         """The standardised value; null if the value is null or train had none."""
-        return (F.col(source).cast("double") - F.lit(self.mean)) / self.scale
+        return (F.col(source) - self.mean) * (1 / self.scale)
 
 
 @dataclass(frozen=True)
@@ -89,29 +89,32 @@ class OneHot:
             entries.append(("infrequent", self.n_pooled))
         return [Slot("ohe", source, f"ohe__{source}_{label}", n_flights) for label, n_flights in entries]
 
-    def slot_no(self, source: str) -> Column:
-        """A flight's slot, or -1 for a category unseen in train. A pool needs the column of ``CategoryHistory.look_up``."""
-        choices = [F.when(F.col(source).eqNullSafe(value), number) for number, value in enumerate(self.categories)]
+    def indicators(self, source: str) -> Column:
+        """The array with a 1 at a flight's slot, all 0 for a category that train lacks.
+
+        A pool needs the column of ``CategoryHistory.look_up``. The array is cut from a constant one, because a
+        comparison per slot makes the generated method too long for the JVM to compile.
+        """
+        value, n_slots = F.col(source), len(self.categories) + bool(self.n_pooled)
+        named = F.lit([category for category in self.categories if category is not None]).cast("array<string>")
+        choices = [F.nullifzero(F.array_position(named, value).cast("int"))]
+        if None in self.categories:
+            choices.append(F.when(value.isNull(), len(self.categories)))
         if self.n_pooled:
-            choices.append(F.when(F.col(f"{source}_train_rate").isNotNull(), len(self.categories)))
-        return F.coalesce(*choices, F.lit(-1))
-
-    def indicators(self, slot_column: str) -> Column:
-        """The array with a 1 at the slot that ``slot_column`` holds."""
-        n_slots = len(self.categories) + bool(self.n_pooled)
-        entries = ", ".join(f"INT({slot_column} = {number})" for number in range(n_slots))
-        return F.expr(f"CAST(ARRAY({entries}) AS ARRAY<INT>)")
+            choices.append(F.when(F.col(f"{source}_train_rate").isNotNull(), n_slots))
+        one_amid_zeros = F.array_insert(F.array_repeat(F.lit(0), 2 * n_slots), n_slots + 1, 1)
+        return F.slice(one_amid_zeros, n_slots + 2 - F.coalesce(*choices, F.lit(0)), n_slots)
 
 
 def _fit_measures(train: DataFrame) -> tuple[int, dict[str, Scaling]]:
     names = (*MEASURES, *CALENDAR_COLUMNS)
-    moments = (f"STRUCT(AVG({name}), VAR_POP({name}), MIN({name}), MAX({name}))" for name in names)
+    moments = (f"STRUCT(AVG({name}), VAR_POP({name}))" for name in names)
     n_train, *fitted = with_time_features(train).selectExpr("COUNT(*)", *moments).first()
     return n_train, {name: Scaling.from_moments(*values) for name, values in zip(names, fitted, strict=True)}
 
 
-def _fit_rate_scalings(history: CategoryHistory) -> dict[str, Scaling]:
-    """The moments of a rate over the train flights follow from the category counts, without another pass."""
+def fit_rate_scalings(history: CategoryHistory) -> dict[str, Scaling]:
+    """The scaling of each of ``RATE_COLUMNS``. It follows from the category counts, without a pass over the flights."""
     rate = F.col("smoothed_rate")
     excess = rate - history.fallback
 
@@ -119,7 +122,7 @@ def _fit_rate_scalings(history: CategoryHistory) -> dict[str, Scaling]:
         return F.sum(F.col("n_flights") * value) / F.sum("n_flights")
 
     mean, variance = history.fallback + per_flight(excess), per_flight(excess**2) - per_flight(excess) ** 2
-    rows = history.rates().groupBy("feature").agg(mean, variance, F.min(rate), F.max(rate)).collect()
+    rows = history.rates().groupBy("feature").agg(mean, variance).collect()
     fitted = {f"{feature}_delay_rate": Scaling.from_moments(*moments) for feature, *moments in rows}
     return {name: fitted.get(name, Scaling(None, 1.0)) for name in RATE_COLUMNS}
 
@@ -137,19 +140,18 @@ class Preprocessor:
     def fit(cls, train: DataFrame) -> Self:
         """Fit on exactly the given flights, with one pass over their categories and one over their numbers."""
         require_columns(train, (*REQUIRED_COLUMNS, LABEL))
-        history = CategoryHistory.fit(train)
-        fitted = run_together(
-            train.sparkSession,
-            {
-                "measures": lambda: _fit_measures(train),
-                "rates": lambda: _fit_rate_scalings(history),
-                "categories": lambda: history.most_frequent(FEATURE_GROUPS["ohe"], MAX_ONE_HOT_SLOTS + 1),
-                "hubs": lambda: find_hubs(train),
-            },
+        spark = train.sparkSession
+        history, (n_train, scalings) = in_parallel(
+            spark, lambda: CategoryHistory.fit(train), lambda: _fit_measures(train)
+        )
+        rate_scalings, frequent = in_parallel(
+            spark,
+            lambda: fit_rate_scalings(history),
+            lambda: history.most_frequent(("origin", *FEATURE_GROUPS["ohe"]), max(N_HUBS, MAX_ONE_HOT_SLOTS) + 1),
         )
-        n_train, scalings = fitted["measures"]
-        one_hots = {source: OneHot.from_counts(counts, n_train) for source, counts in fitted["categories"].items()}
-        return cls(history, fitted["hubs"], scalings | fitted["rates"], one_hots)
+        hubs = [origin for origin, _ in frequent["origin"] if origin is not None][:N_HUBS]
+        one_hots = {source: OneHot.from_counts(frequent[source], n_train) for source in FEATURE_GROUPS["ohe"]}
+        return cls(history, hubs, scalings | rate_scalings, one_hots)
 
     def save(self, folder: str) -> None:
         """Write the category counts as a table and, last, the other fitted values as JSON."""
@@ -208,26 +210,23 @@ class Preprocessor:
         """The columns ``keep``, which may name inputs of ``with_inputs``, followed by ``PREPARED_COLUMNS``."""
         pooled = [source for source, one_hot in self.one_hots.items() if one_hot.n_pooled]
         inputs = self.history.look_up(self.with_inputs(flights), [name for name in pooled if name not in RATED_FEATURES])
-        slot_numbers = {f"{source}_slot": one_hot.slot_no(source) for source, one_hot in self.one_hots.items()}
         prepared = {
             **{source: self.scalings[source].apply(source) for source in FEATURE_GROUPS["scale"]},
-            **{source: self.one_hots[source].indicators(f"{source}_slot") for source in FEATURE_GROUPS["ohe"]},
+            **{source: self.one_hots[source].indicators(source) for source in FEATURE_GROUPS["ohe"]},
             **{source: F.col(source) for source in FEATURE_GROUPS["pass"]},
         }
-        return inputs.withColumns(slot_numbers).select(
-            *keep, *(prepared[source].alias(name) for source, name in PREPARED_COLUMNS.items())
-        )
+        return inputs.select(*keep, *(prepared[source].alias(name) for source, name in PREPARED_COLUMNS.items()))
 
     def feature_array(self, fill_nulls: bool = False) -> Column:
         """The prepared columns as one array in slot order, optionally with the train mean in place of nulls."""
 
-        def value(group: str, source: str) -> Column:
-            column = F.col(PREPARED_COLUMNS[source]).cast("double")
-            mean = self.scalings[source].mean if group == "pass" and source in self.scalings else None
-            return F.coalesce(column, F.lit(mean or 0.0)) if fill_nulls else column
+        def values(group: str) -> Column:
+            entries = []
+            for source in FEATURE_GROUPS[group]:
+                mean = self.scalings[source].mean if group == "pass" and source in self.scalings else None
+                value = f"DOUBLE({PREPARED_COLUMNS[source]})"
+                entries.append(f"COALESCE({value}, {mean or 0.0!r}D)" if fill_nulls else value)
+            return F.expr(f"ARRAY({', '.join(entries)})")
 
-        return F.concat(
-            F.array(*(value("scale", source) for source in FEATURE_GROUPS["scale"])),
-            *(F.col(PREPARED_COLUMNS[source]).cast("array<double>") for source in FEATURE_GROUPS["ohe"]),
-            F.array(*(value("pass", source) for source in FEATURE_GROUPS["pass"])),
-        )
+        indicators = F.concat(*(PREPARED_COLUMNS[source] for source in FEATURE_GROUPS["ohe"]))
+        return F.concat(values("scale"), indicators.cast("array<double>"), values("pass"))

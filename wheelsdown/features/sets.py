@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wheelsdown.features.preprocessor import REQUIRED_COLUMNS, Preprocessor
 from wheelsdown.operators.splits import DEFAULT_SPLITS, Splits
-from wheelsdown.runtime import run_together
+from wheelsdown.runtime import in_parallel
 from wheelsdown.schema import LABEL, DataError, require_columns
 from wheelsdown.sources.tables import write_table
 
@@ -37,20 +37,22 @@ class FeatureSets:
         """Fit the preprocessing on the train months and apply it, lazily, to all splits."""
         require_columns(flights, ("flight_id", *REQUIRED_COLUMNS, LABEL))
         in_splits = splits.select(flights)
-        fitted = run_together(
+        preprocessor, class_sizes = in_parallel(
             flights.sparkSession,
-            {
-                "preprocessor": lambda: Preprocessor.fit(splits.select(flights, "train")),
-                "class_sizes": lambda: _count_classes(in_splits),
-            },
+            lambda: Preprocessor.fit(splits.select(flights, "train")),
+            lambda: _count_classes(in_splits),
         )
-        return cls(fitted["preprocessor"].transform(in_splits, ROW_COLUMNS), **fitted, splits=splits)
+        return cls(preprocessor.transform(in_splits, ROW_COLUMNS), preprocessor, class_sizes, splits)
 
     def save(self, folder: str) -> None:
         """Write the rows, partitioned by split, and the preprocessor."""
         # A partitioned write of no rows would leave no file to take the schema from.
-        write_table(self.rows, f"{folder}/feature_sets", ["split_name"] if self.class_sizes else [])
-        self.preprocessor.save(f"{folder}/preprocessor")
+        partition_by = ["split_name"] if self.class_sizes else []
+        in_parallel(
+            self.rows.sparkSession,
+            lambda: write_table(self.rows, f"{folder}/feature_sets", partition_by),
+            lambda: self.preprocessor.save(f"{folder}/preprocessor"),
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

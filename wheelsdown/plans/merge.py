@@ -1,18 +1,22 @@
 """Add deliveries one by one to a stored model dataset, with the same result as a full rebuild."""
 
+import hashlib
 import logging
 import uuid
+from collections.abc import Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wheelsdown.operators.cleaning import with_verdict
+from wheelsdown.operators.cleaning import valid_records, with_verdict
 from wheelsdown.sources import files
-from wheelsdown.sources.incremental import read_changes, upsert
+from wheelsdown.sources.incremental import read_changes, staged_upserts
+from wheelsdown.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
-RECEIPT_SCHEMA = "source_file string, load_order int, n_records bigint, n_rejected bigint"
+RECEIPT_SCHEMA = "delivery string, source_file string, load_order int, n_records bigint, n_rejected bigint"
 
 
 def _read_receipts(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,35 +47,52 @@ def _pending_deliveries(records: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
+def _merge_in_order(records: DataFrame, deliveries: Sequence[tuple[int, Row]], folder: str) -> None:
+    spark = records.sparkSession
+    # A digest stands for the file name in paths, which can't hold every character.
+    ids = {order: hashlib.sha256(delivery.source_file.encode()).hexdigest()[:32] for order, delivery in deliveries}
+    places = literal_table(
+        spark,
+        [(delivery.source_file, order, ids[order]) for order, delivery in deliveries],
+        "source_file string, load_order int, delivery string",
+    )
+    chosen = records.where(F.col("source_file").isin([delivery.source_file for _, delivery in deliveries]))
+    valid = valid_records(chosen.join(F.broadcast(places), "source_file"), carry=("load_order", "delivery"))
+    days = [day for _, delivery in deliveries for day in delivery.period if day]
+    with staged_upserts(valid, folder, (min(days, default=None), max(days, default=None))) as apply:
+        for order, delivery in deliveries:
+            apply(ids[order])
+            counts = {name: delivery[name] for name in ("source_file", "n_records", "n_rejected")}
+            _write_receipt(spark, folder, {"delivery": ids[order], "load_order": order, **counts})
+            log.info("merged delivery %d: %s", order, counts)
+
+
 def merge_log(spark: SparkSession, folder: str) -> DataFrame:
-    """What each merged delivery did to the dataset, counted from the stored rows. The window sees a row per delivery."""
+    """What each merged delivery did to the dataset, counted from the stored rows. The window sees a row for each."""
     effects = (
         read_changes(spark, folder)
-        .groupBy(F.col("delivery").alias("source_file"))
+        .groupBy("delivery")
         .agg(F.count_if(F.col("replaces").isNull()).alias("n_inserted"), F.count("replaces").alias("n_replaced"))
     )
     return (
         _read_receipts(spark, folder)
-        .join(effects, "source_file", "left")
+        .join(effects, "delivery", "left")
+        .drop("delivery")
         .fillna({"n_inserted": 0, "n_replaced": 0})
         .withColumn("n_skipped", F.expr("n_records - n_rejected - n_inserted - n_replaced"))
         .withColumn("n_dataset_rows", F.sum("n_inserted").over(Window.orderBy("load_order")))
     )
 
 
-def merge_deliveries(records: DataFrame, folder: str) -> DataFrame:
-    """Merge each ``source_file`` of the raw records that has no receipt yet, in order of arrival; return the log.
+def merge_deliveries(records: DataFrame, folder: str, deliveries_per_pass: int = 500) -> DataFrame:
+    """Upsert each ``source_file`` of the raw records that has no receipt yet, in order of arrival; return the log.
 
-    A receipt is written after its delivery, so a stopped run goes on where it was. Read the result with
-    ``wheelsdown.sources.incremental.read_dataset``.
+    One pass over the records prepares many deliveries, which then enter the dataset one by one. Each is followed by
+    its receipt, so a stopped run goes on where it was. ``wheelsdown.sources.incremental.read_dataset`` reads the result.
     """
     spark = records.sparkSession
     receipts = _read_receipts(spark, folder)
-    in_order = _pending_deliveries(records, receipts).orderBy("received_at", "source_file").toLocalIterator()
-    for load_order, delivery in enumerate(in_order, start=receipts.count() + 1):
-        name = delivery.source_file
-        upsert(records.where(F.col("source_file") == name), folder, name, delivery.period)
-        counts = {"n_records": delivery.n_records, "n_rejected": delivery.n_rejected}
-        _write_receipt(spark, folder, {"source_file": name, "load_order": load_order, **counts})
-        log.info("merged delivery %d, %s: %s", load_order, name, counts)
+    pending = _pending_deliveries(records, receipts).orderBy("received_at", "source_file").toLocalIterator()
+    for deliveries in batched(enumerate(pending, start=receipts.count() + 1), deliveries_per_pass):
+        _merge_in_order(records, deliveries, folder)
     return merge_log(spark, folder)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wheelsdown.features import audits
 from wheelsdown.features.categories import route_coverage
+from wheelsdown.features.preprocessor import FEATURE_GROUPS, PREPARED_COLUMNS
 from wheelsdown.features.sets import FeatureSets
 from wheelsdown.operators.splits import DEFAULT_SPLITS, Splits, split_date_overlap
-from wheelsdown.schema import DataError
+from wheelsdown.schema import DataError, require_columns
 from wheelsdown.sources.tables import write_report
 
 log = logging.getLogger(__name__)
@@ -20,8 +21,11 @@ VERDICTS = {"feature_null_audit": "passed", "split_date_overlap": "passed", "enc
 
 def verify_feature_count(sets: FeatureSets) -> None:
     """Fail unless every stored row has as many values as the preprocessor has slots."""
+    require_columns(sets.rows, PREPARED_COLUMNS.values())
     n_slots = len(sets.preprocessor.slots)
-    if not sets.rows.where(F.size(sets.preprocessor.feature_array()) != n_slots).isEmpty():
+    n_single = len(FEATURE_GROUPS["scale"]) + len(FEATURE_GROUPS["pass"])
+    n_values = n_single + sum(F.size(PREPARED_COLUMNS[source]) for source in FEATURE_GROUPS["ohe"])
+    if sets.rows.where(~n_values.eqNullSafe(n_slots)).count():
         raise DataError(f"the feature sets don't have the {n_slots} slots of their preprocessor")
 
 

@@ -3,13 +3,9 @@
 Where a split lacks one of the classes that a query needs, the query returns no rows.
 """
 
-import logging
-from collections.abc import Callable
-from functools import wraps
-
 from pyspark.sql import DataFrame, SparkSession
 
-from wheelsdown.features.sets import FeatureSets, MissingClassError
+from wheelsdown.features.sets import FeatureSets
 from wheelsdown.models import attribution, balance, experiments, importance
 from wheelsdown.models.linear import Logistic
 from wheelsdown.models.network import Network
@@ -26,31 +22,11 @@ from wheelsdown.operators.splits import DEFAULT_SPLITS, SPLIT_NAMES
 from wheelsdown.plans.prepare import save_feature_sets
 from wheelsdown.plans.score import score_schedule
 from wheelsdown.plans.train import SELECTION_TYPES, train_and_select, tune_boosting
+from wheelsdown.queries.guards import empty_without_both_classes
 from wheelsdown.schema import LABEL
-from wheelsdown.sources.tables import ddl, literal_table, read_table
+from wheelsdown.sources.tables import ddl, read_table
 from wheelsdown.sources.workspace import new_folder
 
-log = logging.getLogger(__name__)
-
-Query = Callable[[SparkSession, str], DataFrame]
-
-
-def empty_without_both_classes(schema: str) -> Callable[[Query], Query]:
-    """Make a query return an empty table of this schema where its job would stop for lack of a class."""
-
-    def decorate(query: Query) -> Query:
-        @wraps(query)
-        def guarded(spark: SparkSession, data_dir: str) -> DataFrame:
-            try:
-                return query(spark, data_dir)
-            except MissingClassError as error:
-                log.warning("%s has no rows: %s", query.__name__, error)
-                return literal_table(spark, [], schema)
-
-        return guarded
-
-    return decorate
-
 
 def _feature_sets(spark: SparkSession, data_dir: str) -> FeatureSets:
     return FeatureSets.build(read_table(spark, data_dir, "flights"))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +35,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def run_together(spark: SparkSession, steps: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that the short last stages of one don't idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        futures = {key: pool.submit(inheritable_thread_target(spark)(step)) for key, step in steps.items()}
-        return {key: future.result() for key, future in futures.items()}
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, steps: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
+    """``in_parallel`` for named steps."""
+    return dict(zip(steps, in_parallel(spark, *steps.values()), strict=True))
 
 
 @contextmanager

@@ -1,21 +1,28 @@
 """A model dataset that deliveries are merged into, kept as an append-only Parquet table.
 
-A merge appends only the records that win their flight key, each naming the record it ``replaces``. Nothing stored is
+A merge adds only the records that win their flight key, each naming the record it ``replaces``. Nothing stored is
 ever rewritten, so a merge costs as much as its delivery and the key columns of the days that it touches. Merging the
 same records again finds no winner, and a merge that was cut short is completed by repeating it. One job at a time may
 merge into a folder.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wheelsdown.operators.cleaning import as_model_rows, valid_records
+from wheelsdown.operators.cleaning import as_model_rows
+from wheelsdown.operators.duplicates import keep_first
 from wheelsdown.schema import FLIGHT_KEY, LABEL, SCHEDULE_TYPES
 from wheelsdown.sources import files
 from wheelsdown.sources.tables import ddl, literal_table
 
+# The first and the last day of some records; both are None if there are no records.
+Period = tuple[date | None, date | None]
+
+RECORD_COLUMNS = ("record_id", *SCHEDULE_TYPES, LABEL)
 STORED_TYPES = {
     "record_id": "bigint",
     **SCHEDULE_TYPES,
@@ -37,32 +44,62 @@ def read_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The current model dataset: the same rows as cleaning all merged records at once would give."""
     changes = read_changes(spark, folder)
     replaced = changes.where(F.col("replaces").isNotNull()).selectExpr("replaces AS record_id")
-    return as_model_rows(changes.join(replaced, "record_id", "left_anti").select("record_id", *SCHEDULE_TYPES, LABEL))
-
+    return as_model_rows(changes.join(replaced, "record_id", "left_anti").select(*RECORD_COLUMNS))
 
-def upsert(records: DataFrame, folder: str, delivery: str, period: tuple[date | None, date | None] | None = None) -> None:
-    """Merge raw records: a valid one enters if its key is new or held by a higher ``record_id``.
 
-    ``period`` is the first and last day of the valid records, if the caller knows them already.
-    """
-    valid = valid_records(records)
-    first_day, last_day = period or valid.agg(F.min("flight_date"), F.max("flight_date")).first()
-    if first_day is None:
-        return
-    held = (
-        read_changes(records.sparkSession, folder)
-        .where(F.col("flight_month").between(first_day.replace(day=1), last_day))
+def _held_keys(spark: SparkSession, folder: str, period: Period) -> DataFrame:
+    first_day, last_day = (F.lit(day).cast("date") for day in period)
+    return (
+        read_changes(spark, folder)
+        .where(F.col("flight_month").between(F.trunc(first_day, "month"), last_day))
         .where(F.col("flight_date").between(first_day, last_day))
-        .select(*FLIGHT_KEY, F.col("record_id").alias("replaces"))
+        .select(*FLIGHT_KEY, "record_id")
     )
-    others = [name for name in valid.columns if name not in FLIGHT_KEY]
+
+
+def _append_winners(offers: DataFrame, path: str) -> None:
+    winners = offers.where("record_id IS NOT NULL AND (replaces IS NULL OR record_id < replaces)")
+    stored = winners.withColumn("flight_month", F.trunc("flight_date", "month")).select(*STORED_TYPES)
+    stored.write.mode("append").partitionBy("delivery", "flight_month").parquet(path)
+
+
+def upsert(valid: DataFrame, folder: str, delivery: str) -> None:
+    """Merge one delivery's valid records: each enters if its key is new or held by a higher ``record_id``."""
+    period = valid.agg(F.min("flight_date"), F.max("flight_date")).first()
+    held = _held_keys(valid.sparkSession, folder, period).withColumnRenamed("record_id", "replaces")
+    others = [name for name in RECORD_COLUMNS if name not in FLIGHT_KEY]
     # One aggregation removes the delivery's own repeats and compares with what is held, so there is a single shuffle.
-    winners = (
+    offers = (
         valid.unionByName(held, allowMissingColumns=True)
         .groupBy(*FLIGHT_KEY)
         .agg(F.min_by(F.struct(*others), "record_id").alias("first"), F.min("replaces").alias("replaces"))
-        .where("first.record_id IS NOT NULL AND (replaces IS NULL OR first.record_id < replaces)")
-        .select(*FLIGHT_KEY, "first.*", "replaces")
-        .withColumns({"delivery": F.lit(delivery), "flight_month": F.trunc("flight_date", "month")})
+        .select(*FLIGHT_KEY, "first.*", "replaces", F.lit(delivery).alias("delivery"))
     )
-    winners.write.mode("append").partitionBy("flight_month").parquet(f"{folder}/changes")
+    _append_winners(offers, f"{folder}/changes")
+
+
+@contextmanager
+def staged_upserts(valid: DataFrame, folder: str, period: Period) -> Iterator[Callable[[str], None]]:
+    """Prepare the ``upsert`` of several deliveries in one pass, and yield the function that applies one of them.
+
+    ``valid`` holds their valid records with ``delivery`` and ``load_order``, the order in which to apply them.
+    Applying is a rename, so readers see a delivery whole or not at all. The window sees at most one row per
+    delivery for each key.
+    """
+    spark = valid.sparkSession
+    earlier = Window.partitionBy(*FLIGHT_KEY).orderBy(F.asc_nulls_first("load_order"))
+    offers = (
+        keep_first(valid, [*FLIGHT_KEY, "load_order"], "record_id")
+        .unionByName(_held_keys(spark, folder, period), allowMissingColumns=True)
+        .withColumn("replaces", F.min("record_id").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(F.col("delivery").isNotNull())
+    )
+    with files.scratch_folder(spark, folder) as staging:
+
+        def apply(delivery: str) -> None:
+            if files.exists(spark, f"{staging}/delivery={delivery}"):
+                files.rename(spark, f"{staging}/delivery={delivery}", f"{folder}/changes/delivery={delivery}")
+
+        _append_winners(offers, staging)
+        files.make_folder(spark, f"{folder}/changes")
+        yield apply

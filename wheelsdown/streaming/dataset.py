@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wheelsdown.operators.cleaning import valid_records
 from wheelsdown.sources.incremental import upsert
 from wheelsdown.streaming.feeds import start
 
@@ -15,6 +16,6 @@ def start_cleaning(records: DataFrame, folder: str, interval: str | None = None)
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, folder, f"batch {batch_id}")
+        upsert(valid_records(batch), folder, f"batch-{batch_id}")
 
     return start(records.writeStream.foreachBatch(merge), folder, interval)
