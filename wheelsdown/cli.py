@@ -12,8 +12,10 @@ from wheelsdown.plans.analyse import analyse_errors
 from wheelsdown.plans.merge import merge_deliveries
 from wheelsdown.plans.score import score_schedule
 from wheelsdown.plans.stages import STAGES, StagedRun
+from wheelsdown.queries.catalog import QUERIES
 from wheelsdown.runtime import build_session
 from wheelsdown.schema import DataError
+from wheelsdown.sources.tables import write_table
 from wheelsdown.streaming import dataset, monitors, schedule
 from wheelsdown.streaming.feeds import read_feed
 
@@ -54,6 +56,11 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     analyse_errors(scores, registry, flights, args.output, _splits(args)).show()
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = QUERIES[args.name](spark, args.tables)
+    (write_table(result, f"{args.output}/{args.name}") if args.output else result).show(args.show)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     feed = read_feed(spark, args.input, STREAMS[args.job][0], args.files_per_batch)
     where = {"folder": args.output, "interval": args.interval}
@@ -113,6 +120,15 @@ def build_parser() -> argparse.ArgumentParser:
     _add_splits(analyse)
     analyse.set_defaults(handler=_analyse)
 
+    queries = commands.add_parser("query", help="run a ready-made query over a folder of Parquet tables")
+    names = queries.add_subparsers(dest="name", metavar="NAME", required=True)
+    for name, function in QUERIES.items():
+        query = names.add_parser(name, help=function.__doc__.replace("%", "%%"))
+        query.add_argument("tables", help="folder with flights.parquet, flight_scores.parquet and the like")
+        query.add_argument("--output", help="folder in which to write the whole result, under the query's name")
+        query.add_argument("--show", type=int, default=20, metavar="N", help="how many rows to print")
+        query.set_defaults(handler=_query)
+
     jobs = commands.add_parser("stream", help="run a streaming job").add_subparsers(dest="job", required=True)
     for name, (table, second_input) in STREAMS.items():
         job = jobs.add_parser(name)

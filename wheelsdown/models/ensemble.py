@@ -7,7 +7,6 @@ the scoring. Here the nodes are broadcast once as flat arrays, and whole Arrow b
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate
 from typing import Self
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wheelsdown.functions.ratios import sigmoid
 from wheelsdown.models.classifier import Classifier, as_matrix
-from wheelsdown.runtime import run_together
+from wheelsdown.runtime import in_parallel
 from wheelsdown.schema import DataError
 from wheelsdown.sources import files
 from wheelsdown.sources.tables import stack, write_table
@@ -81,13 +80,22 @@ class TreeEnsemble(Classifier):
     nodes: DataFrame
 
     @classmethod
-    def of(
-        cls, spark: SparkSession, groups: Sequence[GrownTrees], tree_weights: Sequence[float], sums_log_odds: bool
+    def from_forests(cls, spark: SparkSession, forests: Sequence[RandomForestRegressionModel]) -> Self:
+        """The mean over all trees of equally large forests."""
+        n_trees = sum(forest.getNumTrees for forest in forests)
+        return cls._from_groups(spark, forests, [1 / n_trees] * n_trees, sums_log_odds=False)
+
+    @classmethod
+    def from_boosting(cls, spark: SparkSession, model: GBTClassificationModel) -> Self:
+        """The weighted sum of boosted trees, which in MLlib is half the log odds."""
+        return cls._from_groups(spark, [model], [2 * weight for weight in model.treeWeights], sums_log_odds=True)
+
+    @classmethod
+    def _from_groups(
+        cls, spark: SparkSession, groups: Sequence[GrownTrees], tree_weights: list[float], sums_log_odds: bool
     ) -> Self:
-        """Join equally large groups of MLlib trees, scaling each tree's values by its weight."""
-        first_trees = accumulate((group.getNumTrees for group in groups[:-1]), initial=0)
-        exports = {first: partial(_export, spark, group, first) for first, group in zip(first_trees, groups, strict=True)}
-        weighted = F.col("value") * F.get(F.lit(list(tree_weights)), "tree")
+        exports = (partial(_export, spark, group, i * group.getNumTrees) for i, group in enumerate(groups))
+        weighted = F.col("value") * F.get(F.lit(tree_weights), "tree")
         importances = np.sum([group.featureImportances.toArray() for group in groups], axis=0)
         return cls(
             n_features=len(importances),
@@ -95,7 +103,7 @@ class TreeEnsemble(Classifier):
             n_nodes=sum(group.totalNumNodes for group in groups),
             sums_log_odds=sums_log_odds,
             importances=(importances / (importances.sum() or 1.0)).tolist(),
-            nodes=stack(run_together(spark, exports).values()).withColumn("value", weighted),
+            nodes=stack(in_parallel(spark, *exports)).withColumn("value", weighted),
         )
 
     @cached_property

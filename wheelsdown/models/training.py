@@ -43,7 +43,9 @@ class TrainingSet:
         return replace(self, rows=self.rows.withColumn("weight", class_total / class_size))
 
     def with_holdout(self, seed: int) -> Self:
-        """Add ``is_holdout`` for a stratified tenth of the flights."""
+        """Add ``is_holdout`` for a stratified tenth of the flights. If that takes them all, they serve both ends."""
+        if self.n_on_time == self.n_delayed == 1:
+            return replace(self, rows=self.rows.withColumn("is_holdout", F.explode(F.lit([False, True]))))
         return replace(self, rows=with_holdout(self.rows, "y_true", seed=seed))
 
     def spread(self, min_flights_per_task: int, order: Column | str = "features") -> DataFrame:

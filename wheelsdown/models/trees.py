@@ -12,7 +12,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from wheelsdown.models.balance import SEED
 from wheelsdown.models.ensemble import TreeEnsemble
 from wheelsdown.models.training import TrainingSet, for_mllib
-from wheelsdown.runtime import cached, run_together
+from wheelsdown.runtime import cached, in_parallel
 from wheelsdown.sources.workspace import enable_checkpoints
 
 log = logging.getLogger(__name__)
@@ -43,9 +43,8 @@ class Forest:
         enable_checkpoints(spark)
         seeds = random.Random(self.seed).sample(range(2**31), math.gcd(self.n_trees, self.max_groups))
         with cached(for_mllib(train.weighted(train.n_flights / 2).spread(MIN_FLIGHTS_PER_TASK))) as rows:
-            fits = {seed: partial(self._estimator(self.n_trees // len(seeds), seed).fit, rows) for seed in seeds}
-            groups = list(run_together(spark, fits).values())
-        return TreeEnsemble.of(spark, groups, [1 / self.n_trees] * self.n_trees, sums_log_odds=False)
+            fits = (partial(self._estimator(self.n_trees // len(seeds), seed).fit, rows) for seed in seeds)
+            return TreeEnsemble.from_forests(spark, in_parallel(spark, *fits))
 
     def _estimator(self, n_trees: int, seed: int) -> RandomForestRegressor:
         return RandomForestRegressor(
@@ -90,5 +89,4 @@ class Boosting:
         with cached(for_mllib(weighted.spread(MIN_FLIGHTS_PER_TASK))) as rows:
             model = estimator.fit(rows)
         log.info("boosting kept %d of at most %d rounds: %s", model.getNumTrees, self.max_rounds, self)
-        # MLlib's margin is half the log odds.
-        return TreeEnsemble.of(spark, [model], [2 * weight for weight in model.treeWeights], sums_log_odds=True)
+        return TreeEnsemble.from_boosting(spark, model)

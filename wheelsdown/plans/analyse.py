@@ -11,6 +11,7 @@ from wheelsdown.evaluation.scores import outcome_counts, released, scored
 from wheelsdown.functions.ratios import ratio
 from wheelsdown.operators.ordering import ValueRanges
 from wheelsdown.operators.splits import DEFAULT_SPLITS, Splits
+from wheelsdown.sources.markdown import write_summary
 from wheelsdown.sources.tables import write_report, write_table
 
 log = logging.getLogger(__name__)
@@ -67,5 +68,11 @@ def analyse_errors(
 
     n_unmatched, n_unscored = report["score_coverage_check"].agg(F.sum("n_unmatched"), F.sum("n_unscored")).first()
     if n_unmatched or n_unscored:
-        log.warning("%d scores have no flight and %d are missing; see %s/score_coverage_check", n_unmatched, n_unscored, folder)
-    return write_table(_summary(released(scores, registry), report), f"{folder}/summary")
+        log.warning("%d scores have no flight and %d are missing; see score_coverage_check", n_unmatched, n_unscored)
+    summary = write_table(_summary(released(scores, registry), report), f"{folder}/summary")
+    sections = {
+        "At the released threshold": summary.orderBy("model_name"),
+        "Other operating points": report["operating_points"].orderBy("model_name", "goal"),
+    }
+    write_summary(scores.sparkSession, folder, "Errors on the test month", sections)
+    return summary

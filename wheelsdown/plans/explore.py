@@ -9,6 +9,7 @@ from wheelsdown.operators import correlation, delay_rates, distributions
 from wheelsdown.operators.profiling import column_inventory
 from wheelsdown.operators.splits import DEFAULT_SPLITS, Splits, split_summary
 from wheelsdown.schema import post_departure_columns
+from wheelsdown.sources.markdown import write_summary
 from wheelsdown.sources.tables import TABLE_TYPES, with_types, write_report
 
 log = logging.getLogger(__name__)
@@ -47,6 +48,9 @@ def explore_flights(flights: DataFrame, folder: str, splits: Splits = DEFAULT_SP
     tables["summary"] = partial(delay_rates.dataset_summary, flights, splits)
     report = write_report(flights.sparkSession, folder, tables)
 
-    for column in report["label_correlations"].where("is_high").collect():
-        log.warning("%s correlates with the label at %.3f; check for leakage", column.column_name, column.abs_correlation)
+    suspects = report["label_correlations"].where("is_high").select("column_name", "abs_correlation")
+    for name, strength in suspects.collect():
+        log.warning("%s correlates with the label at %.3f; check for leakage", name, strength)
+    sections = {"Headline figures": report["summary"], "Delays by month": report["delay_by_month"].orderBy("fl_month")}
+    write_summary(flights.sparkSession, folder, "The model dataset", sections)
     return report["summary"]

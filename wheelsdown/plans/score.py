@@ -16,12 +16,12 @@ def _checked(scheduled: DataFrame) -> DataFrame:
 
 def vectorise_schedule(scheduled: DataFrame, preprocessor_dir: str) -> DataFrame:
     """The full ``features`` array of each usable scheduled flight; an unknown input stays null."""
-    preprocessor = Preprocessor.load(scheduled.sparkSession, preprocessor_dir)
-    prepared = preprocessor.transform(_checked(scheduled), ["schedule_id"])
+    usable, preprocessor = _checked(scheduled), Preprocessor.load(scheduled.sparkSession, preprocessor_dir)
+    prepared = preprocessor.transform(usable, ["schedule_id"])
     return prepared.select("schedule_id", preprocessor.feature_array().alias("features"))
 
 
 def score_schedule(scheduled: DataFrame, bundle_dir: str, folder: str) -> DataFrame:
     """Score each usable scheduled flight with a saved bundle, write ``scheduled_scores`` and return that table."""
-    bundle = ModelBundle.load(scheduled.sparkSession, bundle_dir)
-    return write_table(bundle.predict(_checked(scheduled), ["schedule_id"]), f"{folder}/scheduled_scores")
+    usable, bundle = _checked(scheduled), ModelBundle.load(scheduled.sparkSession, bundle_dir)
+    return write_table(bundle.predict(usable, ["schedule_id"]), f"{folder}/scheduled_scores")
