@@ -30,7 +30,9 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def logistic_fit(features: np.ndarray, labels: np.ndarray, weights: np.ndarray | float = 1, l2: float = 0) -> np.ndarray:
+def logistic_fit(
+    features: np.ndarray, labels: np.ndarray, weights: np.ndarray | float = 1, l2: float = 0
+) -> np.ndarray:
     """The coefficients, then the intercept, with the least weighted log loss plus penalty."""
     design = np.column_stack([features, np.ones(len(labels))])
     penalty, fitted = np.diag([l2] * (design.shape[1] - 1) + [0]), np.zeros(design.shape[1])

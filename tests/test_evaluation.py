@@ -90,7 +90,7 @@ def test_platt_curve_of_nearly_separated_classes(spark):
 @pytest.mark.parametrize("settings", [{}, MANY_SMALL_TASKS])
 def test_isotonic_curves_are_the_least_squares_fit(spark, settings):
     models = {name: (SCORES[name] * 40).round() / 40 for name in ("smooth", "inverted", "constant", "perfect")}
-    probes = np.arange(81) / 80
+    probes = np.append(-0.0, np.arange(1, 81) / 80)
     test_rows = [row for name in (*models, "no val") for row in score_rows([0] * 81, probes, model_name=name)]
     expected = []
     for name, scores in models.items():

@@ -106,7 +106,8 @@ def test_the_network_gradient_matches_finite_differences():
         return (np.sum(np.logaddexp(0, log_odds) - labels * log_odds) + penalty) / len(labels)
 
     numeric = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in np.eye(49) * 1e-6]
-    assert network._gradient(network._layers(parameters, widths), flights, labels, l2) == pytest.approx(numeric, abs=1e-6)
+    gradient = network._gradient(network._layers(parameters, widths), flights, labels, l2)
+    assert gradient == pytest.approx(numeric, abs=1e-6)
 
 
 @pytest.mark.parametrize("learner", QUICK_LEARNERS, ids=type)

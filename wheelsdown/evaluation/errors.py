@@ -89,7 +89,7 @@ def missed_delays_by_airline(labelled: DataFrame, min_delays: int = 200) -> Data
 
 
 def false_alarms_by_airline(labelled: DataFrame, min_on_time: int = 200) -> DataFrame:
-    """The share of each airline's on-time flights that a model flags. Rates from fewer flights are marked unreliable."""
+    """The share of each airline's on-time flights that a model flags. Rates from fewer are marked unreliable."""
     return _airline_error_rates(labelled, 0, min_on_time)
 
 
@@ -128,7 +128,7 @@ def missed_delays_by_distance(labelled: DataFrame, n_bins: int = 10) -> DataFram
 
 
 def _subgroup_auc(attached: DataFrame, by: str, ranges: ValueRanges | None) -> DataFrame:
-    """Every subgroup's AUC and the model's overall one, from the same shuffles: each row also joins an overall group."""
+    """Every subgroup's AUC and the model's overall one, from the same shuffles: each row joins two groups."""
     twice = attached.withColumn("is_overall", F.explode(F.lit([False, True])))
     grouped = twice.withColumn(by, F.when(~F.col("is_overall"), F.col(by)))
     overall = F.max(F.when(F.col("is_overall"), F.col("roc_auc"))).over(Window.partitionBy("model_name"))

@@ -76,8 +76,9 @@ def apply_isotonic(rows: DataFrame, segments: DataFrame) -> DataFrame:
     per_range = spans.select(*segments.columns, F.explode(F.sequence("first_range", "last_range")).alias("range_no"))
     score, start, end, low, high = map(F.col, ("y_prob", "start", "end", "start_prob", "end_prob"))
     interpolated = F.least(low + (high - low) * ((score - start) / (end - start)), high)
+    # A score of -0.0 would be assigned to the range below 0.
     return (
-        ranges.assign(rows, "y_prob")
+        ranges.assign(rows.withColumn("y_prob", F.abs("y_prob")), "y_prob")
         .join(as_lookup(per_range), ["model_name", "range_no"])
         .where((score >= start) & (score < end))
         .select(*rows.columns, F.when(low == high, low).otherwise(interpolated).alias("calibrated_prob"))

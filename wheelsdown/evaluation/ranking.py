@@ -60,7 +60,9 @@ def _thresholds(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     ties = rows.groupBy(*keys, "y_prob").agg(*class_counts(), F.lit(1).alias("n_points"))
     counts = ["n_delays", "n_on_time", "n_points"]
     curve = running_totals(ties, keys, "y_prob", counts, ValueRanges.fit(rows, "y_prob"), descending=True)
-    return curve.withColumnsRenamed({"running_n_delays": "tp", "running_n_on_time": "fp", "running_n_points": "point_no"})
+    return curve.withColumnsRenamed(
+        {"running_n_delays": "tp", "running_n_on_time": "fp", "running_n_points": "point_no"}
+    )
 
 
 def _curve_points(scores: DataFrame) -> DataFrame:

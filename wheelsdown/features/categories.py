@@ -93,7 +93,7 @@ class CategoryHistory:
         order = [F.desc("n_flights"), F.asc_nulls_last("category")]
         top = top_per_group(self.counts.where(F.col("feature").isin(*features)), ["feature"], order, n)
         rows = top.orderBy(*order).take(n * len(features))
-        return {feature: [(row.category, row.n_flights) for row in rows if row.feature == feature] for feature in features}
+        return {name: [(row.category, row.n_flights) for row in rows if row.feature == name] for name in features}
 
 
 def find_hubs(train: DataFrame, n: int = N_HUBS) -> list[str]:

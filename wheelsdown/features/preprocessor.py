@@ -31,7 +31,15 @@ FEATURE_GROUPS = {
     "pass": (*TIME_FLAGS, *HUB_FLAGS, *CALENDAR_COLUMNS),
 }
 PREPARED_COLUMNS = {source: f"{group}__{source}" for group, sources in FEATURE_GROUPS.items() for source in sources}
-REQUIRED_COLUMNS = (*CALENDAR_COLUMNS, "airline", "origin", "dest", *CONTINUOUS_COLUMNS, "distance_group", "dep_time_blk")
+REQUIRED_COLUMNS = (
+    *CALENDAR_COLUMNS,
+    "airline",
+    "origin",
+    "dest",
+    *CONTINUOUS_COLUMNS,
+    "distance_group",
+    "dep_time_blk",
+)
 
 MAX_ONE_HOT_SLOTS = 20
 # A standard deviation below this share of the mean comes from rounding alone.
@@ -208,8 +216,8 @@ class Preprocessor:
 
     def transform(self, flights: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep``, which may name inputs of ``with_inputs``, followed by ``PREPARED_COLUMNS``."""
-        pooled = [source for source, one_hot in self.one_hots.items() if one_hot.n_pooled]
-        inputs = self.history.look_up(self.with_inputs(flights), [name for name in pooled if name not in RATED_FEATURES])
+        pooled = {source for source, one_hot in self.one_hots.items() if one_hot.n_pooled}
+        inputs = self.history.look_up(self.with_inputs(flights), sorted(pooled.difference(RATED_FEATURES)))
         prepared = {
             **{source: self.scalings[source].apply(source) for source in FEATURE_GROUPS["scale"]},
             **{source: self.one_hots[source].indicators(source) for source in FEATURE_GROUPS["ohe"]},
@@ -229,4 +237,5 @@ class Preprocessor:
             return F.expr(f"ARRAY({', '.join(entries)})")
 
         indicators = F.concat(*(PREPARED_COLUMNS[source] for source in FEATURE_GROUPS["ohe"]))
-        return F.concat(values("scale"), indicators.cast("array<double>"), values("pass"))
+        # The lambda takes this wide projection out of whole-stage code generation, whose method would get too long.
+        return F.concat(values("scale"), F.transform(indicators, lambda flag: flag.cast("double")), values("pass"))

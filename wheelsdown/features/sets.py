@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wheelsdown.features.preprocessor import REQUIRED_COLUMNS, Preprocessor
 from wheelsdown.operators.splits import DEFAULT_SPLITS, Splits
-from wheelsdown.runtime import in_parallel
+from wheelsdown.runtime import in_parallel, spread_if_small
 from wheelsdown.schema import LABEL, DataError, require_columns
 from wheelsdown.sources.tables import write_table
 
@@ -42,7 +42,8 @@ class FeatureSets:
             lambda: Preprocessor.fit(splits.select(flights, "train")),
             lambda: _count_classes(in_splits),
         )
-        return cls(preprocessor.transform(in_splits, ROW_COLUMNS), preprocessor, class_sizes, splits)
+        spread = spread_if_small(in_splits, sum(class_sizes.values()), "flight_id")
+        return cls(preprocessor.transform(spread, ROW_COLUMNS), preprocessor, class_sizes, splits)
 
     def save(self, folder: str) -> None:
         """Write the rows, partitioned by split, and the preprocessor."""

@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import cycle
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wheelsdown.features.preprocessor import Preprocessor
-from wheelsdown.models.balance import SEED
+from wheelsdown.functions.draws import flight_draw
 from wheelsdown.models.classifier import as_matrix
 from wheelsdown.models.ensemble import Tree, TreeEnsemble, sum_leaves
 
@@ -32,43 +33,63 @@ ATTRIBUTION_SUMMARY_SCHEMA = """
 """
 
 FLIGHTS_PER_WALK = 500
-MAX_TREE_DEPTH = 30
 # Whose value of a feature a walk has committed to.
 UNDECIDED, OWN, BORROWED = 0, 1, 2
-# For a leaf that needs a features in a coalition and b out of it: the share of feature orders that one of the a decides.
-DECIDING_SHARE = np.array(
-    [[1 / (a * math.comb(a + b, a)) if a else 0.0 for b in range(MAX_TREE_DEPTH + 1)] for a in range(MAX_TREE_DEPTH + 1)]
-)
 
 
-def tree_contributions(tree: Tree, flights: np.ndarray, background: np.ndarray) -> np.ndarray:
-    """One tree's Shapley values against one background flight, shaped like ``flights``."""
-    feature, threshold, children, value = tree
-    background_above = background[feature] > threshold
-    row, node = np.arange(len(flights)) * flights.shape[1], np.zeros(len(flights), np.intp)
-    n_own, n_borrowed, source = np.zeros_like(node), np.zeros_like(node), np.full(flights.shape, UNDECIDED, np.int8)
-
-    # Where flight and background part on an undecided feature, a walk goes on with its own value and a copy borrows.
-    forks, walking = [], np.arange(len(flights))
-    while len(walking := walking[children[:, 0].take(node.take(walking)) != node.take(walking)]):
+class _Fork(NamedTuple):
+    """The walks that split at one level, their copies, and the cell of the flight and feature that split each."""
+
+    originals: np.ndarray
+    copies: np.ndarray
+    cells: np.ndarray
+
+
+def _walk(tree: Tree, flights: np.ndarray, background: np.ndarray) -> tuple[np.ndarray, list[_Fork]]:
+    """Every leaf that some mix of a flight and the background reaches, one per walk, and the forks that led there.
+
+    Where the two part on an undecided feature, a walk goes on with the flight's own value and a copy borrows the other.
+    """
+    feature, threshold, children, _ = tree
+    n_flights, n_features = flights.shape
+    is_split, background_above = children[:, 0] != np.arange(len(children)), background[feature] > threshold
+    walking = np.arange(n_flights)
+    first_cell, node, source = walking * n_features, np.zeros_like(walking), np.full(flights.shape, UNDECIDED, np.int8)
+    forks = []
+    while len(walking := walking[is_split.take(node.take(walking))]):
         at = node.take(walking)
         tested, theirs = feature.take(at), background_above.take(at)
-        cell, decided = row.take(walking) + tested, source.take(walking * flights.shape[1] + tested)
+        cell, decided = first_cell.take(walking) + tested, source.take(walking * n_features + tested)
         is_above = np.where(decided == BORROWED, theirs, flights.take(cell) > threshold.take(at))
+        node[walking] = children.take(2 * at + is_above)
+
         parting = np.flatnonzero((decided == UNDECIDED) & (is_above != theirs))
-        originals, copies = walking[parting], len(node) + np.arange(len(parting))
-        row, node, n_own, n_borrowed, source = (
-            np.concatenate([state, state.take(originals, axis=0)]) for state in (row, node, n_own, n_borrowed, source)
-        )
-        node[walking], node[copies] = children.take(2 * at + is_above), children.take((2 * at + theirs)[parting])
-        source[originals, tested[parting]], source[copies, tested[parting]] = OWN, BORROWED
+        fork = _Fork(walking[parting], len(node) + np.arange(len(parting)), cell[parting])
+        node = np.concatenate([node, children.take(2 * at[parting] + theirs[parting])])
+        first_cell = np.concatenate([first_cell, first_cell.take(fork.originals)])
+        source = np.concatenate([source, source.take(fork.originals, axis=0)])
+        source[fork.originals, tested[parting]], source[fork.copies, tested[parting]] = OWN, BORROWED
+        walking = np.concatenate([walking, fork.copies])
+        forks.append(fork)
+    return node, forks
+
+
+def _deciding_shares(size: int) -> np.ndarray:
+    """At [a, b], the share of feature orders in which a given one of a features comes last, but before b others."""
+    return np.array([[1 / (a * math.comb(a + b, a)) if a else 0.0 for b in range(size)] for a in range(size)])
+
+
+def tree_contributions(tree: Tree, flights: np.ndarray, background: np.ndarray) -> np.ndarray:
+    """One tree's Shapley values against one background flight, shaped like ``flights``."""
+    leaves, forks = _walk(tree, flights, background)
+    n_own, n_borrowed = np.zeros_like(leaves), np.zeros_like(leaves)
+    for originals, copies, _ in forks:
+        n_own[copies], n_borrowed[copies] = n_own[originals], n_borrowed[originals] + 1
         n_own[originals] += 1
-        n_borrowed[copies] += 1
-        forks.append((originals, copies, cell[parting]))
-        walking = np.concatenate([walking, copies])
 
     # A feature is credited with the leaves below its own side of a fork, and debited with those below the other.
-    credit, debit = value[node] * DECIDING_SHARE[n_own, n_borrowed], value[node] * DECIDING_SHARE[n_borrowed, n_own]
+    values, shares = tree[-1][leaves], _deciding_shares(len(forks) + 1)
+    credit, debit = values * shares[n_own, n_borrowed], values * shares[n_borrowed, n_own]
     totals = np.zeros(flights.size)
     for originals, copies, cells in reversed(forks):
         np.add.at(totals, cells, credit[originals] - debit[copies])
@@ -80,32 +101,32 @@ def tree_contributions(tree: Tree, flights: np.ndarray, background: np.ndarray)
 def _explain(
     batches: Iterator[pa.RecordBatch], trees: Broadcast[list[Tree]], backgrounds: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    per_tree = len(backgrounds) // len(trees.value)
+    pairs, per_tree = list(zip(cycle(trees.value), backgrounds)), len(backgrounds) // len(trees.value)
     for batch in batches:
         for start in range(0, len(batch), FLIGHTS_PER_WALK):
             rows = batch.slice(start, FLIGHTS_PER_WALK)
             flights = as_matrix(rows["features"], backgrounds.shape[1])
-            total = sum(tree_contributions(tree, flights, other) for tree, other in zip(cycle(trees.value), backgrounds))
+            total = sum(tree_contributions(tree, flights, background) for tree, background in pairs)
             yield rows.drop_columns(["features"]).append_column("contributions", pa.array(list(total / per_tree)))
 
 
-def draw_backgrounds(train: DataFrame, n: int, seed: int = SEED) -> np.ndarray:
-    """The features of ``n`` train flights, drawn by a hash of their id; they repeat if train has fewer."""
-    drawn = train.orderBy(F.xxhash64(F.lit(seed), "flight_id")).limit(n).select("features").collect()
+def _draw_backgrounds(train: DataFrame, n: int) -> np.ndarray:
+    """The features of ``n`` pseudo-random train flights; they repeat if train has fewer."""
+    drawn = train.orderBy(flight_draw()).limit(n).select("features").collect()
     return np.array([drawn[i % len(drawn)].features for i in range(n)])
 
 
 def flight_attributions(
-    forest: TreeEnsemble, preprocessor: Preprocessor, vectors: DataFrame, train: DataFrame, backgrounds_per_tree: int = 1
+    forest: TreeEnsemble, preprocessor: Preprocessor, vectors: DataFrame, train: DataFrame, per_tree: int = 1
 ) -> DataFrame:
     """One row per flight in ``vectors``: its score, one contribution per feature slot, and the strongest of them.
 
     The contributions lead from ``base_value``, the trees' mean score for their background flights, to the score.
-    More ``backgrounds_per_tree`` describe train more closely, at a cost in proportion.
+    More background flights ``per_tree`` describe train more closely, at a cost in proportion.
     """
     if forest.sums_log_odds:
         raise ValueError("only a forest's contributions add up to a probability")
-    backgrounds = draw_backgrounds(train, forest.n_trees * backgrounds_per_tree)
+    backgrounds = _draw_backgrounds(train, forest.n_trees * per_tree)
     explained = (
         vectors.select("flight_id", forest.probability(F.col("features")).alias("y_prob"), "features")
         .mapInArrow(
@@ -115,7 +136,7 @@ def flight_attributions(
         .withColumn("strengths", F.transform("contributions", lambda value: F.abs(value)))
     )
     pairs = zip(cycle(forest.trees.value), backgrounds)
-    base_value = sum(sum_leaves([tree], background[None]).item() for tree, background in pairs) / backgrounds_per_tree
+    base_value = sum(sum_leaves([tree], background[None]).item() for tree, background in pairs) / per_tree
     strongest = F.array_position("strengths", F.array_max("strengths")).cast("int")
     return explained.select(
         "flight_id",

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wheelsdown.functions.draws import SEED, flight_draw
 from wheelsdown.functions.ratios import precision_recall_f1
 from wheelsdown.operators.splits import DEFAULT_SPLITS, Splits
 from wheelsdown.schema import LABEL
 
-SEED = 42
 HOLDOUT_ONE_IN = 10
 DRAW_BUCKET_BITS = 14
 
@@ -27,11 +27,10 @@ def class_weights(train: DataFrame) -> DataFrame:
 def with_holdout(rows: DataFrame, label: str = LABEL, one_in: int = HOLDOUT_ONE_IN, seed: int = SEED) -> DataFrame:
     """Add ``is_holdout`` for exactly one in ``one_in`` flights of each class, rounded up.
 
-    The flights with the lowest hash of their id are chosen, so the draw doesn't depend on row order or storage.
-    The hash of a 64-bit id is uniform and never ties. A histogram of its leading bits therefore pins the cut-off
-    to one small bucket per class, and only that bucket is sorted; the rows themselves aren't shuffled.
+    The flights with the lowest draws are chosen. Draws are uniform, so a histogram of their leading bits pins the
+    cut-off to one small bucket per class, and only that bucket is sorted; the rows themselves aren't shuffled.
     """
-    draw = F.xxhash64(F.lit(seed), F.col("flight_id").cast("bigint"))
+    draw = flight_draw(seed)
     draws = rows.select(label, draw.alias("draw"), F.shiftright(draw, 64 - DRAW_BUCKET_BITS).alias("bucket"))
     of_class = Window.partitionBy(label)
     # Both broadcast tables have one row per class.

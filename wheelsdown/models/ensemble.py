@@ -5,7 +5,7 @@ the scoring. Here the nodes are broadcast once as flat arrays, and whole Arrow b
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import cached_property, partial
 from typing import Self
 
@@ -34,7 +34,7 @@ MAX_NODES = 16_000_000
 
 
 def _export(spark: SparkSession, model: GrownTrees, first_tree: int) -> DataFrame:
-    """The nodes in MLlib's saved form of a model. A leaf leads to itself, so all flights can take equally many steps."""
+    """The nodes in MLlib's saved form of a model. A leaf leads to itself, so flights can wait there for others."""
     folder = new_folder(spark, "trees")
     model.save(folder)
     return (
@@ -115,8 +115,9 @@ class TreeEnsemble(Classifier):
         column = {name: table[name].to_numpy() for name in table.column_names}
         children = np.column_stack([column["at_most"], column["above"]])
         later_roots = np.flatnonzero(column["node"] == 0)[1:]
-        parts = (np.split(part, later_roots) for part in (column["feature"], column["threshold"], children, column["value"]))
-        return self.nodes.sparkSession.sparkContext.broadcast(list(zip(*parts, strict=True)))
+        arrays = column["feature"], column["threshold"], children, column["value"]
+        trees = zip(*(np.split(array, later_roots) for array in arrays), strict=True)
+        return self.nodes.sparkSession.sparkContext.broadcast(list(trees))
 
     def probability(self, features: Column) -> Column:
         trees, n_features = self.trees, self.n_features
@@ -129,7 +130,7 @@ class TreeEnsemble(Classifier):
 
     def save(self, spark: SparkSession, folder: str) -> None:
         write_table(self.nodes, f"{folder}/nodes")
-        fitted = {name: getattr(self, name) for name in ("n_features", "n_trees", "n_nodes", "sums_log_odds", "importances")}
+        fitted = {field.name: getattr(self, field.name) for field in fields(self) if field.name != "nodes"}
         files.write_json(spark, f"{folder}/fitted.json", fitted)
 
     @classmethod

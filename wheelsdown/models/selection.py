@@ -14,7 +14,7 @@ from wheelsdown.features.sets import FeatureSets
 from wheelsdown.models.bundle import ModelBundle
 from wheelsdown.models.classifier import Classifier
 from wheelsdown.models.ensemble import TreeEnsemble
-from wheelsdown.models.training import MAX_FLIGHTS_PER_TASK, Learner, TrainingSet
+from wheelsdown.models.training import Learner, TrainingSet
 from wheelsdown.models.trees import Boosting
 from wheelsdown.runtime import run_together
 from wheelsdown.sources.tables import literal_table, stack
@@ -39,12 +39,6 @@ def fit_all(learners: Mapping[str, Learner], sets: FeatureSets) -> dict[str, Cla
     return {name: fitted[learner] for name, learner in learners.items()}
 
 
-def scoring_input(sets: FeatureSets, *split_names: str) -> DataFrame:
-    """The vectors of these splits. Scoring costs far more than reading, so a small input is spread over all cores."""
-    vectors, cores = sets.vectors(*split_names), sets.rows.sparkSession.sparkContext.defaultParallelism
-    return vectors.repartition(cores, "flight_id") if sets.size(*split_names) < cores * MAX_FLIGHTS_PER_TASK else vectors
-
-
 def score_log(classifiers: Mapping[str, Classifier], vectors: DataFrame) -> DataFrame:
     """Score the vectors once with each classifier and store the result, for the many passes that metrics need."""
 
@@ -61,7 +55,7 @@ def _val_threshold_and_auc(scores: DataFrame) -> tuple[float, float | None]:
 
 def held_out_predictions(learner: Learner, sets: FeatureSets) -> DataFrame:
     """Fit on train, then score every val and test flight and label it at the threshold that is best on val."""
-    scores = score_log({"model": learner.fit(TrainingSet.of(sets))}, scoring_input(sets, "val", "test"))
+    scores = score_log({"model": learner.fit(TrainingSet.of(sets))}, sets.vectors("val", "test"))
     threshold, _ = _val_threshold_and_auc(scores)
     labelled = scores.drop("model_name").withColumn("threshold", F.lit(threshold))
     return labelled.withColumn("y_pred", is_flagged().cast("int"))
@@ -70,7 +64,7 @@ def held_out_predictions(learner: Learner, sets: FeatureSets) -> DataFrame:
 def fit_bundle(model_name: str, learner: Learner, sets: FeatureSets) -> ModelBundle:
     """Fit on train and bundle the classifier with its preprocessing and the threshold that is best on val."""
     classifier = learner.fit(TrainingSet.of(sets))
-    scores = score_log({model_name: classifier}, scoring_input(sets, "val"))
+    scores = score_log({model_name: classifier}, sets.vectors("val"))
     return ModelBundle(sets.preprocessor, classifier, model_name, *_val_threshold_and_auc(scores))
 
 
@@ -97,7 +91,7 @@ def pick_boosting(grid: Mapping[str, Boosting], fitted: Mapping[str, TreeEnsembl
     metrics = compare_models(score_log(fitted, sets.vectors("val")), ["val"]).selectExpr(
         "model_name AS config_name", "threshold", "val_roc_auc", "val_avg_precision", "val_f1"
     )
-    leaderboard = checkpoint(settings.join(metrics, "config_name").withColumn("is_best", is_best("place")).drop("place"))
-    best = leaderboard.where("is_best").first()
-    winner = ModelBundle(sets.preprocessor, fitted[best.config_name], TUNED_MODEL_NAME, best.threshold, best.val_roc_auc)
-    return Tuning(leaderboard, winner)
+    ranked = settings.join(metrics, "config_name").withColumn("is_best", is_best("place"))
+    leaderboard = checkpoint(ranked.drop("place"))
+    name, threshold, roc_auc = leaderboard.where("is_best").select("config_name", "threshold", "val_roc_auc").first()
+    return Tuning(leaderboard, ModelBundle(sets.preprocessor, fitted[name], TUNED_MODEL_NAME, threshold, roc_auc))

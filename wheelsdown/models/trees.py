@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import RandomForestRegressor
 
-from wheelsdown.models.balance import SEED
+from wheelsdown.functions.draws import SEED
 from wheelsdown.models.ensemble import TreeEnsemble
 from wheelsdown.models.training import TrainingSet, for_mllib
 from wheelsdown.runtime import cached, in_parallel
@@ -28,21 +28,21 @@ class Forest:
     The trees regress the 0/1 label, whose variance is half its Gini impurity, so they split as classification trees
     do. MLlib's classifier would go on to merge all leaves that predict the same class, and lose their probabilities.
 
-    A single fit leaves the cluster idle while it plans each level. So groups of trees grow side by side, every tree
-    on its own bootstrap sample of all train flights.
+    A single fit leaves the cluster idle while it plans each level, and its histograms overflow the CPU cache. So groups
+    of trees grow side by side, every tree on its own bootstrap sample of all train flights.
     """
 
     n_trees: int = 200
     max_depth: int = 15
     min_leaf: int = 20
     seed: int = SEED
-    max_groups: int = 4
+    max_groups: int = 8
 
     def fit(self, train: TrainingSet) -> TreeEnsemble:
         spark = train.rows.sparkSession
         enable_checkpoints(spark)
         seeds = random.Random(self.seed).sample(range(2**31), math.gcd(self.n_trees, self.max_groups))
-        with cached(for_mllib(train.weighted(train.n_flights / 2).spread(MIN_FLIGHTS_PER_TASK))) as rows:
+        with cached(for_mllib(train.balanced().spread(MIN_FLIGHTS_PER_TASK))) as rows:
             fits = (partial(self._estimator(self.n_trees // len(seeds), seed).fit, rows) for seed in seeds)
             return TreeEnsemble.from_forests(spark, in_parallel(spark, *fits))
 
@@ -85,7 +85,7 @@ class Boosting:
             featureSubsetStrategy=str(float(self.feature_share)),
             seed=self.seed,
         )
-        weighted = train.weighted(train.n_on_time).with_holdout(self.seed)
+        weighted = train.with_delays_scaled_up().with_holdout(self.seed)
         with cached(for_mllib(weighted.spread(MIN_FLIGHTS_PER_TASK))) as rows:
             model = estimator.fit(rows)
         log.info("boosting kept %d of at most %d rounds: %s", model.getNumTrees, self.max_rounds, self)

@@ -40,7 +40,7 @@ class Splits:
         return F.coalesce(*(F.when(F.col("fl_month").isin(self.months(name)), name) for name in SPLIT_NAMES))
 
     def select(self, flights: DataFrame, *names: str) -> DataFrame:
-        """The flights of the named splits, by default of all three, with ``split_name``. The filter reaches the scan."""
+        """The flights of the named splits, by default of all three, with ``split_name``."""
         chosen = flights.where(F.col("fl_month").isin(self.months(*(names or SPLIT_NAMES))))
         return chosen.withColumn("split_name", self.split_name())
 
@@ -71,7 +71,8 @@ def counts_per_split() -> list[Column]:
 
 def split_date_overlap(flights: DataFrame, splits: Splits = DEFAULT_SPLITS) -> DataFrame:
     """For each pair of splits, the days that occur in both because a month disagrees with its date."""
-    days = splits.select(flights).where(F.col("flight_date").isNotNull()).groupBy("flight_date").agg(*counts_per_split())
+    dated = splits.select(flights).where(F.col("flight_date").isNotNull())
+    days = dated.groupBy("flight_date").agg(*counts_per_split())
     pairs = (
         {
             "split_a": a,

@@ -88,7 +88,7 @@ def merge_deliveries(records: DataFrame, folder: str, deliveries_per_pass: int =
     """Upsert each ``source_file`` of the raw records that has no receipt yet, in order of arrival; return the log.
 
     One pass over the records prepares many deliveries, which then enter the dataset one by one. Each is followed by
-    its receipt, so a stopped run goes on where it was. ``wheelsdown.sources.incremental.read_dataset`` reads the result.
+    its receipt, so a stopped run goes on where it was. ``sources.incremental.read_dataset`` reads the result.
     """
     spark = records.sparkSession
     receipts = _read_receipts(spark, folder)

@@ -65,5 +65,5 @@ def prepare_features(flights: DataFrame, folder: str, splits: Splits = DEFAULT_S
     for name, verdict in VERDICTS.items():
         failures = report[name].where(~F.col(verdict)).collect()
         if failures:
-            log.warning("%s: %d failed, among them %s; see %s/checks", name, len(failures), failures[0].asDict(), folder)
+            log.warning("checks/%s: %d failed, among them %s", name, len(failures), failures[0].asDict())
     return sets

@@ -17,11 +17,11 @@ from wheelsdown.models.candidates import BOOSTING_GRID, CANDIDATES
 from wheelsdown.models.classifier import Classifier
 from wheelsdown.models.ensemble import TreeEnsemble
 from wheelsdown.models.importance import tree_importances
-from wheelsdown.models.selection import TUNED_MODEL_NAME, fit_all, pick_boosting, score_log, scoring_input
+from wheelsdown.models.selection import TUNED_MODEL_NAME, fit_all, pick_boosting, score_log
 from wheelsdown.models.training import Learner
 from wheelsdown.models.trees import Boosting
 from wheelsdown.operators.splits import SPLIT_NAMES
-from wheelsdown.runtime import run_together
+from wheelsdown.runtime import in_parallel
 from wheelsdown.schema import DataError
 from wheelsdown.sources.tables import write_report, write_table
 from wheelsdown.sources.workspace import checkpoint
@@ -57,7 +57,7 @@ def _release(bundle: ModelBundle, sets: FeatureSets, scores: DataFrame, folder:
     """Save the bundle, and fail unless the reloaded copy gives every test flight the score it had before."""
     spark = scores.sparkSession
     bundle.save(spark, f"{folder}/best_model")
-    again = load_best_model(spark, folder).classifier.score(scoring_input(sets, "test"))
+    again = load_best_model(spark, folder).classifier.score(sets.vectors("test"))
     matching = again.selectExpr("flight_id", "y_prob AS reloaded").join(scores, "flight_id")
     n_equal = matching.agg(F.count_if(F.abs(F.col("reloaded") - F.col("y_prob")) <= SCORE_TOLERANCE)).first()[0]
     if n_equal != sets.size("test"):
@@ -91,7 +91,7 @@ def train_and_select(
     tuning = pick_boosting(grid, {name: fitted[f"grid/{name}"] for name in grid}, sets)
     classifiers = {name: fitted[name] for name in candidates} | {TUNED_MODEL_NAME: tuning.winner.classifier}
 
-    scores = score_log(classifiers, scoring_input(sets, "val", "test"))
+    scores = score_log(classifiers, sets.vectors("val", "test"))
     comparison = checkpoint(compare_models(scores))
     best = comparison.where("is_best").select("model_name", "threshold", "val_roc_auc", "test_roc_auc").first()
     best_scores = scores.where(F.col("model_name") == best.model_name)
@@ -107,11 +107,9 @@ def train_and_select(
         "platt_calibration": lambda: platt_calibration(best_scores),
         "feature_importance": lambda: _importances(classifiers, best.model_name, sets),
     }
-    steps = {
-        "report": lambda: write_report(spark, folder, tables),
-        "release": lambda: _release(bundle, sets, best_scores, folder),
-    }
-    report = run_together(spark, steps)["report"]
+    report, _ = in_parallel(
+        spark, lambda: write_report(spark, folder, tables), lambda: _release(bundle, sets, best_scores, folder)
+    )
     write_comparison(report["comparison"], folder)
     platt = report["platt_calibration"].first()
     log.info("released %s; test Brier score %s, calibrated %s", best.asDict(), platt.brier_before, platt.brier_after)

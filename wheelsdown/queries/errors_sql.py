@@ -149,7 +149,9 @@ WHERE n_delays >= 10 AND n_scored - n_delays >= 10
 
 ERROR_ANALYSIS_REPORT = f"""
 {WITH_SCORES},
-outcomes AS (SELECT model_name, threshold, count(*) AS n, {OUTCOME_COUNTS} FROM released GROUP BY model_name, threshold),
+outcomes AS (
+    SELECT model_name, threshold, count(*) AS n, {OUTCOME_COUNTS} FROM released GROUP BY model_name, threshold
+),
 airlines AS (
     SELECT model_name, first(airline ORDER BY roc_auc DESC, airline) AS best_airline,
            first(airline ORDER BY roc_auc, airline) AS worst_airline

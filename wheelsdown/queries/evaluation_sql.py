@@ -101,7 +101,9 @@ GROUP BY model_name, c.y_true, c.y_pred, error_type
 
 THRESHOLD_SWEEP = f"""
 {WITH_SCORES},
-grid AS (SELECT *, threshold_pct / 100 AS threshold FROM (SELECT *, unnest(range(5, 96)) AS threshold_pct FROM test_rows))
+grid AS (
+    SELECT *, threshold_pct / 100 AS threshold FROM (SELECT *, unnest(range(5, 96)) AS threshold_pct FROM test_rows)
+)
 SELECT model_name, threshold_pct, threshold, {OUTCOME_COUNTS}, {RATIOS}
 FROM grid
 GROUP BY model_name, threshold_pct, threshold

@@ -64,7 +64,8 @@ GROUP BY flight_date
 DELAY_BY_WEEKDAY = """
 WITH days AS (
     SELECT day_of_week,
-           CASE WHEN day_of_week > 0 THEN ['Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun'][day_of_week] END AS day_name,
+           CASE WHEN day_of_week > 0 THEN ['Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun'][day_of_week]
+           END AS day_name,
            count(*) AS n_flights, avg(arr_del15) AS delay_rate, (SELECT avg(arr_del15) FROM flights) AS overall_rate
     FROM flights
     WHERE day_of_week IS NOT NULL

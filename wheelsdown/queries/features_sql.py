@@ -69,13 +69,15 @@ hubs AS (
 pooling AS (
     SELECT feature, category, n_flights,
            count(*) OVER (PARTITION BY feature) > 20
-               AND row_number() OVER (PARTITION BY feature ORDER BY n_flights DESC, category NULLS LAST) > 19 AS is_pooled
+               AND row_number() OVER (PARTITION BY feature ORDER BY n_flights DESC, category NULLS LAST) > 19
+               AS is_pooled
     FROM rates
     WHERE feature IN {ENCODED}
 ),
 slots AS (
     SELECT *, if(is_pooled, 'infrequent', coalesce(category, 'nan')) AS slot_label,
-           dense_rank() OVER (PARTITION BY feature ORDER BY is_pooled, if(is_pooled, '', category) NULLS LAST) AS slot_no
+           dense_rank() OVER (PARTITION BY feature ORDER BY is_pooled, if(is_pooled, '', category) NULLS LAST)
+               AS slot_no
     FROM pooling
 ),
 all_flights AS (

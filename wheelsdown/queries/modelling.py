@@ -9,13 +9,7 @@ from wheelsdown.features.sets import FeatureSets
 from wheelsdown.models import attribution, balance, experiments, importance
 from wheelsdown.models.linear import Logistic
 from wheelsdown.models.network import Network
-from wheelsdown.models.selection import (
-    LEADERBOARD_SCHEMA,
-    PREDICTION_SCHEMA,
-    fit_bundle,
-    held_out_predictions,
-    scoring_input,
-)
+from wheelsdown.models.selection import LEADERBOARD_SCHEMA, PREDICTION_SCHEMA, fit_bundle, held_out_predictions
 from wheelsdown.models.training import TrainingSet
 from wheelsdown.models.trees import Boosting, Forest
 from wheelsdown.operators.splits import DEFAULT_SPLITS, SPLIT_NAMES
@@ -129,7 +123,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def _explain_test_flights(sets: FeatureSets) -> DataFrame:
     train = TrainingSet.of(sets)
     forest = Forest().fit(train)
-    return attribution.flight_attributions(forest, sets.preprocessor, scoring_input(sets, "test"), train.rows)
+    return attribution.flight_attributions(forest, sets.preprocessor, sets.vectors("test"), train.rows)
 
 
 @empty_without_both_classes(attribution.ATTRIBUTION_SCHEMA)

@@ -1,5 +1,6 @@
 """Session set-up and the helpers that jobs use to share a cluster between their steps."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +23,9 @@ SESSION_SETTINGS = {
 }
 
 MAX_CONCURRENT_STEPS = 8
+MIN_ROWS_PER_TASK = 2_500
+# About the flights in the smallest piece of a Parquet file that Spark gives to a task.
+ROWS_PER_FILE_SPLIT = 150_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,6 +39,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def spread_if_small(rows: DataFrame, n_rows: int, key: str) -> DataFrame:
+    """Deal rows that need costly work to more cores. A large input is read by enough tasks without this shuffle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if not MIN_ROWS_PER_TASK < n_rows < cores * ROWS_PER_FILE_SPLIT:
+        return rows
+    return rows.repartition(min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)), key)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that the short last stages of one don't idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:

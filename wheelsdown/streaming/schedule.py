@@ -4,8 +4,10 @@ A flight may be delivered again at any time, so the ids seen are never forgotten
 is kept in RocksDB, on disk, unless the session names another state store.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,8 +28,16 @@ STATE_ON_DISK = {
 }
 
 
+def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["schedule_id"], return_index=True)
+        yield batch.take(firsts)
+
+
 def _first_deliveries(scheduled: DataFrame) -> DataFrame:
-    return usable_schedule(scheduled.select("schedule_id", "published_at", *REQUIRED_COLUMNS))
+    """Stateful deduplication would send all copies of a flight to one task, so each task first drops its own."""
+    needed = scheduled.select("schedule_id", "published_at", *REQUIRED_COLUMNS)
+    return usable_schedule(needed.mapInArrow(_drop_copies, needed.schema))
 
 
 def _start_with_state_on_disk(
