@@ -12,6 +12,7 @@ from wheelsdown.plans.analyse import analyse_errors
 from wheelsdown.plans.merge import merge_deliveries
 from wheelsdown.plans.score import score_schedule
 from wheelsdown.plans.stages import STAGES, StagedRun
+from wheelsdown.plans.studies import STUDIES, run_study
 from wheelsdown.queries.catalog import QUERIES
 from wheelsdown.runtime import build_session
 from wheelsdown.schema import DataError
@@ -37,12 +38,16 @@ def _splits(args: argparse.Namespace) -> Splits:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    run = StagedRun(spark, args.input, args.output, _splits(args))
-    run.run(args.start, args.stop)
+    run = StagedRun(spark, args.output, _splits(args))
+    run.run(args.input, args.start, args.stop)
     if args.stop == STAGES[-1]:
         run.outcome().show()
 
 
+def _study(spark: SparkSession, args: argparse.Namespace) -> None:
+    run_study(StagedRun(spark, args.run), args.name).show()
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     merge_deliveries(spark.read.parquet(args.input), args.output).orderBy("load_order", ascending=False).show()
 
@@ -104,6 +109,11 @@ def build_parser() -> argparse.ArgumentParser:
     _add_splits(run)
     run.set_defaults(handler=_run)
 
+    study = commands.add_parser("study", help="take a closer look at the models of a finished run")
+    study.add_argument("name", choices=STUDIES)
+    study.add_argument("run", help="output folder of the run")
+    study.set_defaults(handler=_study)
+
     merge = commands.add_parser("merge", help="add new deliveries to a stored model dataset")
     _add_folders(merge, "Parquet table of raw records")
     merge.set_defaults(handler=_merge)

@@ -121,7 +121,7 @@ def _fit_measures(train: DataFrame) -> tuple[int, dict[str, Scaling]]:
     return n_train, {name: Scaling.from_moments(*values) for name, values in zip(names, fitted, strict=True)}
 
 
-def fit_rate_scalings(history: CategoryHistory) -> dict[str, Scaling]:
+def _fit_rate_scalings(history: CategoryHistory) -> dict[str, Scaling]:
     """The scaling of each of ``RATE_COLUMNS``. It follows from the category counts, without a pass over the flights."""
     rate = F.col("smoothed_rate")
     excess = rate - history.fallback
@@ -154,7 +154,7 @@ class Preprocessor:
         )
         rate_scalings, frequent = in_parallel(
             spark,
-            lambda: fit_rate_scalings(history),
+            lambda: _fit_rate_scalings(history),
             lambda: history.most_frequent(("origin", *FEATURE_GROUPS["ohe"]), max(N_HUBS, MAX_ONE_HOT_SLOTS) + 1),
         )
         hubs = [origin for origin, _ in frequent["origin"] if origin is not None][:N_HUBS]

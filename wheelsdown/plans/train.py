@@ -100,6 +100,7 @@ def train_and_select(
     tables = {
         "comparison": lambda: _with_intervals(comparison, scores, sets),
         "leaderboard": lambda: tuning.leaderboard,
+        "scores": lambda: scores,
         "roc_curve": lambda: roc_curve(scores.where("split_name = 'test'")),
         "precision_recall_curve": lambda: precision_recall_curve(scores.where("split_name = 'test'")),
         "confusion_matrix": lambda: confusion_matrix(best_scores, comparison),
