@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -16,7 +16,7 @@ from wheelsdown.models.balance import with_holdout
 from wheelsdown.models.ensemble import TreeEnsemble
 from wheelsdown.models.linear import Logistic
 from wheelsdown.models.network import Network
-from wheelsdown.models.training import Majority, TrainingSet, for_mllib
+from wheelsdown.models.training import Majority, TrainingSet
 from wheelsdown.models.trees import Boosting, Forest
 
 QUICK_LEARNERS = [Majority(), Logistic(), Forest(n_trees=2), Boosting(max_rounds=2), Network(max_epochs=2)]
@@ -61,7 +61,14 @@ def test_logistic_regression_reaches_the_penalised_optimum_of_collinear_features
     labels = (rng.random(400) < brute_force.sigmoid(x[:, 0] + one_hot[:, 1] - 1.5)).astype(int)
     fitted = Logistic().fit(training_set(spark, features, labels))
     optimum = brute_force.logistic_fit(features, labels, weights=200 / np.bincount(labels)[labels], l2=1)
-    assert [*fitted.coefficients, fitted.intercept] == pytest.approx(optimum, abs=0.01)
+    assert [*fitted.coefficients, fitted.intercept] == pytest.approx(optimum, abs=1e-6)
+
+
+def test_logistic_regression_copes_with_separable_classes_and_a_huge_value(spark):
+    features = np.random.default_rng(2).normal(size=(200, 2))
+    features[0, 1], labels = 2**31, (features[:, 0] > 0.5).astype(int)
+    train = training_set(spark, features, labels)
+    assert brute_force.auc(labels, scores_of(Logistic().fit(train), train)) == 1
 
 
 @pytest.mark.parametrize(
@@ -75,7 +82,7 @@ def test_nonlinear_learners_rank_unseen_flights_well(spark, learner):
 
 def test_node_tables_score_as_the_mllib_models_do(spark):
     train = training_set(spark, *two_corners(seed=1, n=500))
-    rows = for_mllib(train.rows)
+    rows = train.rows.withColumns({"features": array_to_vector(F.col("features")), "label": F.col("y_true")})
 
     groups = [RandomForestRegressor(numTrees=3, maxDepth=6, seed=seed).fit(rows) for seed in (1, 2)]
     by_group = [[row.prediction for row in group.transform(rows).orderBy("flight_id").collect()] for group in groups]

@@ -57,6 +57,12 @@ def test_joins_have_keys(spark, sample_dir, plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(QUERIES[name](spark, sample_dir)))
 
 
+def test_the_five_delay_rates_share_one_broadcast(spark, sample_dir, plan_of):
+    encoded = QUERIES["delay_rate_encoding"](spark, sample_dir)
+    encoded.collect()
+    assert plan_of(encoded).count("ReusedExchange") == 4
+
+
 def test_ranges_are_balanced_however_the_values_crowd(spark):
     rows = spark.range(50_000).select((0.5 + F.pow(F.col("id") / 50_000, 4) * 1e-4).alias("x"))
     ranges = ValueRanges.fit(rows, "x")

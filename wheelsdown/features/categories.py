@@ -31,6 +31,11 @@ def category(feature: str) -> Column:
     return departure_hour().cast("string") if feature == "hour" else F.col(feature)
 
 
+def _lookup_key(feature: Column, value: Column) -> Column:
+    """``feature=value``, or the feature alone for the null category."""
+    return F.concat_ws("=", feature, value)
+
+
 def _by_category(flights: DataFrame, keep: str, features: Sequence[str]) -> DataFrame:
     categories = flights.select(keep, *(category(feature).alias(feature) for feature in features))
     return categories.unpivot(keep, list(features), "feature", "category")
@@ -70,14 +75,15 @@ class CategoryHistory:
         return chosen.withColumns({"smoothed_rate": smoothed, "fallback_rate": self.fallback})
 
     def look_up(self, flights: DataFrame, features: Sequence[str]) -> DataFrame:
-        """Add ``<feature>_train_rate`` for each feature; it is null exactly where train lacks the category."""
-        rates = self.rates(features)
+        """Add ``<feature>_train_rate`` for each feature; it is null exactly where train lacks the category.
+
+        All features are joined to the same table, so Spark builds and ships it once.
+        """
+        key = _lookup_key(F.col("feature"), F.col("category")).alias("lookup_key")
+        known = broadcast_if_small(self.rates(CATEGORICAL_FEATURES).select(key, "smoothed_rate"), self.n_bytes)
         for feature in features:
-            known = rates.where(F.col("feature") == feature).selectExpr(
-                "category AS known_category", f"smoothed_rate AS {feature}_train_rate"
-            )
-            matches = category(feature).eqNullSafe(F.col("known_category"))
-            flights = flights.join(broadcast_if_small(known, self.n_bytes), matches, "left").drop("known_category")
+            matched = flights.join(known, _lookup_key(F.lit(feature), category(feature)) == F.col("lookup_key"), "left")
+            flights = matched.drop("lookup_key").withColumnRenamed("smoothed_rate", f"{feature}_train_rate")
         return flights
 
     def with_delay_rates(self, flights: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wheelsdown.features.preprocessor import Preprocessor
 from wheelsdown.functions.draws import flight_draw
-from wheelsdown.models.classifier import as_matrix
+from wheelsdown.models.batches import as_matrix
 from wheelsdown.models.ensemble import Tree, TreeEnsemble, sum_leaves
 
 ATTRIBUTION_SCHEMA = """

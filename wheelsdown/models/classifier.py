@@ -4,19 +4,12 @@ from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass
 from typing import Self
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wheelsdown.sources import files
 
 
-def as_matrix(features: pa.Array, n_features: int) -> np.ndarray:
-    """An Arrow batch of feature arrays as a matrix with one row per flight, without copying it."""
-    return features.flatten().to_numpy().reshape(-1, n_features)
-
-
 @dataclass(frozen=True)
 class Classifier(ABC):
     """Turns an array of ``n_features`` numbers into a probability of delay, row by row, in tables and streams."""

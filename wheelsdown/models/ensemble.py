@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wheelsdown.functions.ratios import sigmoid
-from wheelsdown.models.classifier import Classifier, as_matrix
+from wheelsdown.models.batches import as_matrix
+from wheelsdown.models.classifier import Classifier
 from wheelsdown.runtime import in_parallel
 from wheelsdown.schema import DataError
 from wheelsdown.sources import files

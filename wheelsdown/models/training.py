@@ -4,7 +4,6 @@ import math
 from dataclasses import dataclass, replace
 from typing import Protocol, Self
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,11 +54,10 @@ class TrainingSet:
             return replace(self, rows=self.rows.withColumn("is_holdout", F.explode(F.lit([False, True]))))
         return replace(self, rows=with_holdout(self.rows, "y_true", seed=seed))
 
-    def spread(self, min_flights_per_task: int, order: Column | str = "features") -> DataFrame:
+    def spread(self, min_flights_per_task: int, order: Column | str) -> DataFrame:
         """The rows laid out for many passes: over all cores, unless tasks would be too small to be worth starting.
 
         Place and order follow from the rows themselves, so seeded sampling doesn't vary with how the input is stored.
-        The default order puts similar flights side by side, which keeps the tree nodes they visit in the CPU cache.
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(cores, math.ceil(self.n_flights / min_flights_per_task))
@@ -67,11 +65,6 @@ class TrainingSet:
         return self.rows.repartition(n_tasks, "flight_id").sortWithinPartitions(order, "flight_id").drop("flight_id")
 
 
-def for_mllib(rows: DataFrame) -> DataFrame:
-    """Train rows with the ``label`` column and the vector type that MLlib's estimators expect."""
-    return rows.withColumn("features", array_to_vector(F.col("features"))).withColumnRenamed("y_true", "label")
-
-
 class Learner(Protocol):
     """The settings of one kind of classifier."""
 

@@ -7,11 +7,14 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wheelsdown.functions.draws import SEED
 from wheelsdown.models.ensemble import TreeEnsemble
-from wheelsdown.models.training import TrainingSet, for_mllib
+from wheelsdown.models.training import TrainingSet
 from wheelsdown.runtime import cached, in_parallel
 from wheelsdown.sources.workspace import enable_checkpoints
 
@@ -21,6 +24,12 @@ log = logging.getLogger(__name__)
 MIN_FLIGHTS_PER_TASK = 30_000
 
 
+def _for_mllib(train: TrainingSet) -> DataFrame:
+    """Similar flights are put side by side, which keeps the tree nodes that they visit in the CPU cache."""
+    rows = train.spread(MIN_FLIGHTS_PER_TASK, order="features")
+    return rows.withColumn("features", array_to_vector(F.col("features"))).withColumnRenamed("y_true", "label")
+
+
 @dataclass(frozen=True)
 class Forest:
     """Class-balanced random forest that tries the square root of the features at each split.
@@ -42,7 +51,7 @@ class Forest:
         spark = train.rows.sparkSession
         enable_checkpoints(spark)
         seeds = random.Random(self.seed).sample(range(2**31), math.gcd(self.n_trees, self.max_groups))
-        with cached(for_mllib(train.balanced().spread(MIN_FLIGHTS_PER_TASK))) as rows:
+        with cached(_for_mllib(train.balanced())) as rows:
             fits = (partial(self._estimator(self.n_trees // len(seeds), seed).fit, rows) for seed in seeds)
             return TreeEnsemble.from_forests(spark, in_parallel(spark, *fits))
 
@@ -85,8 +94,7 @@ class Boosting:
             featureSubsetStrategy=str(float(self.feature_share)),
             seed=self.seed,
         )
-        weighted = train.with_delays_scaled_up().with_holdout(self.seed)
-        with cached(for_mllib(weighted.spread(MIN_FLIGHTS_PER_TASK))) as rows:
+        with cached(_for_mllib(train.with_delays_scaled_up().with_holdout(self.seed))) as rows:
             model = estimator.fit(rows)
         log.info("boosting kept %d of at most %d rounds: %s", model.getNumTrees, self.max_rounds, self)
         return TreeEnsemble.from_boosting(spark, model)
