@@ -64,7 +64,7 @@ def window_fingerprints(texts: DataFrame) -> DataFrame:
     offsets = F.when(last >= 0, F.sequence(F.lit(0), last, F.col("stride")))
     windows = texts.select("*", F.explode(offsets).alias("offset"))
     # Places beyond the window vote all zeros and all ones in turn, which leaves the majority as it is.
-    votes = [F.expr(f"if({place} < size, hashes[offset + {place}], -{place % 2}L)") for place in range(max(WINDOW_SIZES))]
+    votes = [f"IF({place} < size, hashes[offset + {place}], -{place % 2}L)" for place in range(max(WINDOW_SIZES))]
     return with_majority(windows, votes, "fingerprint").drop("hashes", "stride")
 
 

@@ -13,18 +13,19 @@ from wheelsdown.operators.lookups import as_lookup
 BITS = 64
 
 
-def with_majority(rows: DataFrame, votes: Sequence[Column], output: str) -> DataFrame:
-    """Add the long in which each bit is as in most of the ``votes``, of which there must be ``2**k - 1``.
+def with_majority(rows: DataFrame, votes: Sequence[str], output: str) -> DataFrame:
+    """Add the long in which each bit is as in most of the ``votes``: SQL expressions, ``2**k - 1`` of them.
 
     All 64 bit positions are counted at once, by layers of full adders that turn three longs of one weight into a sum
     and a carry of twice the weight; the last carry is the majority. Spark compiles this to about five machine
-    instructions per vote. Counting with array functions, which it interprets, is a hundred times slower.
+    instructions per vote. Counting with array functions, which it interprets, would take hundreds.
     """
     if len(votes) & (len(votes) + 1):
         raise ValueError(f"{len(votes)} votes are not one less than a power of two")
     names = (f"{output}_{number}" for number in count())
-    wires = {1: [next(names) for _ in votes]}
-    counted = rows.withColumns(dict(zip(wires[1], votes, strict=True)))
+    # Written out inside their adders, the votes are common subexpressions, which Spark moves to methods of their own.
+    # As columns they would make one method too long for the JVM to compile.
+    counted, wires = rows, {1: [f"({vote})" for vote in votes]}
     while any(len(same_weight) > 1 for same_weight in wires.values()):
         layer, rewired = {}, defaultdict(list)
         for weight, same_weight in wires.items():
