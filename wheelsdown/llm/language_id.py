@@ -20,7 +20,7 @@ from wheelsdown.sources.workspace import checkpoint
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
-COMPRESSION_LEVEL = 3
+COMPRESSION_LEVEL = 5
 
 # Digits, punctuation and line breaks say more about a text's layout than about its language.
 IGNORED_BYTES = (string.digits + string.punctuation).encode()
