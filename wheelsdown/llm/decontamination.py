@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wheelsdown.llm.corpus import ID_ONLY, row_key, with_findings
 from wheelsdown.llm.hamming import HammingIndex, with_majority
-from wheelsdown.llm.passages import cut_passages, plain_words, shingles, word_hashes
+from wheelsdown.llm.passages import compare_passages, plain_words, shingles, word_hashes
 from wheelsdown.operators.lookups import as_lookup
 from wheelsdown.sources.workspace import materialize
 
@@ -70,15 +70,14 @@ def window_fingerprints(texts: DataFrame) -> DataFrame:
 
 def _findings(docs: DataFrame, benchmark: DataFrame, settings: Decontamination) -> DataFrame:
     items = _distinct_items(benchmark, settings.shingle_words)
-    passages = cut_passages(docs, _hits(docs, items, settings.index))
-    compared = passages.join(as_lookup(_weighted_shingles(items, settings.shingle_words)), "sought")
-    compared = compared.withColumn("held", shingles("passage", settings.shingle_words))
-    held = F.filter("weighted", lambda entry: F.array_contains("held", entry["shingle"]))
+    known = _weighted_shingles(items, settings.shingle_words)
+    passages = compare_passages(docs, _hits(docs, items, settings.index), known, settings.shingle_words)
+    held = F.transform("held", lambda shingle: F.element_at("weights", F.array_position("wanted", shingle).cast("int")))
     # Rounded, so that a similarity that is exactly at the limit passes whatever the order of the sums.
-    similarity = F.when(F.size("held") > 0, F.round(_total_weight(held) / _total_weight(F.col("weighted")), 12))
+    similarity = F.round(_total(held) / _total(F.col("weights")), 12)
     best = (
-        compared.groupBy("row_key", "item_ids")
-        .agg(F.max(F.struct(similarity.alias("similarity"), (-F.col("start")).alias("earliness"))).alias("best"))
+        passages.groupBy("row_key", "item_ids")
+        .agg(F.max(F.struct(similarity.alias("similarity"), (-F.col("first_word")).alias("earliness"))).alias("best"))
         .where(F.col("best.similarity") >= settings.min_similarity)
         .select("row_key", F.explode("item_ids").alias("item_id"), "best.*")
     )
@@ -112,12 +111,14 @@ def _hits(docs: DataFrame, items: DataFrame, index: HammingIndex) -> DataFrame:
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
-    listed = items.select("sought", "item_ids", F.explode(shingles("words", shingle_words)).alias("shingle"))
+    distinct = F.array_distinct(shingles("words", shingle_words))
+    listed = items.select("sought", "item_ids", F.explode(distinct).alias("shingle"))
     shared = listed.groupBy("shingle").agg(F.count("*").alias("n_items")).where(F.col("n_items") > 1)
     entry = F.struct("shingle", (1 / F.coalesce("n_items", F.lit(1))).alias("weight"))
     weighted = listed.join(as_lookup(shared), "shingle", "left").groupBy("sought", "item_ids")
-    return weighted.agg(F.sort_array(F.collect_list(entry)).alias("weighted"))
+    entries = F.sort_array(F.collect_list(entry))
+    return weighted.agg(entries["shingle"].alias("wanted"), entries["weight"].alias("weights"))
 
 
-def _total_weight(entries: Column) -> Column:
-    return F.aggregate(entries, F.lit(0.0), lambda total, entry: total + entry["weight"])
+def _total(weights: Column) -> Column:
+    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)

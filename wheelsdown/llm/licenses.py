@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wheelsdown.llm.corpus import ID_ONLY, row_key, with_findings
 from wheelsdown.llm.license_templates import TEMPLATES
-from wheelsdown.llm.passages import cut_passages, plain_words, shingles, word_hashes
+from wheelsdown.llm.passages import compare_passages, plain_words, shingles, word_hashes
 from wheelsdown.operators.lookups import as_lookup
 from wheelsdown.sources.tables import literal_table
 
@@ -58,8 +58,9 @@ def scan_licenses(
     have empty lists. A template of fewer than three words is an error.
     """
     known = _template_table(docs.sparkSession, templates)
-    passages = cut_passages(docs, _hits(docs, known, bands or Bands()))
-    return with_findings(docs, _verified(passages, known, min_containment), ID_ONLY).select(
+    wanted = known.select("sought", "license", F.array_distinct(shingles("words", SHINGLE_WORDS)).alias("wanted"))
+    passages = compare_passages(docs, _hits(docs, known, bands or Bands()), wanted, SHINGLE_WORDS)
+    return with_findings(docs, _verified(passages, min_containment), ID_ONLY).select(
         "carried.*",
         F.coalesce(F.sort_array(F.array_distinct("matches.license")), F.array()).alias("licenses"),
         F.coalesce("matches", F.array()).alias("matches"),
@@ -109,19 +110,17 @@ def _hits(docs: DataFrame, known: DataFrame, bands: Bands) -> DataFrame:
     return similar.select("row_key", "sought", (F.col("offset") - F.col("piece_offset")).alias("start"), "n_words")
 
 
-def _verified(passages: DataFrame, known: DataFrame, min_containment: float) -> DataFrame:
-    wanted = known.select("sought", "license", "n_words", shingles("words", SHINGLE_WORDS).alias("wanted"))
-    n_held = F.size(F.array_intersect("wanted", shingles("passage", SHINGLE_WORDS)))
+def _verified(passages: DataFrame, min_containment: float) -> DataFrame:
+    merit = F.struct(F.size("held").alias("n_held"), (-F.col("first_word")).alias("earliness"))
     best = (
-        passages.join(as_lookup(wanted), "sought")
-        .groupBy("row_key", "sought", "license", "n_words", F.size("wanted").alias("n_wanted"))
-        .agg(F.max(F.struct(n_held.alias("n_held"), (-F.col("start")).alias("earliness"))).alias("best"))
+        passages.groupBy("row_key", "sought", "license", F.size("wanted").alias("n_wanted"))
+        .agg(F.max(merit).alias("best"))
         .withColumns({"first_word": -F.col("best.earliness"), "containment": F.col("best.n_held") / F.col("n_wanted")})
         .where(F.col("containment") >= min_containment)
     )
     # A changed word loses two shingles, so it must weigh more than the one or two that a longer wording adds.
     evidence = F.col("best.n_held") - 2 * (F.col("n_wanted") - F.col("best.n_held"))
-    rank, end = F.struct(evidence, -F.col("sought")), F.col("first_word") + F.col("n_words")
+    rank, end = F.struct(evidence, -F.col("sought")), F.col("first_word") + F.col("n_wanted")
     rivals = F.collect_list(F.struct("first_word", "license", "containment", end.alias("end"), rank.alias("rank")))
     return best.groupBy("row_key").agg(_winners(rivals).alias("matches"))
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from wheelsdown.llm.corpus import row_key
 from wheelsdown.operators.lookups import as_lookup
 
-# A passage with inserted or dropped words is still found if it reaches this far beyond where it's expected.
-SLACK_SHARE = 0.1
+# A hit places a passage only roughly, and inserted words lengthen it. So it may reach this far on either side.
+SLACK_WORDS, SLACK_SHARE = 2, 0.1
 
 
 def plain_words(text: str) -> Column:
@@ -24,22 +24,30 @@ def word_hashes(words: Column | str) -> Column:
 
 
 def shingles(words: str, n_words: int) -> Column:
-    """The distinct runs of ``n_words`` words, as text; none if there are fewer words."""
+    """The runs of ``n_words`` words, in order and as text; none if there are fewer words."""
     firsts = F.slice(words, 1, F.greatest(F.size(words) - n_words + 1, F.lit(0)))
-    return F.array_distinct(F.transform(firsts, lambda _, place: F.concat_ws(" ", F.slice(words, place + 1, n_words))))
+    return F.transform(firsts, lambda _, place: F.concat_ws(" ", F.slice(words, place + 1, n_words)))
 
 
-def cut_passages(docs: DataFrame, hits: DataFrame) -> DataFrame:
-    """Add to each distinct hit the document's words at that place, as ``passage``.
+def compare_passages(docs: DataFrame, hits: DataFrame, known: DataFrame, shingle_words: int) -> DataFrame:
+    """For each distinct hit, the shingles ``held`` by the document there and the ``first_word`` of the first of them.
 
     A hit says that the document with ``row_key`` may hold ``sought``, of ``n_words`` words, from word ``start`` on.
-    Only documents with a hit are split into words again. Repeated rows give their passages repeatedly.
+    ``known`` has the ``wanted`` shingles of everything sought, and its columns are added. Only documents with a hit
+    are split into words again. Repeated rows give their results repeatedly.
     """
     places = hits.groupBy("row_key").agg(F.collect_set(F.struct("sought", "start", "n_words")).alias("places"))
     texts = docs.select(row_key().alias("row_key"), "text").join(as_lookup(places), "row_key")
     worded = texts.select("row_key", "places", plain_words("text").alias("words"))
-    slack = F.ceil(F.col("n_words") * SLACK_SHARE).cast("int")
+    slack = SLACK_WORDS + F.ceil(F.col("n_words") * SLACK_SHARE).cast("int")
     first, end = F.greatest(F.col("start") - slack, F.lit(0)), F.col("start") + F.col("n_words") + slack
     passage = F.slice("words", first + 1, F.greatest(end - first, F.lit(0)))
     placed = worded.select("row_key", "words", F.inline("places"))
-    return placed.select("row_key", "sought", F.greatest("start", F.lit(0)).alias("start"), passage.alias("passage"))
+    passages = placed.select("row_key", "sought", first.alias("first"), passage.alias("passage"))
+    return (
+        passages.join(as_lookup(known), "sought")
+        .withColumn("offered", shingles("passage", shingle_words))
+        .withColumn("held", F.array_intersect("offered", "wanted"))
+        .withColumn("first_word", F.col("first") + F.array_position("offered", F.get("held", 0)).cast("int") - 1)
+        .select("row_key", *known.columns, "held", "first_word")
+    )
