@@ -109,7 +109,8 @@ def _placements(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterato
         found = set()
         for row, host in enumerate(batch["host"].to_pylist()):
             if host not in nestings:
-                nestings[host] = Nesting({entry["class_id"]: entry["members"] for entry in batch["ranked"][row].as_py()})
+                ranked = batch["ranked"][row].as_py()
+                nestings[host] = Nesting({entry["class_id"]: entry["members"] for entry in ranked})
             placed = nestings[host].place(batch["tokens"][row].values.to_numpy().tolist())
             found.update((host, class_id, placement) for class_id, placement in placed.items())
         yield pa.RecordBatch.from_struct_array(pa.array(list(found), pa.struct(schema)))

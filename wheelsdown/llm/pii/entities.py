@@ -104,18 +104,14 @@ def _as_is(*columns: Column) -> Column:
     return columns[-1]
 
 
+MAILBOX = f"[{ALPHANUMERIC}][{ALPHANUMERIC}._%+-]{{0,63}}+"
+DOMAIN = rf"(?:[{ALPHANUMERIC}-]{{1,63}}\.){{1,8}}\p{{LC}}{{2,24}}"
 SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?"""
 COUNTRY_CODE = r"\+(?:[17]|[2-9]\d\d(?=[ .(-])|[2-9]\d)[ .-]?"
 
 # Where two forms begin at the same character, the first listed wins.
 PATTERNED_KINDS = (
-    Kind(
-        "email",
-        [Form("", rf"[{ALPHANUMERIC}][{ALPHANUMERIC}._%+-]{{0,63}}+@(?:[{ALPHANUMERIC}-]{{1,63}}\.){{1,8}}\p{{LC}}{{2,24}}")],
-        F.lower,
-        _invent_email,
-        spelling.in_case_of,
-    ),
+    Kind("email", [Form("", f"{MAILBOX}@{DOMAIN}")], F.lower, _invent_email, spelling.in_case_of),
     Kind(
         "secret",
         [

@@ -25,7 +25,7 @@ def replace_personal_data(
     their type, script and format; a name's also keeps its gender. Throughout the corpus, all spellings of one entity
     get the same surrogate and different entities different ones. Once a document has named a person, the bare given
     name and surname are replaced too. The same data and ``key`` give the same result; keep the key secret, because
-    it lets anyone test a guess at an original. The intermediate tables hold the originals, so guard them like the input.
+    it lets anyone test a guess at an original. Intermediate tables hold the originals: guard them like the input.
 
     Everything between the entities stays as it is. A null text stays null and an empty one empty, and repeated rows
     are rewritten alike.

@@ -70,7 +70,7 @@ def _frame(stream: BinaryIO, file_length: int) -> Frame:
     while (line := stream.readline()) != LINE_END:
         text = line.decode(errors="replace")
         if name and text[:1] in (" ", "\t"):
-            fields[name] = f"{fields[name]} {text.strip()}"
+            fields[name] = f"{fields[name]} {text.strip()}".lstrip()
             continue
         name, colon, value = text.partition(":")
         if not colon or not line.endswith(LINE_END):
