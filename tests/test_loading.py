@@ -1,6 +1,7 @@
 """From CSV files to the model dataset. The files, with their deliberate faults, are made up for the tests."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -8,9 +9,10 @@ from tests.compare import assert_rows
 from tests.tables import session_settings, table
 from wheelsdown.operators.cleaning import clean_records, cleaning_log
 from wheelsdown.operators.profiling import range_checks
-from wheelsdown.plans.load import load_exports, write_model_dataset
+from wheelsdown.plans.load import load_exports, read_model_dataset, write_model_dataset
 from wheelsdown.schema import MODEL_COLUMNS, DataError
 from wheelsdown.sources.exports import read_exports
+from wheelsdown.sources.workspace import shared_folder
 
 HEADER = "FL_DATE,OP_UNIQUE_CARRIER,ORIGIN,DEST,CRS_DEP_TIME,CRS_ARR_TIME,DISTANCE,ARR_DEL15,ARR_DELAY"
 
@@ -69,6 +71,23 @@ def test_a_load_keeps_the_first_record_and_replaces_an_earlier_run(spark, tmp_pa
     assert_rows(last_step, [(6, "duplicate", 2, 1, 1, 50.0)])
 
 
+def test_every_export_is_read_whatever_it_and_its_folder_are_called(spark, tmp_path):
+    names = ["a.csv", "_b é.csv", ".c.csv", "d[1]*.csv", "e 10:30.csv"]
+    folder = write_exports(tmp_path / "dl [2026]", {name: f"ORIGIN\n{name}" for name in names})
+    assert_rows(read_exports(spark, folder).records.select("file_name", "origin"), zip(names, names, strict=True))
+
+
+def test_a_wrong_folder_leaves_the_dataset_intact_and_no_load_leaves_scratch_tables(spark, tmp_path):
+    output, shared = str(tmp_path / "output"), Path(shared_folder(spark))
+    tables_before = set(shared.rglob("*.parquet"))
+    load_exports(spark, write_exports(tmp_path / "in", {"jan.csv": f"{HEADER}\n1/9/2024,ZA,A,C,700,800,50,0"}), output)
+    for wrong in (str(tmp_path / "mistyped"), write_exports(tmp_path / "without exports", {})):
+        with pytest.raises(DataError, match=wrong):
+            load_exports(spark, wrong, output)
+    assert read_model_dataset(spark, output).count() == 1
+    assert set(shared.rglob("*.parquet")) == tables_before
+
+
 def test_a_post_departure_column_is_never_written(spark, tmp_path):
     with pytest.raises(DataError, match="dep_delay"):
         write_model_dataset(table(spark, "raw_flights", [{}]), str(tmp_path))

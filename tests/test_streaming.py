@@ -1,5 +1,7 @@
 """Streams end with the same tables as batch jobs, although they are stopped midway and repeat a batch."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,6 +15,7 @@ from wheelsdown.models.trees import Forest
 from wheelsdown.operators.cleaning import delivery_quality, usable_schedule
 from wheelsdown.queries.exploration_sql import DAILY_DELAY_TREND
 from wheelsdown.queries.quality_sql import CLEAN_RAW_FLIGHTS
+from wheelsdown.sources.files import Generations
 from wheelsdown.sources.incremental import read_dataset
 from wheelsdown.sources.tables import read_table
 from wheelsdown.streaming import dataset, monitors, schedule
@@ -56,7 +59,7 @@ def scheduled(spark, awkward_dir):
 
 
 def test_cleaning(spark, awkward_dir, run_with_a_stop):
-    folder = run_with_a_stop("raw_flights", dataset.start_cleaning)
+    folder = run_with_a_stop("raw_flights", partial(dataset.start_cleaning, batches_per_snapshot=2))
     assert_matches_sql(read_dataset(spark, folder), CLEAN_RAW_FLIGHTS, awkward_dir)
 
 
@@ -79,6 +82,18 @@ def test_threshold_monitor_in_any_time_zone(spark, awkward_dir, run_with_a_stop)
     assert_rows(read_monitor(spark, folder), expected)
 
 
+def test_readers_keep_the_last_table_when_publishing_fails(spark, tmp_path):
+    tables = Generations(spark, f"{tmp_path}/published", keep=2)
+    for n_rows in (1, 2, 3):
+        with tables.publish() as version:
+            spark.range(n_rows).write.mode("append").parquet(version)
+    with pytest.raises(InterruptedError), tables.publish() as version:
+        spark.range(4).write.mode("append").parquet(version)
+        raise InterruptedError
+    assert read_monitor(spark, str(tmp_path)).count() == 3
+    assert sorted(int(entry.name) for entry in (tmp_path / "published").iterdir()) == [2, 3, 4]
+
+
 def test_encoding(spark, sets, scheduled, run_with_a_stop):
     history, hubs = sets.preprocessor.history, sets.preprocessor.hubs
     folder = run_with_a_stop("scheduled_flights", lambda feed, to: schedule.start_encoding(feed, history, hubs, to))

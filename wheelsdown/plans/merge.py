@@ -16,7 +16,9 @@ from wheelsdown.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
-RECEIPT_SCHEMA = "delivery string, source_file string, load_order int, n_records bigint, n_rejected bigint"
+RECEIPT_SCHEMA = """
+    delivery string, source_file string, load_order int, n_records bigint, n_rejected bigint, digest string
+"""
 
 
 def _read_receipts(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,16 +43,18 @@ def _pending_deliveries(records: DataFrame, receipts: DataFrame) -> DataFrame:
             F.min("received_at").alias("received_at"),
             F.count("*").alias("n_records"),
             F.count_if(~is_valid).alias("n_rejected"),
+            F.sum(F.xxhash64("record_id", "verdict").cast("decimal(28)")).cast("string").alias("digest"),
             F.struct(F.min(valid_day), F.max(valid_day)).alias("period"),
         )
-        .join(receipts, "source_file", "left_anti")
+        .join(receipts, ["source_file", "n_records", "digest"], "left_anti")
     )
 
 
 def _merge_in_order(records: DataFrame, deliveries: Sequence[tuple[int, Row]], folder: str) -> None:
     spark = records.sparkSession
-    # A digest stands for the file name in paths, which can't hold every character.
-    ids = {order: hashlib.sha256(delivery.source_file.encode()).hexdigest()[:32] for order, delivery in deliveries}
+    # A hash stands for the file's name and contents in paths, which can't hold every character.
+    names = {order: f"{delivery.source_file}/{delivery.digest}" for order, delivery in deliveries}
+    ids = {order: hashlib.sha256(name.encode()).hexdigest()[:32] for order, name in names.items()}
     places = literal_table(
         spark,
         [(delivery.source_file, order, ids[order]) for order, delivery in deliveries],
@@ -62,7 +66,7 @@ def _merge_in_order(records: DataFrame, deliveries: Sequence[tuple[int, Row]], f
     with staged_upserts(valid, folder, (min(days, default=None), max(days, default=None))) as apply:
         for order, delivery in deliveries:
             apply(ids[order])
-            counts = {name: delivery[name] for name in ("source_file", "n_records", "n_rejected")}
+            counts = {name: delivery[name] for name in ("source_file", "n_records", "n_rejected", "digest")}
             _write_receipt(spark, folder, {"delivery": ids[order], "load_order": order, **counts})
             log.info("merged delivery %d: %s", order, counts)
 
@@ -77,7 +81,7 @@ def merge_log(spark: SparkSession, folder: str) -> DataFrame:
     return (
         _read_receipts(spark, folder)
         .join(effects, "delivery", "left")
-        .drop("delivery")
+        .drop("delivery", "digest")
         .fillna({"n_inserted": 0, "n_replaced": 0})
         .withColumn("n_skipped", F.expr("n_records - n_rejected - n_inserted - n_replaced"))
         .withColumn("n_dataset_rows", F.sum("n_inserted").over(Window.orderBy("load_order")))
@@ -89,6 +93,9 @@ def merge_deliveries(records: DataFrame, folder: str, deliveries_per_pass: int =
 
     One pass over the records prepares many deliveries, which then enter the dataset one by one. Each is followed by
     its receipt, so a stopped run goes on where it was. ``sources.incremental.read_dataset`` reads the result.
+
+    A receipt holds the number of records and an order-free digest of their ids. A file that comes again with other
+    records is therefore merged again, and gets another row in the log. What is stored under a ``record_id`` is final.
     """
     spark = records.sparkSession
     receipts = _read_receipts(spark, folder)

@@ -1,6 +1,7 @@
 """Metadata operations and small text files on any file system that the session can reach."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +22,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full, percent-encoded address of a path."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def escape_pattern(path: str) -> str:
+    """The path as Spark's readers need it, which take brackets, braces, stars and question marks for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of a folder, none if it doesn't exist."""
     system, location = _locate(spark, folder)
@@ -47,6 +59,40 @@ def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+class Generations:
+    """Successive versions of a result, each in a new subfolder, of which readers take the newest that is finished.
+
+    So a reader never meets a missing or half-written result. With ``keep``, a writer removes the versions that it
+    made itself once it has made that many newer ones.
+    """
+
+    FINISHED = "_FINISHED"
+
+    def __init__(self, spark: SparkSession, folder: str, keep: int | None = None) -> None:
+        self._spark, self._folder, self._keep = spark, folder, keep
+        self._made: list[str] = []
+
+    def newest(self) -> str | None:
+        """The folder of the newest finished version."""
+        versions = (f"{self._folder}/{name}" for name in reversed(self._names()))
+        return next((version for version in versions if exists(self._spark, f"{version}/{self.FINISHED}")), None)
+
+    @contextmanager
+    def publish(self) -> Iterator[str]:
+        """A new folder to fill, which becomes the newest version if the block ends without an error."""
+        version = f"{self._folder}/{max(map(int, self._names()), default=0) + 1:012}"
+        make_folder(self._spark, version)
+        yield version
+        write_text(self._spark, f"{version}/{self.FINISHED}", "")
+        self._made.append(version)
+        if self._keep and len(self._made) > self._keep:
+            system, location = _locate(self._spark, self._made.pop(0))
+            system.delete(location, True)
+
+    def _names(self) -> list[str]:
+        return [name for name in list_names(self._spark, self._folder) if name.isdecimal()]
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that isn't taken yet."""
     system, location = _locate(spark, source)

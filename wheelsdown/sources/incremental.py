@@ -4,6 +4,8 @@ A merge adds only the records that win their flight key, each naming the record
 ever rewritten, so a merge costs as much as its delivery and the key columns of the days that it touches. Merging the
 same records again finds no winner, and a merge that was cut short is completed by repeating it. One job at a time may
 merge into a folder.
+
+``compact`` writes the current rows as a snapshot. Reads and merges then use that and the deliveries that came later.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,7 +19,7 @@ from wheelsdown.operators.cleaning import as_model_rows
 from wheelsdown.operators.duplicates import keep_first
 from wheelsdown.schema import FLIGHT_KEY, LABEL, SCHEDULE_TYPES
 from wheelsdown.sources import files
-from wheelsdown.sources.tables import ddl, literal_table
+from wheelsdown.sources.tables import ddl, literal_table, write_table
 
 # The first and the last day of some records; both are None if there are no records.
 Period = tuple[date | None, date | None]
@@ -40,17 +42,45 @@ def read_changes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ddl(STORED_TYPES)).parquet(f"{folder}/changes")
 
 
+def _live_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest snapshot, and the changes of the deliveries that it doesn't cover."""
+    snapshot = files.Generations(spark, f"{folder}/snapshots").newest()
+    if snapshot is None:
+        return read_changes(spark, folder)
+    covered = set(files.read_json(spark, f"{snapshot}/deliveries.json"))
+    later = [f"{folder}/changes/{name}" for name in _delivery_folders(spark, folder) if name not in covered]
+    rows = spark.read.schema(ddl(STORED_TYPES)).parquet(f"{snapshot}/rows")
+    reader = spark.read.schema(ddl(STORED_TYPES)).option("basePath", f"{folder}/changes")
+    return rows.unionByName(reader.parquet(*later)) if later else rows
+
+
+def _delivery_folders(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in files.list_names(spark, f"{folder}/changes") if name.startswith("delivery=")]
+
+
+def _current_rows(spark: SparkSession, folder: str) -> DataFrame:
+    changes = _live_changes(spark, folder)
+    replaced = changes.where(F.col("replaces").isNotNull()).selectExpr("replaces AS record_id")
+    return changes.join(replaced, "record_id", "left_anti").drop("replaces")
+
+
 def read_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The current model dataset: the same rows as cleaning all merged records at once would give."""
-    changes = read_changes(spark, folder)
-    replaced = changes.where(F.col("replaces").isNotNull()).selectExpr("replaces AS record_id")
-    return as_model_rows(changes.join(replaced, "record_id", "left_anti").select(*RECORD_COLUMNS))
+    return as_model_rows(_current_rows(spark, folder).select(*RECORD_COLUMNS))
+
+
+def compact(spark: SparkSession, folder: str) -> None:
+    """Write the current rows as a snapshot in files of a good size. The change log stays, as the history."""
+    with files.Generations(spark, f"{folder}/snapshots").publish() as snapshot:
+        files.write_json(spark, f"{snapshot}/deliveries.json", _delivery_folders(spark, folder))
+        rows = _current_rows(spark, folder).hint("rebalance", "flight_month")
+        write_table(rows, f"{snapshot}/rows", ["flight_month"], mode="errorifexists")
 
 
 def _held_keys(spark: SparkSession, folder: str, period: Period) -> DataFrame:
     first_day, last_day = (F.lit(day).cast("date") for day in period)
     return (
-        read_changes(spark, folder)
+        _live_changes(spark, folder)
         .where(F.col("flight_month").between(F.trunc(first_day, "month"), last_day))
         .where(F.col("flight_date").between(first_day, last_day))
         .select(*FLIGHT_KEY, "record_id")
@@ -64,7 +94,10 @@ def _append_winners(offers: DataFrame, path: str) -> None:
 
 
 def upsert(valid: DataFrame, folder: str, delivery: str) -> None:
-    """Merge one delivery's valid records: each enters if its key is new or held by a higher ``record_id``."""
+    """Merge one delivery's valid records: each enters if its key is new or held by a higher ``record_id``.
+
+    Every call needs a ``delivery`` name of its own, because snapshots tell by name what they cover.
+    """
     period = valid.agg(F.min("flight_date"), F.max("flight_date")).first()
     held = _held_keys(valid.sparkSession, folder, period).withColumnRenamed("record_id", "replaces")
     others = [name for name in RECORD_COLUMNS if name not in FLIGHT_KEY]

@@ -1,14 +1,18 @@
 """Keeping the model dataset clean and free of repeats while raw records stream in."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wheelsdown.operators.cleaning import valid_records
-from wheelsdown.sources.incremental import upsert
+from wheelsdown.sources.incremental import compact, upsert
 from wheelsdown.streaming.feeds import start
 
 
-def start_cleaning(records: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_cleaning(
+    records: DataFrame, folder: str, interval: str | None = None, batches_per_snapshot: int = 500
+) -> StreamingQuery:
     """Merge each batch into the dataset that ``wheelsdown.sources.incremental.read_dataset`` reads from ``folder``.
 
     Streaming deduplication would keep the record that arrives first, not the one with the lowest id, and would hold
@@ -16,6 +20,8 @@ def start_cleaning(records: DataFrame, folder: str, interval: str | None = None)
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(valid_records(batch), folder, f"batch-{batch_id}")
+        upsert(valid_records(batch), folder, f"batch-{batch_id}-{uuid.uuid4().hex}")
+        if (batch_id + 1) % batches_per_snapshot == 0:
+            compact(batch.sparkSession, folder)
 
     return start(records.writeStream.foreachBatch(merge), folder, interval)

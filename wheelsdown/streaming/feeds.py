@@ -9,8 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wheelsdown.schema import DataError
+from wheelsdown.sources.files import Generations
 from wheelsdown.sources.tables import TABLE_TYPES, ddl, write_table
 
+# A reader may take as long as this many batches before the table that it has opened is removed.
+PUBLISHED_TABLES_KEPT = 5
+
 
 def read_feed(spark: SparkSession, feed_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that arrive in ``feed_dir``, read with the declared schema of the named table."""
@@ -29,18 +34,23 @@ def start(writer: DataStreamWriter, folder: str, interval: str | None) -> Stream
 def start_monitor(
     counts: DataFrame, finish: Callable[[DataFrame], DataFrame], folder: str, interval: str | None
 ) -> StreamingQuery:
-    """After each batch, replace ``<folder>/current`` by ``finish`` of a streaming aggregation.
+    """After each batch, publish ``finish`` of a streaming aggregation as a new table in ``<folder>/published``.
 
     The state has a row per calendar period and the like, not per flight, so writing all of it is cheap; late rows
     update their period, and a batch that is repeated after a failure writes the same table again.
     """
+    tables = Generations(counts.sparkSession, f"{folder}/published", PUBLISHED_TABLES_KEPT)
 
     def publish(state: DataFrame, _batch_id: int) -> None:
-        write_table(finish(state), f"{folder}/current")
+        with tables.publish() as version:
+            write_table(finish(state), version, mode="append")
 
     return start(counts.writeStream.outputMode("complete").foreachBatch(publish), folder, interval)
 
 
 def read_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """The table that a monitor has published in ``folder``."""
-    return spark.read.parquet(f"{folder}/current")
+    """The last table that the monitor in ``folder`` has finished publishing."""
+    version = Generations(spark, f"{folder}/published").newest()
+    if version is None:
+        raise DataError(f"no monitor has published a table in {folder}")
+    return spark.read.parquet(version)
