@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import replace
-from itertools import permutations
+from itertools import permutations, product
 
 import numpy as np
 import pytest
@@ -135,20 +135,20 @@ def test_tree_contributions_are_the_mean_gain_over_all_feature_orders():
     children = np.where(nodes < n_nodes // 2, 2 * nodes + [1, 2], nodes)
     children[5] = 5
     tree = (rng.integers(0, n_features, n_nodes), rng.normal(0, 0.5, n_nodes), children, rng.random(n_nodes))
-    flights, background = rng.normal(size=(30, n_features)), rng.normal(size=n_features)
+    flights, backgrounds = rng.normal(size=(2, 30, n_features))
 
     expected = np.zeros_like(flights)
-    for flight, gains in zip(flights, expected, strict=True):
+    for flight, background, gains in zip(flights, backgrounds, expected, strict=True):
         for order in permutations(range(n_features)):
             mixed = background.copy()
             for feature in order:
                 before, mixed[feature] = brute_force.leaf_value(tree, mixed), flight[feature]
                 gains[feature] += (brute_force.leaf_value(tree, mixed) - before) / math.factorial(n_features)
-    assert attribution.tree_contributions(tree, flights, background) == pytest.approx(expected)
+    assert attribution.tree_contributions(tree, flights, backgrounds) == pytest.approx(expected)
 
 
 def test_contributions_lead_from_the_base_value_to_each_score(sets, forest):
-    result = attribution.flight_attributions(forest, sets.preprocessor, sets.vectors("test"), sets.vectors("train"), 3)
+    result = attribution.flight_attributions(forest, sets, per_tree=3)
     rows = collect_as(result, attribution.ATTRIBUTION_SCHEMA)
     contributions = np.stack(rows.contributions)
     assert len(rows) == sets.size("test")
@@ -161,6 +161,22 @@ def test_contributions_lead_from_the_base_value_to_each_score(sets, forest):
     assert ranked.mean_abs_contribution.tolist() == pytest.approx(abs(contributions).mean(axis=0)[ranked.position])
 
 
+def test_contributions_estimate_the_mean_over_all_of_train(flights):
+    few = FeatureSets.build(flights.where("flight_id % 40 = 0"))
+    small = Forest(n_trees=4, max_depth=3, min_leaf=5, max_groups=1).fit(TrainingSet.of(few))
+    train, test = (np.array([row.features for row in sorted(few.vectors(s).collect())]) for s in ("train", "test"))
+    pairs = product(small.trees.value, (np.tile(background, (len(test), 1)) for background in train))
+    exact = sum(attribution.tree_contributions(tree, test, background) for tree, background in pairs) / len(train)
+
+    def explained(per_tree):
+        rows = attribution.flight_attributions(small, few, per_tree).orderBy("flight_id")
+        return np.array(rows.select("contributions", "standard_errors").collect()).transpose(1, 0, 2)
+
+    assert explained(len(train))[0] == pytest.approx(exact)
+    estimates, errors = explained(30)
+    assert np.mean(abs(estimates - exact)[errors > 0] <= 3 * errors[errors > 0]) > 0.95
+
+
 @pytest.mark.parametrize("name", GUARDED_QUERIES)
 def test_no_rows_unless_train_holds_both_classes(spark, tmp_path, name):
     rows = [{"fl_month": month, "arr_del15": int(month > 3 and i > 0)} for month in (1, 4) for i in range(3)]

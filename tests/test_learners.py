@@ -1,9 +1,11 @@
 """Each learner reaches the model it promises, and what it has fitted survives saving."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
@@ -11,11 +13,13 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_rows
+from tests.tables import session_settings
 from wheelsdown.models import network
 from wheelsdown.models.balance import with_holdout
 from wheelsdown.models.ensemble import TreeEnsemble
 from wheelsdown.models.linear import Logistic
 from wheelsdown.models.network import Network
+from wheelsdown.models.stopping import StoppingCurve
 from wheelsdown.models.training import Majority, TrainingSet
 from wheelsdown.models.trees import Boosting, Forest
 
@@ -96,12 +100,43 @@ def test_node_tables_score_as_the_mllib_models_do(spark):
 def test_learners_stop_early_on_noise(spark, caplog):
     rng = np.random.default_rng(3)
     noise = training_set(spark, rng.normal(size=(1000, 30)), rng.integers(0, 2, 1000))
-    assert Boosting(max_depth=4, min_leaf=5, learning_rate=0.5).fit(noise).n_trees < 10
+    assert Boosting(max_depth=4, min_leaf=5, learning_rate=0.5, patience=1).fit(noise).n_trees < 10
     with caplog.at_level("INFO", network.__name__):
         Network(patience=3).fit(noise)
     assert caplog.records[-1].args[0] < 10
 
 
+def test_patience_outlasts_a_bad_round_and_ties_go_to_the_earliest():
+    curve = StoppingCurve.of([0.6, 0.5, 0.7, 0.7, 0.65, 0.9], patience=2)
+    assert (curve.best_rounds, curve.has_stopped) == ([1, 1, 3, 3, 3], True)
+    assert not StoppingCurve.of([0.6, 0.5, 0.7], patience=2).has_stopped
+
+
+def test_boosting_keeps_the_trees_up_to_the_best_holdout_auc(spark):
+    train = training_set(spark, *two_corners(seed=1, n=1500))
+    learner = Boosting(max_rounds=30, max_depth=2, min_leaf=5, learning_rate=0.3, patience=20)
+    kept, curve = learner.fit_with_curve(train)
+    assert kept.n_trees == len(kept.trees.value) == curve.kept_round == np.argmax(curve.aucs) + 1
+    assert min(np.diff(curve.aucs[: kept.n_trees])) < 0
+
+    holdout = train.with_holdout(learner.seed).rows.where("is_holdout")
+    for n_trees in (1, kept.n_trees):
+        scored = kept.first_trees(n_trees).score(holdout).select("y_true", "y_prob").collect()
+        assert curve.aucs[n_trees - 1] == pytest.approx(brute_force.auc(*np.array(scored).T))
+
+
+@pytest.mark.parametrize("learner", [Forest(n_trees=2, max_depth=5), *QUICK_LEARNERS[3:]], ids=type)
+def test_a_model_depends_on_neither_the_cores_nor_the_layout_of_its_input(spark, monkeypatch, learner):
+    learner, train = replace(learner, flights_per_shard=400), training_set(spark, *two_corners(seed=1, n=1500))
+    scores = []
+    for n_cores in (1, 5):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        batch_size = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(100 * n_cores)}
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(n_cores), **batch_size}):
+            scores.append(scores_of(learner.fit(replace(train, rows=train.rows.repartition(n_cores))), train))
+    assert scores[0] == pytest.approx(scores[1], abs=1e-6)
+
+
 def test_the_network_gradient_matches_finite_differences():
     rng, widths, l2 = np.random.default_rng(4), (3, 5, 4, 1), 0.3
     parameters, flights, labels = rng.normal(size=49), rng.normal(size=(20, 3)), rng.integers(0, 2, 20)

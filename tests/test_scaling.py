@@ -10,9 +10,13 @@ from tests.compare import assert_rows
 from tests.tables import session_settings
 from wheelsdown.evaluation.bootstrap import paired_auc_test
 from wheelsdown.evaluation.comparison import compare_models
+from wheelsdown.features.categories import CategoryHistory
 from wheelsdown.features.sets import FeatureSets
+from wheelsdown.models.training import TrainingSet
+from wheelsdown.operators.lookups import BROADCAST_LIMIT_SETTING
 from wheelsdown.operators.ordering import ValueRanges
 from wheelsdown.queries.catalog import QUERIES
+from wheelsdown.runtime import cached
 from wheelsdown.sources.tables import read_table
 from wheelsdown.sources.workspace import SHARED_FOLDER_SETTING, materialize
 
@@ -63,6 +67,29 @@ def test_the_five_delay_rates_share_one_broadcast(spark, sample_dir, plan_of):
     assert plan_of(encoded).count("ReusedExchange") == 4
 
 
+def test_only_the_lookup_that_is_too_large_is_shuffled(spark, sample_dir, plan_of):
+    flights = read_table(spark, sample_dir, "flights")
+    history = CategoryHistory.fit(flights)
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: str(history.n_bytes["route"] - 1)}):
+        plan = plan_of(history.with_delay_rates(flights))
+    assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (1, 4)
+
+
+def test_the_holdout_is_drawn_without_computing_the_features_again(spark, sample_dir, plan_of):
+    train = TrainingSet.of(FeatureSets.build(read_table(spark, sample_dir, "flights")))
+    plan = plan_of(train.with_holdout(seed=1).rows)
+    assert "lookup_key" not in plan
+    assert len(re.findall("ReadSchema.*features", plan)) == 1
+
+
+def test_a_block_that_ends_leaves_the_cache_to_the_others(spark):
+    with cached(spark.range(77).selectExpr("id + 1")) as outer:
+        with cached(spark.range(77).selectExpr("id + 1")):
+            pass
+        assert outer.storageLevel.useMemory
+    assert not outer.storageLevel.useMemory
+
+
 def test_ranges_are_balanced_however_the_values_crowd(spark):
     rows = spark.range(50_000).select((0.5 + F.pow(F.col("id") / 50_000, 4) * 1e-4).alias("x"))
     ranges = ValueRanges.fit(rows, "x")

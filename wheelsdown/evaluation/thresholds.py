@@ -76,9 +76,9 @@ def threshold_sweep(scores: DataFrame) -> DataFrame:
     return sweep(grid_counts(scored(scores, "test"), ["model_name"]), ["model_name"])
 
 
-def operating_points(scores: DataFrame) -> DataFrame:
-    """Per model the grid threshold with the best F1, the strictest with enough recall and the mildest with enough
-    precision. A goal that no threshold meets keeps its row, with nulls."""
+def operating_points(swept: DataFrame) -> DataFrame:
+    """From ``threshold_sweep``, each model's threshold with the best F1, the strictest with enough recall and the
+    mildest with enough precision. A goal that no threshold meets keeps its row, with nulls."""
 
     def reaches(goal_pct: int, errors: str) -> Column:
         tp = F.col("tp")
@@ -90,20 +90,18 @@ def operating_points(scores: DataFrame) -> DataFrame:
         f"precision_{PRECISION_GOAL_PCT}": F.min(F.when(reaches(PRECISION_GOAL_PCT, "fp"), _point())),
     }
     return (
-        threshold_sweep(scores)
-        .groupBy("model_name")
+        swept.groupBy("model_name")
         .agg(as_rows({"goal": goal, "point": point} for goal, point in goals.items()))
         .select("model_name", "goal", "point.*")
     )
 
 
-def threshold_shift(scores: DataFrame, registry: DataFrame) -> DataFrame:
-    """How far each released threshold lies from the best one on test, and the F1 at and near both."""
+def threshold_shift(swept: DataFrame, registry: DataFrame) -> DataFrame:
+    """How far each released threshold lies from the best one in ``threshold_sweep``, and the F1 at and near both."""
     in_use = F.col("released_threshold")
     is_near = F.col("threshold").between(in_use - NEAR_DISTANCE, in_use + NEAR_DISTANCE)
     return (
-        threshold_sweep(scores)
-        .join(registry.selectExpr("model_name", "threshold AS released_threshold"), "model_name")
+        swept.join(registry.selectExpr("model_name", "threshold AS released_threshold"), "model_name")
         .groupBy("model_name", in_use)
         .agg(best_f1_point().alias("best"), F.max(F.when(is_near, F.col("f1"))).alias("near_f1"))
         .selectExpr(

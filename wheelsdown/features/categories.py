@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wheelsdown.functions.schedule import departure_hour, route
-from wheelsdown.operators.lookups import broadcast_if_small, size_in_bytes
+from wheelsdown.operators.lookups import broadcast_if_small, broadcast_limit, size_in_bytes
 from wheelsdown.operators.ordering import top_per_group
 from wheelsdown.operators.splits import DEFAULT_SPLITS, SPLIT_NAMES, Splits, counts_per_split
 from wheelsdown.schema import LABEL
@@ -45,12 +46,12 @@ def _by_category(flights: DataFrame, keep: str, features: Sequence[str]) -> Data
 class CategoryHistory:
     """Train flights and delays per feature and category, null being a category of its own.
 
-    The number of categories isn't bounded, so ``counts`` stays a table and is only broadcast while it is small.
+    The number of categories isn't bounded, so ``counts`` stays a table. ``n_bytes`` has each feature's part of it.
     """
 
     counts: DataFrame
     fallback_rate: float | None
-    n_bytes: int
+    n_bytes: dict[str, int]
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES) -> Self:
@@ -60,8 +61,9 @@ class CategoryHistory:
             .groupBy("feature", "category")
             .agg(F.count("*").alias("n_flights"), F.sum(LABEL).alias("n_delayed"))
         )
-        fallback_rate, n_bytes = counts.agg(F.sum("n_delayed") / F.sum("n_flights"), size_in_bytes()).first()
-        return cls(counts, fallback_rate, n_bytes)
+        totals = counts.groupBy("feature").agg(F.sum("n_delayed") / F.sum("n_flights"), size_in_bytes()).collect()
+        fallback_rate = next((rate for _, rate, _ in totals), None)
+        return cls(counts, fallback_rate, {feature: n_bytes for feature, _, n_bytes in totals})
 
     @property
     def fallback(self) -> Column:
@@ -77,15 +79,24 @@ class CategoryHistory:
     def look_up(self, flights: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add ``<feature>_train_rate`` for each feature; it is null exactly where train lacks the category.
 
-        All features are joined to the same table, so Spark builds and ships it once.
+        The smallest features, as many as fit the broadcast limit, are joined to one table that Spark ships once. Any
+        other has a table of its own, so a huge route network never makes the few, skewed airlines shuffle.
         """
-        key = _lookup_key(F.col("feature"), F.col("category")).alias("lookup_key")
-        known = broadcast_if_small(self.rates(CATEGORICAL_FEATURES).select(key, "smoothed_rate"), self.n_bytes)
+        by_size, limit = sorted(self.n_bytes, key=self.n_bytes.get), broadcast_limit(flights.sparkSession)
+        totals = accumulate(map(self.n_bytes.get, by_size))
+        small = [feature for feature, n_bytes in zip(by_size, totals, strict=True) if n_bytes <= limit]
+        shared = self._lookup(small)
         for feature in features:
+            known = shared if feature in small else self._lookup([feature])
             matched = flights.join(known, _lookup_key(F.lit(feature), category(feature)) == F.col("lookup_key"), "left")
             flights = matched.drop("lookup_key").withColumnRenamed("smoothed_rate", f"{feature}_train_rate")
         return flights
 
+    def _lookup(self, features: Sequence[str]) -> DataFrame:
+        key = _lookup_key(F.col("feature"), F.col("category")).alias("lookup_key")
+        n_bytes = sum(self.n_bytes.get(feature, 0) for feature in features)
+        return broadcast_if_small(self.rates(features).select(key, "smoothed_rate"), n_bytes)
+
     def with_delay_rates(self, flights: DataFrame) -> DataFrame:
         """Add ``RATE_COLUMNS``, along with the columns of ``look_up``."""
         rates = {

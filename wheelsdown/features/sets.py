@@ -6,9 +6,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheelsdown.features.preprocessor import REQUIRED_COLUMNS, Preprocessor
+from wheelsdown.features.preprocessor import FEATURE_GROUPS, PREPARED_COLUMNS, REQUIRED_COLUMNS, Preprocessor
 from wheelsdown.operators.splits import DEFAULT_SPLITS, Splits
-from wheelsdown.runtime import in_parallel, spread_if_small
+from wheelsdown.runtime import in_parallel
 from wheelsdown.schema import LABEL, DataError, require_columns
 from wheelsdown.sources.tables import write_table
 
@@ -42,8 +42,7 @@ class FeatureSets:
             lambda: Preprocessor.fit(splits.select(flights, "train")),
             lambda: _count_classes(in_splits),
         )
-        spread = spread_if_small(in_splits, sum(class_sizes.values()), "flight_id")
-        return cls(preprocessor.transform(spread, ROW_COLUMNS), preprocessor, class_sizes, splits)
+        return cls(preprocessor.transform(in_splits, ROW_COLUMNS), preprocessor, class_sizes, splits)
 
     def save(self, folder: str) -> None:
         """Write the rows, partitioned by split, and the preprocessor."""
@@ -57,10 +56,17 @@ class FeatureSets:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Read what ``save`` wrote, and count the stored rows."""
+        """Read what ``save`` wrote. One pass counts the rows and checks that each has a value for every slot."""
         stored = spark.read.parquet(f"{folder}/feature_sets")
+        require_columns(stored, PREPARED_COLUMNS.values())
+        preprocessor = Preprocessor.load(spark, f"{folder}/preprocessor")
+        n_single = len(FEATURE_GROUPS["scale"]) + len(FEATURE_GROUPS["pass"])
+        n_values = n_single + sum(F.size(PREPARED_COLUMNS[source]) for source in FEATURE_GROUPS["ohe"])
+        counts = stored.groupBy("split_name", LABEL, n_values).count().collect()
+        if any(n_slots != len(preprocessor.slots) for _, _, n_slots, _ in counts):
+            raise DataError(f"the feature sets don't have the {len(preprocessor.slots)} slots of their preprocessor")
         rows = stored.select(*ROW_COLUMNS, *(name for name in stored.columns if name not in ROW_COLUMNS))
-        return cls(rows, Preprocessor.load(spark, f"{folder}/preprocessor"), _count_classes(rows))
+        return cls(rows, preprocessor, {(split, label): n for split, label, _, n in counts})
 
     def size(self, *split_names: str, label: int | None = None) -> int:
         """The flights of these splits, of one class or of both."""

@@ -1,38 +1,42 @@
 """Shapley contributions of the features to each flight's forest score.
 
-A feature that is left out of a coalition takes its value from a background flight of the train months. Each tree has
-background flights of its own, so the forest as a whole is measured against hundreds of them. Given those, the
-values are exact (interventional Tree SHAP, Lundberg et al. 2020). Only branches on which a flight and its
-background part are followed, so the work per flight hardly grows with the size of the trees.
+A feature that is left out of a coalition takes its value from a background flight, and the background is all of train.
+For one tree, flight and background flight the values are exact (interventional Tree SHAP, Lundberg et al. 2020); only
+branches on which the two part are followed. Pairing every flight with every train flight would be a cross join, so
+train is dealt out by a hash instead: each flight and tree meet train flights of their own. That is an unbiased estimate
+of the mean over all of train, its errors cancel between flights, and each flight's standard errors are reported.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
-from itertools import cycle
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wheelsdown.features.preprocessor import Preprocessor
-from wheelsdown.functions.draws import flight_draw
+from wheelsdown.features.sets import FeatureSets
+from wheelsdown.functions.draws import SEED, flight_draw
 from wheelsdown.models.batches import as_matrix
 from wheelsdown.models.ensemble import Tree, TreeEnsemble, sum_leaves
+from wheelsdown.runtime import shuffle_width
 
-ATTRIBUTION_SCHEMA = """
-    flight_id bigint, y_prob double, base_value double, contributions array<double>,
-    top_feature string, top_contribution double
+EXPLAINED_SCHEMA = """
+    flight_id bigint, y_prob double, base_value double, contributions array<double>, standard_errors array<double>
 """
+ATTRIBUTION_SCHEMA = f"{EXPLAINED_SCHEMA}, top_feature string, top_contribution double"
 ATTRIBUTION_SUMMARY_SCHEMA = """
     importance_rank int, position int, feature_name string, n_flights bigint,
     mean_abs_contribution double, mean_contribution double, min_contribution double, max_contribution double
 """
 
-FLIGHTS_PER_WALK = 500
+BACKGROUNDS_SETTING = "spark.wheelsdown.backgroundsPerTree"
+FLIGHTS_PER_GROUP = 500
+TRAIN_FLIGHTS_PER_POOL = 2_000
 # Whose value of a feature a walk has committed to.
 UNDECIDED, OWN, BORROWED = 0, 1, 2
 
@@ -46,21 +50,22 @@ class _Fork(NamedTuple):
 
 
 def _walk(tree: Tree, flights: np.ndarray, background: np.ndarray) -> tuple[np.ndarray, list[_Fork]]:
-    """Every leaf that some mix of a flight and the background reaches, one per walk, and the forks that led there.
+    """Every leaf that some mix of a flight and its background reaches, one per walk, and the forks that led there.
 
     Where the two part on an undecided feature, a walk goes on with the flight's own value and a copy borrows the other.
     """
     feature, threshold, children, _ = tree
     n_flights, n_features = flights.shape
-    is_split, background_above = children[:, 0] != np.arange(len(children)), background[feature] > threshold
+    is_split = children[:, 0] != np.arange(len(children))
     walking = np.arange(n_flights)
     first_cell, node, source = walking * n_features, np.zeros_like(walking), np.full(flights.shape, UNDECIDED, np.int8)
     forks = []
     while len(walking := walking[is_split.take(node.take(walking))]):
         at = node.take(walking)
-        tested, theirs = feature.take(at), background_above.take(at)
+        tested, limit = feature.take(at), threshold.take(at)
         cell, decided = first_cell.take(walking) + tested, source.take(walking * n_features + tested)
-        is_above = np.where(decided == BORROWED, theirs, flights.take(cell) > threshold.take(at))
+        theirs = background.take(cell) > limit
+        is_above = np.where(decided == BORROWED, theirs, flights.take(cell) > limit)
         node[walking] = children.take(2 * at + is_above)
 
         parting = np.flatnonzero((decided == UNDECIDED) & (is_above != theirs))
@@ -80,7 +85,7 @@ def _deciding_shares(size: int) -> np.ndarray:
 
 
 def tree_contributions(tree: Tree, flights: np.ndarray, background: np.ndarray) -> np.ndarray:
-    """One tree's Shapley values against one background flight, shaped like ``flights``."""
+    """One tree's Shapley values for each row of ``flights`` against the same row of ``background``."""
     leaves, forks = _walk(tree, flights, background)
     n_own, n_borrowed = np.zeros_like(leaves), np.zeros_like(leaves)
     for originals, copies, _ in forks:
@@ -98,56 +103,67 @@ def tree_contributions(tree: Tree, flights: np.ndarray, background: np.ndarray)
     return totals.reshape(flights.shape)
 
 
-def _explain(
-    batches: Iterator[pa.RecordBatch], trees: Broadcast[list[Tree]], backgrounds: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    pairs, per_tree = list(zip(cycle(trees.value), backgrounds)), len(backgrounds) // len(trees.value)
-    for batch in batches:
-        for start in range(0, len(batch), FLIGHTS_PER_WALK):
-            rows = batch.slice(start, FLIGHTS_PER_WALK)
-            flights = as_matrix(rows["features"], backgrounds.shape[1])
-            total = sum(tree_contributions(tree, flights, background) for tree, background in pairs)
-            yield rows.drop_columns(["features"]).append_column("contributions", pa.array(list(total / per_tree)))
+def _explain(trees: list[Tree], per_tree: int, group: pa.Table, pool: pa.Table) -> list:
+    """The columns of ``EXPLAINED_SCHEMA``. Each flight goes through the pool from a random place on."""
+    group, pool = group.sort_by("draw"), pool.sort_by("draw")
+    n_features = len(group["features"][0])
+    flights, backgrounds = (as_matrix(rows["features"].combine_chunks(), n_features) for rows in (group, pool))
+    per_tree = min(per_tree, len(pool))
+    places = np.random.default_rng(SEED).integers(len(pool), size=len(flights))
 
+    base_values, totals, squares = np.zeros(len(flights)), np.zeros(flights.shape), np.zeros(flights.shape)
+    for step, (tree, _) in enumerate(product(trees, range(per_tree))):
+        background = backgrounds.take(places + step, axis=0, mode="wrap")
+        part = tree_contributions(tree, flights, background) / per_tree
+        base_values += sum_leaves([tree], background) / per_tree
+        totals += part
+        squares += part**2
+    errors = np.sqrt(np.maximum(squares - totals**2 / (len(trees) * per_tree), 0))
+    return [group["flight_id"], sum_leaves(trees, flights), base_values, list(totals), list(errors)]
 
-def _draw_backgrounds(train: DataFrame, n: int) -> np.ndarray:
-    """The features of ``n`` pseudo-random train flights; they repeat if train has fewer."""
-    drawn = train.orderBy(flight_draw()).limit(n).select("features").collect()
-    return np.array([drawn[i % len(drawn)].features for i in range(n)])
 
+def flight_attributions(forest: TreeEnsemble, sets: FeatureSets, per_tree: int | None = None) -> DataFrame:
+    """One row per test flight: its score, one contribution per feature slot, and the strongest of them.
 
-def flight_attributions(
-    forest: TreeEnsemble, preprocessor: Preprocessor, vectors: DataFrame, train: DataFrame, per_tree: int = 1
-) -> DataFrame:
-    """One row per flight in ``vectors``: its score, one contribution per feature slot, and the strongest of them.
-
-    The contributions lead from ``base_value``, the trees' mean score for their background flights, to the score.
-    More background flights ``per_tree`` describe train more closely, at a cost in proportion.
+    The contributions lead exactly from ``base_value``, the trees' mean score for the flight's backgrounds, to the
+    score. ``standard_errors`` count differences between the trees as error too, so they err on the large side. They
+    fall with the root of the backgrounds ``per_tree``, by default ``spark.wheelsdown.backgroundsPerTree`` or 1.
     """
     if forest.sums_log_odds:
         raise ValueError("only a forest's contributions add up to a probability")
-    backgrounds = _draw_backgrounds(train, forest.n_trees * per_tree)
-    explained = (
-        vectors.select("flight_id", forest.probability(F.col("features")).alias("y_prob"), "features")
-        .mapInArrow(
-            partial(_explain, trees=forest.trees, backgrounds=backgrounds),
-            "flight_id bigint, y_prob double, contributions array<double>",
-        )
-        .withColumn("strengths", F.transform("contributions", lambda value: F.abs(value)))
-    )
-    pairs = zip(cycle(forest.trees.value), backgrounds)
-    base_value = sum(sum_leaves([tree], background[None]).item() for tree, background in pairs) / per_tree
-    strongest = F.array_position("strengths", F.array_max("strengths")).cast("int")
+    per_tree = per_tree or int(sets.rows.sparkSession.conf.get(BACKGROUNDS_SETTING, "1"))
+    trees, schema = forest.trees, to_arrow_schema(StructType.fromDDL(EXPLAINED_SCHEMA))
+
+    def explain(group: pa.Table, pool: pa.Table) -> pa.Table:
+        return pa.table(_explain(trees.value, per_tree, group, pool), schema) if len(group) else schema.empty_table()
+
+    groups, pools = _deal(sets)
+    strengths = F.transform("contributions", lambda value: F.abs(value))
+    strongest = F.array_position(strengths, F.array_max(strengths)).cast("int")
+    explained = groups.groupBy("group").cogroup(pools.groupBy("group")).applyInArrow(explain, EXPLAINED_SCHEMA)
     return explained.select(
-        "flight_id",
-        "y_prob",
-        F.lit(base_value).alias("base_value"),
-        "contributions",
-        F.element_at(F.lit(preprocessor.feature_names), strongest).alias("top_feature"),
+        "*",
+        F.element_at(F.lit(sets.preprocessor.feature_names), strongest).alias("top_feature"),
         F.element_at("contributions", strongest).alias("top_contribution"),
     )
 
 
+def _deal(sets: FeatureSets) -> tuple[DataFrame, DataFrame]:
+    """Test flights in small groups, and all train flights in pools, each pool going to one group or to several."""
+    n_pools = math.ceil(sets.size("train") / TRAIN_FLIGHTS_PER_POOL)
+    n_groups = n_pools * max(1, math.ceil(sets.size("test") / (n_pools * FLIGHTS_PER_GROUP)))
+    own_group = F.pmod("draw", F.lit(n_groups))
+    served_groups = F.explode(F.sequence(F.pmod("draw", F.lit(n_pools)), F.lit(n_groups - 1), F.lit(n_pools)))
+
+    def dealt(split_name: str, group: Column) -> DataFrame:
+        rows = sets.vectors(split_name).selectExpr("BIGINT(flight_id) AS flight_id", "features")
+        grouped = rows.withColumn("draw", flight_draw()).withColumn("group", group)
+        # The work follows the trees, not the bytes, so Spark must not merge these partitions for being small.
+        return grouped.repartition(shuffle_width(rows.sparkSession), "group")
+
+    return dealt("test", own_group), dealt("train", served_groups)
+
+
 def attribution_summary(attributions: DataFrame, preprocessor: Preprocessor) -> DataFrame:
     """Rank the slots by the mean size of their contributions in ``flight_attributions``."""
     contribution = F.col("contribution")

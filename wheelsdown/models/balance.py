@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from wheelsdown.functions.draws import SEED, flight_draw
 from wheelsdown.functions.ratios import precision_recall_f1
 from wheelsdown.operators.splits import DEFAULT_SPLITS, Splits
+from wheelsdown.runtime import shuffle_width
 from wheelsdown.schema import LABEL
 
 HOLDOUT_ONE_IN = 10
-DRAW_BUCKET_BITS = 14
+BUCKETS_PER_TASK = 64
 
 
 def class_weights(train: DataFrame) -> DataFrame:
@@ -30,8 +31,8 @@ def with_holdout(rows: DataFrame, label: str = LABEL, one_in: int = HOLDOUT_ONE_
     The flights with the lowest draws are chosen. Draws are uniform, so a histogram of their leading bits pins the
     cut-off to one small bucket per class, and only that bucket is sorted; the rows themselves aren't shuffled.
     """
-    draw = flight_draw(seed)
-    draws = rows.select(label, draw.alias("draw"), F.shiftright(draw, 64 - DRAW_BUCKET_BITS).alias("bucket"))
+    draw, bucket_bits = flight_draw(seed), (BUCKETS_PER_TASK * shuffle_width(rows.sparkSession)).bit_length()
+    draws = rows.select(label, draw.alias("draw"), F.shiftright(draw, 64 - bucket_bits).alias("bucket"))
     of_class = Window.partitionBy(label)
     # Both broadcast tables have one row per class.
     last_buckets = (

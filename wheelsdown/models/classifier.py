@@ -1,7 +1,7 @@
 """What every fitted delay classifier can do, whatever its kind."""
 
 from abc import ABC, abstractmethod
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,8 @@ class Classifier(ABC):
     """Turns an array of ``n_features`` numbers into a probability of delay, row by row, in tables and streams."""
 
     n_features: int
+    n_iterations: int = field(default=0, kw_only=True)
+    """The iterations or epochs that its fit ran, or the trees that it kept."""
 
     @abstractmethod
     def probability(self, features: Column) -> Column:

@@ -5,7 +5,7 @@ the scoring. Here the nodes are broadcast once as flat arrays, and whole Arrow b
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from functools import cached_property, partial
 from typing import Self
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wheelsdown.functions.ratios import sigmoid
@@ -23,7 +23,7 @@ from wheelsdown.models.classifier import Classifier
 from wheelsdown.runtime import in_parallel
 from wheelsdown.schema import DataError
 from wheelsdown.sources import files
-from wheelsdown.sources.tables import stack, write_table
+from wheelsdown.sources.tables import literal_table, stack, write_table
 from wheelsdown.sources.workspace import new_folder
 
 GrownTrees = RandomForestRegressionModel | GBTClassificationModel
@@ -32,6 +32,9 @@ Tree = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 # The settings bound the nodes, whatever the data: 200 full trees of depth 15 stay below this. A node takes 26 bytes.
 MAX_NODES = 16_000_000
+NODE_SCHEMA = """
+    tree int, node int, feature smallint, threshold double, at_most int, above int, value double, decrease double
+"""
 
 
 def _export(spark: SparkSession, model: GrownTrees, first_tree: int) -> DataFrame:
@@ -49,6 +52,7 @@ def _export(spark: SparkSession, model: GrownTrees, first_tree: int) -> DataFram
             "GREATEST(leftChild, id) AS at_most",
             "GREATEST(rightChild, id) AS above",
             "prediction AS value",
+            "IF(leftChild < 0, 0D, gain * impurityStats[0]) AS decrease",
         )
     )
 
@@ -69,17 +73,18 @@ def sum_leaves(trees: Sequence[Tree], flights: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TreeEnsemble(Classifier):
-    """Trees whose leaf values add up to the probability of delay or, if ``sums_log_odds``, to its log odds.
-
-    ``importances`` holds each slot's mean decrease in impurity. They sum to 1, unless no tree has a split.
-    """
+    """Trees whose leaf values add up to the probability of delay or, if ``sums_log_odds``, to its log odds."""
 
-    n_trees: int
     n_nodes: int
     sums_log_odds: bool
-    importances: list[float]
     nodes: DataFrame
 
+    @classmethod
+    def undecided(cls, spark: SparkSession, n_features: int) -> Self:
+        """Where boosting starts: a single leaf with even odds."""
+        leaf = literal_table(spark, [(0, 0, 0, np.inf, 0, 0, 0.0, 0.0)], NODE_SCHEMA)
+        return cls(n_features, n_iterations=1, n_nodes=1, sums_log_odds=True, nodes=leaf)
+
     @classmethod
     def from_forests(cls, spark: SparkSession, forests: Sequence[RandomForestRegressionModel]) -> Self:
         """The mean over all trees of equally large forests."""
@@ -97,22 +102,40 @@ class TreeEnsemble(Classifier):
     ) -> Self:
         exports = (partial(_export, spark, group, i * group.getNumTrees) for i, group in enumerate(groups))
         weighted = F.col("value") * F.get(F.lit(tree_weights), "tree")
-        importances = np.sum([group.featureImportances.toArray() for group in groups], axis=0)
         return cls(
-            n_features=len(importances),
-            n_trees=len(tree_weights),
+            n_features=groups[0].numFeatures,
+            n_iterations=len(tree_weights),
             n_nodes=sum(group.totalNumNodes for group in groups),
             sums_log_odds=sums_log_odds,
-            importances=(importances / (importances.sum() or 1.0)).tolist(),
             nodes=stack(in_parallel(spark, *exports)).withColumn("value", weighted),
         )
 
+    @property
+    def n_trees(self) -> int:
+        """How many trees there are."""
+        return self.n_iterations
+
+    def first_trees(self, n_trees: int) -> Self:
+        """The boosted model as it was after so many trees."""
+        nodes = self.nodes.where(F.col("tree") < n_trees)
+        return replace(self, n_iterations=n_trees, n_nodes=nodes.count(), nodes=nodes)
+
+    @cached_property
+    def importances(self) -> list[float]:
+        """Each slot's share of the decrease in impurity, all 0 without a split. A forest's trees count equally."""
+        in_tree = F.try_divide("decrease", F.sum("decrease").over(Window.partitionBy("tree")))
+        shares = self.nodes if self.sums_log_odds else self.nodes.withColumn("decrease", in_tree)
+        totals = np.zeros(self.n_features)
+        for feature, decrease in shares.groupBy("feature").sum("decrease").dropna().collect():
+            totals[feature] = decrease
+        return (totals / (totals.sum() or 1.0)).tolist()
+
     @cached_property
     def trees(self) -> Broadcast[list[Tree]]:
         """The trees as arrays, sent to each executor once."""
         if self.n_nodes > MAX_NODES:
             raise DataError(f"{self.n_nodes} tree nodes are too many to broadcast; grow fewer or shallower trees")
-        table = self.nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+        table = self.nodes.drop("decrease").toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
         column = {name: table[name].to_numpy() for name in table.column_names}
         children = np.column_stack([column["at_most"], column["above"]])
         later_roots = np.flatnonzero(column["node"] == 0)[1:]
@@ -129,6 +152,18 @@ class TreeEnsemble(Classifier):
 
         return sigmoid(leaf_total(features)) if self.sums_log_odds else F.least(leaf_total(features), F.lit(1.0))
 
+    def running_totals(self, features: Column) -> Column:
+        """The sum of the leaf values after each tree, as an array."""
+        trees, n_features = self.trees, self.n_features
+
+        @F.arrow_udf("array<double>")
+        def after_each_tree(batch: pa.Array) -> pa.Array:
+            flights = as_matrix(batch, n_features)
+            totals = np.cumsum([sum_leaves([tree], flights) for tree in trees.value], axis=0)
+            return pa.ListArray.from_arrays(np.arange(len(flights) + 1) * len(totals), totals.T.ravel())
+
+        return after_each_tree(features)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         write_table(self.nodes, f"{folder}/nodes")
         fitted = {field.name: getattr(self, field.name) for field in fields(self) if field.name != "nodes"}

@@ -1,5 +1,6 @@
 """Scoring the held-out splits with fitted classifiers, and choosing thresholds and settings on val."""
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -28,15 +29,49 @@ SETTINGS_SCHEMA = """
 LEADERBOARD_SCHEMA = f"""
     {SETTINGS_SCHEMA}, threshold double, val_roc_auc double, val_avg_precision double, val_f1 double, is_best boolean
 """
+TRAINING_LOG_SCHEMA = """
+    fit_name string, n_train bigint, n_features int, max_iterations int, n_iterations int, fit_seconds double
+"""
 TUNED_MODEL_NAME = "boosted_tuned"
+# Each running fit holds a working copy of the train flights.
+MAX_CONCURRENT_FITS = 6
+
+
+@dataclass(frozen=True)
+class Fit:
+    """A learner, the classifier that it made and the wall-clock seconds that this took."""
+
+    learner: Learner
+    classifier: Classifier
+    seconds: float
+
+
+def timed_fits(learners: Mapping[str, Learner], sets: FeatureSets) -> dict[str, Fit]:
+    """Fit several learners side by side on one stored training set; equal settings under other names share a fit."""
+    train = TrainingSet.of(sets).stored()
+
+    def fit(learner: Learner) -> Fit:
+        started = time.perf_counter()
+        return Fit(learner, learner.fit(train), time.perf_counter() - started)
+
+    steps = {learner: partial(fit, learner) for learner in learners.values()}
+    fits = run_together(sets.rows.sparkSession, steps, MAX_CONCURRENT_FITS)
+    return {name: fits[learner] for name, learner in learners.items()}
 
 
 def fit_all(learners: Mapping[str, Learner], sets: FeatureSets) -> dict[str, Classifier]:
-    """Fit several learners side by side; equal settings under different names are fitted once."""
-    train = TrainingSet.of(sets)
-    fits = {learner: partial(learner.fit, train) for learner in learners.values()}
-    fitted = run_together(sets.rows.sparkSession, fits)
-    return {name: fitted[learner] for name, learner in learners.items()}
+    """The classifiers of ``timed_fits``."""
+    return {name: fit.classifier for name, fit in timed_fits(learners, sets).items()}
+
+
+def training_log(fits: Mapping[str, Fit], sets: FeatureSets) -> DataFrame:
+    """What each fit cost. Fits share the cluster, so their seconds overlap."""
+    sizes = sets.size("train"), len(sets.preprocessor.slots)
+    rows = [
+        (name, *sizes, fit.learner.max_iterations, fit.classifier.n_iterations, fit.seconds)
+        for name, fit in fits.items()
+    ]
+    return literal_table(sets.rows.sparkSession, rows, TRAINING_LOG_SCHEMA)
 
 
 def score_log(classifiers: Mapping[str, Classifier], vectors: DataFrame) -> DataFrame:

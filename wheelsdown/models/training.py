@@ -8,11 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wheelsdown.features.sets import FeatureSets
-from wheelsdown.models.balance import with_holdout
+from wheelsdown.models.balance import HOLDOUT_ONE_IN, with_holdout
 from wheelsdown.models.classifier import Classifier, ConstantClassifier
-
-# About 250 MB of feature vectors.
-MAX_FLIGHTS_PER_TASK = 500_000
+from wheelsdown.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -23,6 +21,7 @@ class TrainingSet:
     n_on_time: int
     n_delayed: int
     n_features: int
+    is_stored: bool = False
 
     @classmethod
     def of(cls, sets: FeatureSets) -> Self:
@@ -36,6 +35,15 @@ class TrainingSet:
         """The flights of both classes."""
         return self.n_on_time + self.n_delayed
 
+    @property
+    def n_holdout(self) -> int:
+        """The flights that ``with_holdout`` sets aside."""
+        return sum(math.ceil(n_class / HOLDOUT_ONE_IN) for n_class in (self.n_on_time, self.n_delayed))
+
+    def stored(self) -> Self:
+        """Compute the features once, for all the learners and passes that follow."""
+        return self if self.is_stored else replace(self, rows=materialize(self.rows, "train"), is_stored=True)
+
     def balanced(self) -> Self:
         """Add a ``weight`` that gives both classes the same total and averages 1."""
         return self._with_class_totals(self.n_flights / 2)
@@ -49,25 +57,27 @@ class TrainingSet:
         return replace(self, rows=self.rows.withColumn("weight", total / class_size))
 
     def with_holdout(self, seed: int) -> Self:
-        """Add ``is_holdout`` for a stratified tenth of the flights. If that takes them all, they serve both ends."""
-        if self.n_on_time == self.n_delayed == 1:
-            return replace(self, rows=self.rows.withColumn("is_holdout", F.explode(F.lit([False, True]))))
-        return replace(self, rows=with_holdout(self.rows, "y_true", seed=seed))
+        """Add ``is_holdout`` for a stratified tenth of the flights. Drawing it reads only their ids and labels."""
+        stored = self.stored()
+        return replace(stored, rows=with_holdout(stored.rows, "y_true", seed=seed))
 
-    def spread(self, min_flights_per_task: int, order: Column | str) -> DataFrame:
-        """The rows laid out for many passes: over all cores, unless tasks would be too small to be worth starting.
+    def shards(self, flights_per_shard: int, order: Column | str) -> DataFrame:
+        """The rows laid out for many passes, a shard for each task.
 
-        Place and order follow from the rows themselves, so seeded sampling doesn't vary with how the input is stored.
+        Learners sample and average by shard, so the layout is part of the model. It follows from the rows and from
+        ``flights_per_shard`` alone: neither the cluster nor the way the input is stored has a say.
         """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.n_flights / min_flights_per_task))
-        n_tasks = max(worthwhile, math.ceil(self.n_flights / MAX_FLIGHTS_PER_TASK))
-        return self.rows.repartition(n_tasks, "flight_id").sortWithinPartitions(order, "flight_id").drop("flight_id")
+        dealt = self.rows.repartition(math.ceil(self.n_flights / flights_per_shard), "flight_id")
+        return dealt.sortWithinPartitions(order, "flight_id").drop("flight_id")
 
 
 class Learner(Protocol):
     """The settings of one kind of classifier."""
 
+    @property
+    def max_iterations(self) -> int:
+        """The most iterations, epochs or trees that a fit may take."""
+
     def fit(self, train: TrainingSet) -> Classifier:
         """Fit a classifier with these settings on all train flights."""
 
@@ -76,5 +86,7 @@ class Learner(Protocol):
 class Majority:
     """Always predicts the most frequent train class, on time if there is a tie."""
 
+    max_iterations = 0
+
     def fit(self, train: TrainingSet) -> ConstantClassifier:
         return ConstantClassifier(train.n_features, float(train.n_delayed > train.n_on_time))

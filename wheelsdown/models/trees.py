@@ -7,26 +7,27 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wheelsdown.functions.draws import SEED
 from wheelsdown.models.ensemble import TreeEnsemble
+from wheelsdown.models.stopping import StoppingCurve, auc_by_round
 from wheelsdown.models.training import TrainingSet
 from wheelsdown.runtime import cached, in_parallel
 from wheelsdown.sources.workspace import enable_checkpoints
 
 log = logging.getLogger(__name__)
 
-# Every task sends a histogram per tree node, so smaller tasks would mostly be busy with that.
-MIN_FLIGHTS_PER_TASK = 30_000
+# Every task sends a histogram per tree node, so smaller shards would mostly be busy with that.
+FLIGHTS_PER_SHARD = 30_000
 
 
-def _for_mllib(train: TrainingSet) -> DataFrame:
+def _for_mllib(train: TrainingSet, flights_per_shard: int) -> DataFrame:
     """Similar flights are put side by side, which keeps the tree nodes that they visit in the CPU cache."""
-    rows = train.spread(MIN_FLIGHTS_PER_TASK, order="features")
+    rows = train.shards(flights_per_shard, order="features")
     return rows.withColumn("features", array_to_vector(F.col("features"))).withColumnRenamed("y_true", "label")
 
 
@@ -46,12 +47,17 @@ class Forest:
     min_leaf: int = 20
     seed: int = SEED
     max_groups: int = 8
+    flights_per_shard: int = FLIGHTS_PER_SHARD
+
+    @property
+    def max_iterations(self) -> int:
+        return self.n_trees
 
     def fit(self, train: TrainingSet) -> TreeEnsemble:
         spark = train.rows.sparkSession
         enable_checkpoints(spark)
         seeds = random.Random(self.seed).sample(range(2**31), math.gcd(self.n_trees, self.max_groups))
-        with cached(_for_mllib(train.balanced())) as rows:
+        with cached(_for_mllib(train.balanced(), self.flights_per_shard)) as rows:
             fits = (partial(self._estimator(self.n_trees // len(seeds), seed).fit, rows) for seed in seeds)
             return TreeEnsemble.from_forests(spark, in_parallel(spark, *fits))
 
@@ -69,7 +75,12 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees with the delays weighted up; stops once the loss on a holdout of train no longer falls."""
+    """Gradient-boosted trees with the delays weighted up, kept up to the round with the best AUC on a holdout of train.
+
+    Boosting ends ``patience`` rounds after that one. MLlib can neither stop on AUC nor continue a fit, so it grows a
+    budget of rounds, and twice as many while the end isn't reached. With the same seed the earlier trees come out the
+    same, and all earlier budgets together cost less than the last. MLlib doesn't shrink its first tree.
+    """
 
     max_rounds: int = 500
     learning_rate: float = 0.05
@@ -77,16 +88,44 @@ class Boosting:
     min_leaf: int = 50
     row_share: float = 0.8
     feature_share: float = 0.8
+    patience: int = 50
     seed: int = SEED
+    flights_per_shard: int = FLIGHTS_PER_SHARD
+
+    @property
+    def max_iterations(self) -> int:
+        return self.max_rounds
 
     def fit(self, train: TrainingSet) -> TreeEnsemble:
+        return self.fit_with_curve(train)[0]
+
+    def fit_with_curve(self, train: TrainingSet) -> tuple[TreeEnsemble, StoppingCurve]:
+        """The kept model and the rounds that led to it. With no flight outside the holdout, nothing is learned."""
         spark = train.rows.sparkSession
+        if train.n_holdout == train.n_flights:
+            return TreeEnsemble.undecided(spark, train.n_features), StoppingCurve.of([0.5], self.patience)
         enable_checkpoints(spark)
-        estimator = GBTClassifier(
+        with cached(_for_mllib(train.with_holdout(self.seed).with_delays_scaled_up(), self.flights_per_shard)) as rows:
+            holdout = rows.where("is_holdout").select(vector_to_array(F.col("features")), "label")
+            for n_rounds in self._budgets():
+                grown = TreeEnsemble.from_boosting(spark, self._estimator(n_rounds).fit(rows.where("NOT is_holdout")))
+                curve = StoppingCurve.of(auc_by_round(grown, holdout.toDF("features", "y_true")), self.patience)
+                if curve.has_stopped:
+                    break
+        log.info("boosting kept %d of at most %d rounds: %s", curve.kept_round, self.max_rounds, self)
+        return grown.first_trees(curve.kept_round), curve
+
+    def _budgets(self) -> list[int]:
+        """Rising numbers of rounds up to ``max_rounds``; the first still leaves room for the patience to run out."""
+        budgets = [self.max_rounds]
+        while budgets[0] // 2 >= 2 * max(self.patience, 1):
+            budgets.insert(0, budgets[0] // 2)
+        return budgets
+
+    def _estimator(self, n_rounds: int) -> GBTClassifier:
+        return GBTClassifier(
             weightCol="weight",
-            validationIndicatorCol="is_holdout",
-            validationTol=1e-9,
-            maxIter=self.max_rounds,
+            maxIter=n_rounds,
             stepSize=self.learning_rate,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf,
@@ -94,7 +133,3 @@ class Boosting:
             featureSubsetStrategy=str(float(self.feature_share)),
             seed=self.seed,
         )
-        with cached(_for_mllib(train.with_delays_scaled_up().with_holdout(self.seed))) as rows:
-            model = estimator.fit(rows)
-        log.info("boosting kept %d of at most %d rounds: %s", model.getNumTrees, self.max_rounds, self)
-        return TreeEnsemble.from_boosting(spark, model)

@@ -1,6 +1,6 @@
 """Size checks for lookup tables that are usually tiny but grow with the data."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wheelsdown.sources.workspace import checkpoint
@@ -14,13 +14,17 @@ def size_in_bytes() -> Column:
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a lookup may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
     """Broadcast a table of measured size up to the limit.
 
     Beyond it the join is a sort-merge join, whose hot keys adaptive execution splits over several tasks.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(table) if n_bytes <= limit else table.hint("merge")
+    return F.broadcast(table) if n_bytes <= broadcast_limit(table.sparkSession) else table.hint("merge")
 
 
 def as_lookup(table: DataFrame) -> DataFrame:

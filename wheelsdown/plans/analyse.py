@@ -11,7 +11,8 @@ from wheelsdown.evaluation.scores import outcome_counts, released, scored
 from wheelsdown.functions.ratios import ratio
 from wheelsdown.operators.ordering import ValueRanges
 from wheelsdown.operators.splits import DEFAULT_SPLITS, Splits
-from wheelsdown.sources.markdown import write_summary
+from wheelsdown.runtime import in_parallel
+from wheelsdown.sources.markdown import in_order, write_summary
 from wheelsdown.sources.tables import write_report, write_table
 
 log = logging.getLogger(__name__)
@@ -44,9 +45,13 @@ def analyse_errors(
 
     The large join of scores and flights is stored as ``scored_flights``, from which the profiles read their columns.
     """
-    attached = write_table(errors.attach_flights(scores, flights), f"{folder}/scored_flights")
+    attached, swept, ranges = in_parallel(
+        scores.sparkSession,
+        lambda: write_table(errors.attach_flights(scores, flights), f"{folder}/scored_flights"),
+        lambda: write_table(thresholds.threshold_sweep(scores), f"{folder}/threshold_sweep"),
+        lambda: ValueRanges.fit(scored(scores, "test"), "y_prob"),
+    )
     labelled = errors.label_errors(attached, registry)
-    ranges = ValueRanges.fit(scored(scores, "test"), "y_prob")
     tables = {
         "missed_delays_by_distance": lambda: errors.missed_delays_by_distance(labelled),
         "score_histograms": lambda: thresholds.score_histograms(scores, registry),
@@ -59,9 +64,8 @@ def analyse_errors(
         "missed_delays_by_origin": lambda: errors.missed_delays_by_origin(labelled),
         "false_alarms_by_airline": lambda: errors.false_alarms_by_airline(labelled),
         "false_alarms_by_hour": lambda: errors.false_alarms_by_hour(labelled),
-        "threshold_sweep": lambda: thresholds.threshold_sweep(scores),
-        "operating_points": lambda: thresholds.operating_points(scores),
-        "threshold_shift": lambda: thresholds.threshold_shift(scores, registry),
+        "operating_points": lambda: thresholds.operating_points(swept),
+        "threshold_shift": lambda: thresholds.threshold_shift(swept, registry),
         "uncertainty_zone": lambda: thresholds.uncertainty_zone(scores, registry),
     }
     report = write_report(scores.sparkSession, folder, tables)
@@ -71,8 +75,8 @@ def analyse_errors(
         log.warning("%d scores have no flight and %d are missing; see score_coverage_check", n_unmatched, n_unscored)
     summary = write_table(_summary(released(scores, registry), report), f"{folder}/summary")
     sections = {
-        "At the released threshold": summary.orderBy("model_name"),
-        "Other operating points": report["operating_points"].orderBy("model_name", "goal"),
+        "At the released threshold": in_order(summary, "model_name"),
+        "Other operating points": in_order(report["operating_points"], "model_name", "goal"),
     }
     write_summary(scores.sparkSession, folder, "Errors on the test month", sections)
     return summary

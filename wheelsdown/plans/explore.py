@@ -9,8 +9,8 @@ from wheelsdown.operators import correlation, delay_rates, distributions
 from wheelsdown.operators.profiling import column_inventory
 from wheelsdown.operators.splits import DEFAULT_SPLITS, Splits, split_summary
 from wheelsdown.schema import post_departure_columns
-from wheelsdown.sources.markdown import write_summary
-from wheelsdown.sources.tables import TABLE_TYPES, with_types, write_report
+from wheelsdown.sources.markdown import in_order, write_summary
+from wheelsdown.sources.tables import TABLE_TYPES, literal_table, with_types, write_report
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,25 @@ EXPLORATORY_TABLES = {
     "delay_by_hour": delay_rates.delay_by_hour,
     "columns": column_inventory,
 }
+# By heading, the table that ``summary.md`` shows and the columns that order it.
+SUMMARY_SECTIONS = {
+    "Headline figures": ("summary", "n_flights"),
+    "Class balance": ("class_balance", "n_delayed"),
+    "Splits": ("split_summary", "first_date", "split_name"),
+    "Delays by month": ("delay_by_month", "fl_month"),
+    "Delays by weekday": ("delay_by_weekday", "day_of_week"),
+    "Delays by departure hour": ("delay_by_hour", "crs_dep_hour"),
+    "Delays of the busiest airlines": ("busiest_airline_delays", "rate_rank"),
+    "Delays of the busiest airports": ("busiest_airport_delays", "airport_role", "rate_rank"),
+    "Delays by distance": ("delay_by_distance_decile", "bin_no"),
+    "Correlations with the label": ("label_correlations", "correlation_rank"),
+}
+
+
+def post_departure_report(flights: DataFrame) -> DataFrame:
+    """One row: how many columns of the dataset are only known after departure, and which."""
+    leaked = post_departure_columns(flights)
+    return literal_table(flights.sparkSession, [(len(leaked), ", ".join(leaked))], "n_columns int, names string")
 
 
 def explore_flights(flights: DataFrame, folder: str, splits: Splits = DEFAULT_SPLITS) -> DataFrame:
@@ -51,6 +70,7 @@ def explore_flights(flights: DataFrame, folder: str, splits: Splits = DEFAULT_SP
     suspects = report["label_correlations"].where("is_high").select("column_name", "abs_correlation")
     for name, strength in suspects.collect():
         log.warning("%s correlates with the label at %.3f; check for leakage", name, strength)
-    sections = {"Headline figures": report["summary"], "Delays by month": report["delay_by_month"].orderBy("fl_month")}
+    sections = {heading: in_order(report[name], *order) for heading, (name, *order) in SUMMARY_SECTIONS.items()}
+    sections["Post-departure columns"] = post_departure_report(flights)
     write_summary(flights.sparkSession, folder, "The model dataset", sections)
     return report["summary"]

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from wheelsdown.features import audits
 from wheelsdown.features.categories import route_coverage
-from wheelsdown.features.preprocessor import FEATURE_GROUPS, PREPARED_COLUMNS
 from wheelsdown.features.sets import FeatureSets
 from wheelsdown.operators.splits import DEFAULT_SPLITS, Splits, split_date_overlap
-from wheelsdown.schema import DataError, require_columns
-from wheelsdown.sources.tables import write_report
+from wheelsdown.runtime import in_parallel
+from wheelsdown.schema import DataError
+from wheelsdown.sources.tables import write_report, write_table
 
 log = logging.getLogger(__name__)
 
@@ -19,16 +19,6 @@ log = logging.getLogger(__name__)
 VERDICTS = {"feature_null_audit": "passed", "split_date_overlap": "passed", "encoded_rate_range_check": "in_range"}
 
 
-def verify_feature_count(sets: FeatureSets) -> None:
-    """Fail unless every stored row has as many values as the preprocessor has slots."""
-    require_columns(sets.rows, PREPARED_COLUMNS.values())
-    n_slots = len(sets.preprocessor.slots)
-    n_single = len(FEATURE_GROUPS["scale"]) + len(FEATURE_GROUPS["pass"])
-    n_values = n_single + sum(F.size(PREPARED_COLUMNS[source]) for source in FEATURE_GROUPS["ohe"])
-    if sets.rows.where(~n_values.eqNullSafe(n_slots)).count():
-        raise DataError(f"the feature sets don't have the {n_slots} slots of their preprocessor")
-
-
 def _verify_round_trip(built: FeatureSets, stored: FeatureSets) -> None:
     comparisons = {
         "columns": (built.rows.columns, stored.rows.columns),
@@ -38,7 +28,6 @@ def _verify_round_trip(built: FeatureSets, stored: FeatureSets) -> None:
     for what, (expected, found) in comparisons.items():
         if expected != found:
             raise DataError(f"read back the {what} {found}, expected {expected}")
-    verify_feature_count(stored)
 
 
 def save_feature_sets(flights: DataFrame, folder: str, splits: Splits = DEFAULT_SPLITS) -> FeatureSets:
@@ -51,17 +40,21 @@ def save_feature_sets(flights: DataFrame, folder: str, splits: Splits = DEFAULT_
 
 
 def prepare_features(flights: DataFrame, folder: str, splits: Splits = DEFAULT_SPLITS) -> FeatureSets:
-    """``save_feature_sets``, followed by ``checks/``, whose failures are logged as warnings."""
+    """``save_feature_sets``, followed by ``feature_statistics`` and ``checks/``, whose failures are logged."""
     sets = save_feature_sets(flights, folder, splits)
     checks = {
-        "feature_null_audit": lambda: audits.feature_null_audit(flights, sets.preprocessor, splits),
+        "feature_null_audit": lambda: audits.feature_null_audit(flights, sets, splits),
         "split_date_overlap": lambda: split_date_overlap(flights, splits),
         "encoded_rate_range_check": lambda: audits.encoded_rate_range_check(sets.rows),
         "route_coverage": lambda: route_coverage(flights, splits),
         "feature_catalog": sets.preprocessor.catalog,
         "feature_groups": lambda: audits.feature_group_sizes(sets.preprocessor),
     }
-    report = write_report(flights.sparkSession, f"{folder}/checks", checks)
+    report, _ = in_parallel(
+        flights.sparkSession,
+        lambda: write_report(flights.sparkSession, f"{folder}/checks", checks),
+        lambda: write_table(audits.stored_feature_statistics(sets), f"{folder}/feature_statistics"),
+    )
     for name, verdict in VERDICTS.items():
         failures = report[name].where(~F.col(verdict)).collect()
         if failures:

@@ -17,14 +17,15 @@ from wheelsdown.models.candidates import BOOSTING_GRID, CANDIDATES
 from wheelsdown.models.classifier import Classifier
 from wheelsdown.models.ensemble import TreeEnsemble
 from wheelsdown.models.importance import tree_importances
-from wheelsdown.models.selection import TUNED_MODEL_NAME, fit_all, pick_boosting, score_log
+from wheelsdown.models.selection import TUNED_MODEL_NAME, fit_all, pick_boosting, score_log, timed_fits, training_log
 from wheelsdown.models.training import Learner
 from wheelsdown.models.trees import Boosting
 from wheelsdown.operators.splits import SPLIT_NAMES
 from wheelsdown.runtime import in_parallel
 from wheelsdown.schema import DataError
+from wheelsdown.sources.markdown import in_order, write_summary
 from wheelsdown.sources.tables import write_report, write_table
-from wheelsdown.sources.workspace import checkpoint
+from wheelsdown.sources.workspace import checkpoint, job_scratch
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +49,10 @@ def load_best_model(spark: SparkSession, folder: str) -> ModelBundle:
 def tune_boosting(sets: FeatureSets, folder: str, grid: Mapping[str, Boosting] = BOOSTING_GRID) -> DataFrame:
     """Fit every configuration, save the best on val as ``best_model`` and return the ``leaderboard``."""
     sets.require_both_classes("train", "val")
-    tuning = pick_boosting(grid, fit_all(grid, sets), sets)
-    tuning.winner.save(sets.rows.sparkSession, f"{folder}/best_model")
-    return write_table(tuning.leaderboard, f"{folder}/leaderboard")
+    with job_scratch(sets.rows.sparkSession):
+        tuning = pick_boosting(grid, fit_all(grid, sets), sets)
+        tuning.winner.save(sets.rows.sparkSession, f"{folder}/best_model")
+        return write_table(tuning.leaderboard, f"{folder}/leaderboard")
 
 
 def _release(bundle: ModelBundle, sets: FeatureSets, scores: DataFrame, folder: str) -> None:
@@ -83,13 +85,30 @@ def train_and_select(
 ) -> DataFrame:
     """Fit the candidates and the boosting grid, and release the model with the best val AUC.
 
-    Writes ``best_model``, the CSV ``model_comparison`` and the tables behind it, and returns the comparison.
+    Writes ``best_model``, the CSV ``model_comparison``, the tables behind it, the ``training_log`` and ``summary.md``,
+    and returns the comparison.
     """
-    spark = sets.rows.sparkSession
     sets.require_both_classes(*SPLIT_NAMES)
-    fitted = fit_all({**candidates, **{f"grid/{name}": settings for name, settings in grid.items()}}, sets)
-    tuning = pick_boosting(grid, {name: fitted[f"grid/{name}"] for name in grid}, sets)
-    classifiers = {name: fitted[name] for name in candidates} | {TUNED_MODEL_NAME: tuning.winner.classifier}
+    with job_scratch(sets.rows.sparkSession):
+        report = _train_and_report(sets, folder, candidates, grid)
+    write_comparison(report["comparison"], folder)
+    sections = {
+        "Comparison": in_order(report["comparison"], F.desc("val_roc_auc"), "model_name"),
+        "Cost of each fit": in_order(report["training_log"], "fit_name"),
+        "Calibration of the released model": report["platt_calibration"],
+    }
+    write_summary(sets.rows.sparkSession, folder, "The candidate models", sections)
+    return report["comparison"]
+
+
+def _train_and_report(
+    sets: FeatureSets, folder: str, candidates: Mapping[str, Learner], grid: Mapping[str, Boosting]
+) -> dict[str, DataFrame]:
+    spark = sets.rows.sparkSession
+    # Boosting takes longest, so it starts first.
+    fits = timed_fits({**{f"tuning_{name}": settings for name, settings in grid.items()}, **candidates}, sets)
+    tuning = pick_boosting(grid, {name: fits[f"tuning_{name}"].classifier for name in grid}, sets)
+    classifiers = {name: fits[name].classifier for name in candidates} | {TUNED_MODEL_NAME: tuning.winner.classifier}
 
     scores = score_log(classifiers, sets.vectors("val", "test"))
     comparison = checkpoint(compare_models(scores))
@@ -100,6 +119,7 @@ def train_and_select(
     tables = {
         "comparison": lambda: _with_intervals(comparison, scores, sets),
         "leaderboard": lambda: tuning.leaderboard,
+        "training_log": lambda: training_log(fits, sets),
         "scores": lambda: scores,
         "roc_curve": lambda: roc_curve(scores.where("split_name = 'test'")),
         "precision_recall_curve": lambda: precision_recall_curve(scores.where("split_name = 'test'")),
@@ -111,7 +131,6 @@ def train_and_select(
     report, _ = in_parallel(
         spark, lambda: write_report(spark, folder, tables), lambda: _release(bundle, sets, best_scores, folder)
     )
-    write_comparison(report["comparison"], folder)
     platt = report["platt_calibration"].first()
     log.info("released %s; test Brier score %s, calibrated %s", best.asDict(), platt.brier_before, platt.brier_after)
-    return report["comparison"]
+    return report

@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wheelsdown.evaluation import errors
 from wheelsdown.evaluation.scores import scored
+from wheelsdown.features.audits import train_only_audit
 from wheelsdown.operators.ordering import ValueRanges
 from wheelsdown.plans.analyse import analyse_errors
+from wheelsdown.plans.explore import explore_flights
+from wheelsdown.plans.prepare import prepare_features
+from wheelsdown.plans.report import report_findings
+from wheelsdown.runtime import in_parallel
 from wheelsdown.sources.tables import read_table
 from wheelsdown.sources.workspace import new_folder
 
@@ -26,6 +31,19 @@ def error_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyse_errors(*inputs, new_folder(spark, "error-analysis"))
 
 
+def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the readable exploration and error summaries in full, and return each released model's findings."""
+    names, folder = ("flight_scores", "model_registry", "flights"), new_folder(spark, "findings")
+    scores, registry, flights = (read_table(spark, data_dir, name) for name in names)
+    audit, _, _ = in_parallel(
+        spark,
+        lambda: train_only_audit(flights, prepare_features(flights, f"{folder}/prepare")),
+        lambda: analyse_errors(scores, registry, flights, f"{folder}/analyse"),
+        lambda: explore_flights(flights, f"{folder}/explore"),
+    )
+    return report_findings(flights, audit, f"{folder}/prepare", f"{folder}/analyse")
+
+
 def label_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test prediction with its flight, labelled as a hit, a miss, a false alarm or a right pass."""
     return _labelled(spark, data_dir)

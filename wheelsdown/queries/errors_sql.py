@@ -8,6 +8,7 @@ from wheelsdown.queries.evaluation_sql import (
     WITH_SCORES,
 )
 from wheelsdown.queries.exploration_sql import DECILE_EDGES
+from wheelsdown.queries.features_sql import TRAIN_ONLY_AUDIT
 
 WITH_PREDICTIONS = f"""
 {WITH_SCORES},
@@ -167,3 +168,36 @@ JOIN ({UNCERTAINTY_ZONE}) USING (model_name)
 JOIN ({THRESHOLD_SHIFT}) USING (model_name)
 LEFT JOIN airlines USING (model_name)
 """
+
+
+def _findings(section: str, profile: str, subject: str, n_flights: str, worst_first: str, condition: str) -> str:
+    return f"""
+    SELECT model_name, '{section}' AS section, {subject}::VARCHAR AS subject, {n_flights} AS n_flights,
+           {worst_first.split()[0]} AS value,
+           row_number() OVER (PARTITION BY model_name ORDER BY {worst_first}, {subject}) AS place
+    FROM ({profile})
+    WHERE {condition}
+    """
+
+
+PROFILE_FINDINGS = [
+    ("missed_delays_by_airline", MISSED_DELAYS_BY_AIRLINE, "airline", "n_delays", "fn_rate DESC", "is_reliable"),
+    ("missed_delays_by_hour", MISSED_DELAYS_BY_HOUR, "crs_dep_hour", "n_delays", "fn_rate DESC", "is_worst"),
+    ("missed_delays_by_origin", MISSED_DELAYS_BY_ORIGIN, "origin", "n_delays", "fn_rate DESC", "worst_rank > 0"),
+    ("missed_delays_by_distance", MISSED_DELAYS_BY_DISTANCE, "bin_no", "n_delays", "fn_rate DESC", "true"),
+    ("false_alarms_by_airline", FALSE_ALARMS_BY_AIRLINE, "airline", "n_on_time", "fp_rate DESC", "is_reliable"),
+    ("false_alarms_by_hour", FALSE_ALARMS_BY_HOUR, "crs_dep_hour", "n_on_time", "fp_rate DESC", "true"),
+    ("auc_by_airline", AUC_BY_AIRLINE, "airline", "n_scored", "roc_auc", "true"),
+    ("auc_by_hour", AUC_BY_HOUR, "crs_dep_hour", "n_scored", "roc_auc", "is_worst"),
+]
+FINDINGS_REPORT = f"""
+SELECT * RENAME (place AS worst_rank)
+FROM (
+    {"UNION ALL".join(_findings(*section) for section in PROFILE_FINDINGS)}
+    UNION ALL
+    SELECT model_name, 'train_only_audit', flag, NULL, passed::DOUBLE, NULL
+    FROM model_registry,
+         (UNPIVOT (SELECT COLUMNS('_ok$') FROM ({TRAIN_ONLY_AUDIT})) ON COLUMNS(*) INTO NAME flag VALUE passed)
+)
+WHERE model_name IN ({WITH_SCORES} SELECT model_name FROM released)
+"""

@@ -60,12 +60,12 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operating_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thresholds that give the best F1, 80% recall and 70% precision on test."""
-    return thresholds.operating_points(_scores(spark, data_dir))
+    return thresholds.operating_points(threshold_sweep(spark, data_dir))
 
 
 def threshold_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each released threshold lies from the best one on test."""
-    return thresholds.threshold_shift(_scores(spark, data_dir), _registry(spark, data_dir))
+    return thresholds.threshold_shift(threshold_sweep(spark, data_dir), _registry(spark, data_dir))
 
 
 def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

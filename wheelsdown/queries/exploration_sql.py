@@ -194,7 +194,8 @@ GROUP BY column_a, column_b
 
 LABEL_CORRELATIONS = f"""
 SELECT column_b AS column_name, false AS is_post_departure, n_pairs, abs(correlation) AS abs_correlation,
-       coalesce(abs_correlation > 0.5, false) AS is_high
+       coalesce(abs_correlation > 0.5, false) AS is_high,
+       row_number() OVER (ORDER BY round(abs(correlation), 12) DESC NULLS LAST, column_b) AS correlation_rank
 FROM ({CORRELATION_MATRIX})
 WHERE column_a = 'arr_del15' AND column_b <> column_a
 """

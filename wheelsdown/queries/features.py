@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wheelsdown.features import audits, categories
+from wheelsdown.features import audits, categories, rotations
 from wheelsdown.features.calendar import TIME_FEATURES, with_time_features
 from wheelsdown.features.categories import HUB_FLAGS, RATE_COLUMNS, RATED_FEATURES, CategoryHistory
 from wheelsdown.features.preprocessor import Preprocessor
 from wheelsdown.features.sets import FeatureSets
+from wheelsdown.operators.cleaning import clean_records
 from wheelsdown.operators.splits import DEFAULT_SPLITS
 from wheelsdown.plans.prepare import prepare_features, save_feature_sets
 from wheelsdown.plans.score import vectorise_schedule
@@ -77,7 +78,7 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null model inputs per split, before and after preprocessing."""
     flights = read_table(spark, data_dir, "flights")
-    return audits.feature_null_audit(flights, Preprocessor.fit(_train(flights)))
+    return audits.feature_null_audit(flights, FeatureSets.build(flights))
 
 
 def encoded_rate_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +90,9 @@ def train_only_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the feature sets and the preprocessor, then prove that the stored copies rest on train alone."""
     flights = read_table(spark, data_dir, "flights")
     return audits.train_only_audit(flights, save_feature_sets(flights, new_folder(spark, "features")))
+
+
+def inbound_aircraft_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flown flight's inbound aircraft, and its delay as far as that is known at the scheduled departure."""
+    flights = clean_records(read_table(spark, data_dir, "raw_flights"), carry=["arr_delay"])
+    return rotations.inbound_aircraft_delay(flights)

@@ -1,6 +1,7 @@
 """The results of ``wheelsdown.queries.features`` in DuckDB SQL, over views named like the tables."""
 
 from wheelsdown.queries.exploration_sql import SPLIT_FLIGHTS
+from wheelsdown.queries.quality_sql import CLEAN_RAW_FLIGHTS
 
 RATES = ["airline_delay_rate", "origin_delay_rate", "dest_delay_rate", "route_delay_rate", "hour_delay_rate"]
 FLAGS = ["is_weekend", "is_evening", "is_morning", "is_hub_origin", "is_hub_dest"]
@@ -215,3 +216,21 @@ SELECT avg(arr_del15) AS train_delay_rate, (SELECT avg(arr_del15) FROM flights)
 FROM train
 HAVING count(*) > 0
 """
+
+INBOUND_AIRCRAFT_DELAY = f"""
+WITH timed AS (
+    SELECT kept.*, arr_delay, 1440 * (flight_date - DATE '1970-01-01') AS midnight,
+           midnight + crs_dep_time // 100 * 60 + crs_dep_time % 100 AS departure,
+           midnight + crs_arr_time // 100 * 60 + crs_arr_time % 100 AS landing,
+           landing + if(departure - landing > 60, 1440, 0) AS arrival
+    FROM ({CLEAN_RAW_FLIGHTS}) kept JOIN (SELECT record_id, arr_delay FROM raw_flights) USING (record_id)
+)
+SELECT own.record_id, own.arr_del15, inbound.record_id AS inbound_record_id,
+       own.departure - inbound.arrival AS turnaround_minutes, inbound.arr_delay <= turnaround_minutes AS has_landed,
+       CASE WHEN has_landed THEN inbound.arr_delay WHEN NOT has_landed THEN turnaround_minutes END AS known_delay
+FROM timed own
+LEFT JOIN (FROM timed WHERE tail_number <> 'UNKNOWN') inbound
+       ON inbound.tail_number = own.tail_number AND inbound.dest = own.origin
+      AND inbound.arrival <= own.departure AND inbound.record_id <> own.record_id
+QUALIFY row_number() OVER (PARTITION BY own.record_id ORDER BY inbound.arrival DESC, inbound.record_id) = 1
+"""

@@ -5,15 +5,23 @@ Where a split lacks one of the classes that a query needs, the query returns no
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wheelsdown.features.sets import FeatureSets
+from wheelsdown.features.sets import FeatureSets, MissingClassError
 from wheelsdown.models import attribution, balance, experiments, importance
 from wheelsdown.models.linear import Logistic
 from wheelsdown.models.network import Network
-from wheelsdown.models.selection import LEADERBOARD_SCHEMA, PREDICTION_SCHEMA, fit_bundle, held_out_predictions
+from wheelsdown.models.selection import (
+    LEADERBOARD_SCHEMA,
+    PREDICTION_SCHEMA,
+    TRAINING_LOG_SCHEMA,
+    fit_bundle,
+    held_out_predictions,
+)
+from wheelsdown.models.stopping import CURVE_SCHEMA
 from wheelsdown.models.training import TrainingSet
 from wheelsdown.models.trees import Boosting, Forest
 from wheelsdown.operators.splits import DEFAULT_SPLITS, SPLIT_NAMES
 from wheelsdown.plans.prepare import save_feature_sets
+from wheelsdown.plans.recalibrate import RECALIBRATION_SCHEMA, recalibrate
 from wheelsdown.plans.score import score_schedule
 from wheelsdown.plans.train import SELECTION_TYPES, train_and_select, tune_boosting
 from wheelsdown.queries.guards import empty_without_both_classes
@@ -60,6 +68,17 @@ def boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out_predictions(Boosting(), _feature_sets(spark, data_dir))
 
 
+@empty_without_both_classes(CURVE_SCHEMA)
+def boosting_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout AUC of every boosting round, until 50 in a row bring no better one, and the round that is kept."""
+    train = TrainingSet.of(_feature_sets(spark, data_dir))
+    if min(train.n_on_time, train.n_delayed) < 2:
+        raise MissingClassError("on-time and delayed flights are needed both in the holdout and outside it")
+    model, curve = Boosting().fit_with_curve(train)
+    model.save(spark, new_folder(spark, "boosted"))
+    return curve.table(train)
+
+
 @empty_without_both_classes(PREDICTION_SCHEMA)
 def neural_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The val and test predictions of a network with two hidden layers."""
@@ -79,6 +98,25 @@ def train_and_select_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_select(save_feature_sets(read_table(spark, data_dir, "flights"), folder), folder)
 
 
+@empty_without_both_classes(TRAINING_LOG_SCHEMA)
+def training_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the training stage and return what each of its fits cost: flights, iterations and seconds."""
+    folder = new_folder(spark, "training")
+    train_and_select(save_feature_sets(read_table(spark, data_dir, "flights"), folder), folder)
+    return spark.read.parquet(f"{folder}/training_log")
+
+
+@empty_without_both_classes(RECALIBRATION_SCHEMA.replace("n_tuning", "n_june"))
+def seasonal_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved forest does in July, as it is and with its threshold and calibration retuned on June."""
+    folder, flights = new_folder(spark, "recalibration"), read_table(spark, data_dir, "flights")
+    sets = FeatureSets.build(flights)
+    sets.require_both_classes(*SPLIT_NAMES)
+    fit_bundle("forest", Forest(), sets).save(spark, f"{folder}/model")
+    comparison = recalibrate(flights, f"{folder}/model", folder, tuning_month=6, judging_month=7)
+    return comparison.withColumnRenamed("n_tuning", "n_june")
+
+
 @empty_without_both_classes("schedule_id bigint, y_prob double, threshold double, y_pred int")
 def score_scheduled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A delay probability and a label for each scheduled flight, from a forest that was saved and loaded again."""
@@ -121,9 +159,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _explain_test_flights(sets: FeatureSets) -> DataFrame:
-    train = TrainingSet.of(sets)
-    forest = Forest().fit(train)
-    return attribution.flight_attributions(forest, sets.preprocessor, sets.vectors("test"), train.rows)
+    return attribution.flight_attributions(Forest().fit(TrainingSet.of(sets)), sets)
 
 
 @empty_without_both_classes(attribution.ATTRIBUTION_SCHEMA)

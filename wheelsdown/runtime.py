@@ -1,9 +1,11 @@
 """Session set-up and the helpers that jobs use to share a cluster between their steps."""
 
-import math
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,9 +25,9 @@ SESSION_SETTINGS = {
 }
 
 MAX_CONCURRENT_STEPS = 8
-MIN_ROWS_PER_TASK = 2_500
-# About the flights in the smallest piece of a Parquet file that Spark gives to a task.
-ROWS_PER_FILE_SPLIT = 150_000
+
+_cache_users: Counter[int] = Counter()
+_cache_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -39,31 +41,35 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread_if_small(rows: DataFrame, n_rows: int, key: str) -> DataFrame:
-    """Deal rows that need costly work to more cores. A large input is read by enough tasks without this shuffle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not MIN_ROWS_PER_TASK < n_rows < cores * ROWS_PER_FILE_SPLIT:
-        return rows
-    return rows.repartition(min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)), key)
-
-
-def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any], at_once: int = MAX_CONCURRENT_STEPS) -> list[Any]:
     """Run independent steps side by side, so that the short last stages of one don't idle the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 
 
-def run_together(spark: SparkSession, steps: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
+def run_together(
+    spark: SparkSession, steps: Mapping[Key, Callable[[], Result]], at_once: int = MAX_CONCURRENT_STEPS
+) -> dict[Key, Result]:
     """``in_parallel`` for named steps."""
-    return dict(zip(steps, in_parallel(spark, *steps.values()), strict=True))
+    return dict(zip(steps, in_parallel(spark, *steps.values(), at_once=at_once), strict=True))
 
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` cached for a block. Its lineage stays, so lost partitions are computed again."""
-    frame.persist()
+    """Keep ``frame`` cached for a block. Its lineage stays, so lost partitions are computed again.
+
+    Spark holds one cache for equal plans, so it is released only when the last block that uses it ends.
+    """
+    plan = frame.semanticHash()
+    with _cache_lock:
+        frame.persist()
+        _cache_users[plan] += 1
     try:
         yield frame
     finally:
-        frame.unpersist()
+        with _cache_lock:
+            _cache_users[plan] -= 1
+            if not _cache_users[plan]:
+                del _cache_users[plan]
+                frame.unpersist()
