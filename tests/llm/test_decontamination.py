@@ -96,6 +96,10 @@ def test_an_empty_benchmark_drops_nothing(spark):
     assert_rows(drop_contaminated(docs, table(spark, "benchmark", [])), docs.collect())
 
 
+def test_no_rows(spark):
+    assert find_benchmark_items(table(spark, "documents", []), table(spark, "benchmark", [(1, ITEMS[9])])).isEmpty()
+
+
 def test_window_fingerprints_are_bitwise_majorities_in_code_that_the_jvm_compiles(spark, capsys):
     draw = random.Random(5)
     hashes = [signed(draw.getrandbits(64)) for _ in range(70)]

@@ -57,6 +57,10 @@ def test_the_training_mixture_meets_its_domain_weights(spark, larger_dir):
     assert taken == pytest.approx({domain: share * total for domain, share in shares.items()}, abs=1)
 
 
+def test_no_rows(spark):
+    assert mix_sources(table(spark, "documents", []), Recipe(levels=["source"])).isEmpty()
+
+
 def test_a_negative_weight_is_refused():
     with pytest.raises(ValueError, match="invalid recipe"):
         Recipe({("web",): -1})

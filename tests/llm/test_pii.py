@@ -19,6 +19,7 @@ FORMATS = {
     "联系ada@example.com。": ("email", r"联系[a-z]{3}@[a-z]{7}\.com。"),
     "+1 (202) 555-0143": ("phone", r"\+1 \([2-9]\d\d\) \d{3}-\d{4}"),
     "202.555.0143": ("phone", r"[2-9]\d\d\.\d{3}\.\d{4}"),
+    "+1 202 555 0143": ("phone", r"\+1 [2-9]\d\d \d{3} \d{4}"),
     "+44 20 7946 0958": ("phone", r"\+44 \d\d \d{4} \d{4}"),
     "192.0.2.17.": ("ipv4", r"\d{3}\.\d\.\d\.\d\d\."),
     "2001:DB8::8A2E:7334": ("ipv6", r"\d{4}:[A-F]{2}\d::\d[A-F]\d[A-F]:\d{4}"),
@@ -110,6 +111,10 @@ def test_the_key_alone_decides_whatever_the_row_order_and_join(spark, new):
     assert all(row.text != new[row.original] for row in rewrite(spark, "second key", list(enumerate(FORMATS))))
 
 
+def test_no_rows(spark):
+    assert rewrite(spark, "key", []) == []
+
+
 def test_given_names_rotate_within_gender_and_script():
     rotation = name_rotation({"f": ["Ann", "Eve", "Анна", "Вера", "Kim", "Sam"], "m": ["Kim", "Sam"]}, "key")
     assert rotation == {"ann": "eve", "eve": "ann", "анна": "вера", "вера": "анна", "kim": "sam", "sam": "kim"}

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.compare import assert_rows
 from tests.llm.corpora import ODD_ROWS, prose, write_tables
 from wheelsdown.llm.corpus import CORPUS_TYPES, read_corpus_table
 from wheelsdown.sources.workspace import materialize
@@ -57,5 +58,16 @@ def test_the_mixture_spends_its_budget_on_the_cleaned_texts(results):
     assert sum(row.tokens_taken for row in mixture) == int(0.8 * sum(len(text.split()) for text in texts))
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [("near_duplicates", [(-1, None), (-2, ""), (None, None)]), ("decontamination", []), ("personal_data", [])],
+)
+def test_later_stages_take_odd_rows_that_the_first_would_have_dropped(spark, tmp_path, name, dropped):
+    folder = write_tables(tmp_path, documents=ODD_ROWS, benchmark=[(1, ITEM)])
+    kept = dict(corpus_pipeline.STAGES)[name](spark, read_corpus_table(spark, folder, "documents"), folder)
+    assert_rows(kept, [(*row, None, None, None) for row in ODD_ROWS if row not in dropped])
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(tmp_path)).isEmpty()
+    corpus_pipeline.main([write_tables(tmp_path), f"{tmp_path}/mixture"])
+    assert spark.read.parquet(f"{tmp_path}/mixture").isEmpty()

@@ -133,7 +133,7 @@ PATTERNED_KINDS = (
     Kind(
         "phone",
         [
-            Form(r"\+1[ .-]?|1[ .-]|", r"(?:\(\d{3}\) ?|\d{3}[.-]|(?<=1 )\d{3} )\d{3}[ .-]\d{4}"),
+            Form(r"\+1[ .-]?|1[ .-]|", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"),
             Form(COUNTRY_CODE, r"(?:\(\d{1,4}\) ?)?\d(?:[ -]?\d){6,11}"),
         ],
         spelling.compact,
