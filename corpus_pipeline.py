@@ -4,6 +4,9 @@ Each stage takes the session, all documents that its predecessor kept and the fo
 the columns of ``documents``; extra columns of the input are dropped, and an input without rows gives none.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,9 @@ from wheelsdown.llm.pii import replace_personal_data
 from wheelsdown.llm.quality import assess_quality
 from wheelsdown.llm.queries import NEAR_DUPLICATES, mix_for_training, surrogate_key
 from wheelsdown.llm.simhash import drop_near_duplicates
-from wheelsdown.sources.workspace import materialize
+from wheelsdown.runtime import build_session
+from wheelsdown.sources.tables import write_table
+from wheelsdown.sources.workspace import job_scratch, new_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +58,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read again by the next."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read again by the next.
+
+    A stage's intermediate tables, among them the list of personal data, are removed once its result is stored.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = new_folder(spark, name)
+        with job_scratch(spark):
+            docs = write_table(stage(spark, docs, sf_dir), folder, mode="errorifexists")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and leave no intermediate table behind."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mixture")
+    args, spark = parser.parse_args(argv), build_session()
+    with job_scratch(spark):
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
