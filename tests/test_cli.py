@@ -14,8 +14,9 @@ def test_query(spark, sample_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/delay_by_hour"), DELAY_BY_HOUR, sample_dir)
 
 
-def test_merge(spark, sample_dir, tmp_path):
+def test_merge_and_compact(spark, sample_dir, tmp_path):
     assert cli.main(["merge", f"{sample_dir}/raw_flights.parquet", str(tmp_path)]) == 0
+    assert cli.main(["compact", str(tmp_path)]) == 0
     assert_matches_sql(read_dataset(spark, str(tmp_path)), CLEAN_RAW_FLIGHTS, sample_dir)
 
 

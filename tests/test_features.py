@@ -12,7 +12,7 @@ from wheelsdown.features.preprocessor import Preprocessor
 from wheelsdown.features.sets import FeatureSets
 from wheelsdown.operators.lookups import BROADCAST_LIMIT_SETTING
 from wheelsdown.operators.splits import Splits
-from wheelsdown.plans.prepare import prepare_features, verify_feature_count
+from wheelsdown.plans.prepare import prepare_features
 from wheelsdown.plans.score import vectorise_schedule
 from wheelsdown.queries.features_sql import PREPARE_FEATURE_SETS
 from wheelsdown.schema import DataError
@@ -85,9 +85,10 @@ def test_missing_columns_are_named(flights, tmp_path):
         vectorise_schedule(flights, str(tmp_path))
 
 
-def test_sets_with_another_number_of_slots_are_refused(sets):
+def test_sets_with_another_number_of_slots_are_refused(spark, sets, tmp_path):
+    replace(sets, rows=sets.rows.withColumn("ohe__airline", F.lit([0, 1]))).save(str(tmp_path))
     with pytest.raises(DataError, match="slots"):
-        verify_feature_count(replace(sets, rows=sets.rows.withColumn("ohe__airline", F.lit([0, 1]))))
+        FeatureSets.load(spark, str(tmp_path))
 
 
 def test_the_audit_fails_sets_that_were_fitted_on_all_months(flights):

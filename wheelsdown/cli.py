@@ -10,13 +10,16 @@ from wheelsdown.features.preprocessor import Preprocessor
 from wheelsdown.operators.splits import DEFAULT_SPLITS, SPLIT_NAMES, Splits
 from wheelsdown.plans.analyse import analyse_errors
 from wheelsdown.plans.merge import merge_deliveries
+from wheelsdown.plans.recalibrate import recalibrate
 from wheelsdown.plans.score import score_schedule
 from wheelsdown.plans.stages import STAGES, StagedRun
 from wheelsdown.plans.studies import STUDIES, run_study
 from wheelsdown.queries.catalog import QUERIES
 from wheelsdown.runtime import build_session
 from wheelsdown.schema import DataError
+from wheelsdown.sources.incremental import compact
 from wheelsdown.sources.tables import write_table
+from wheelsdown.sources.workspace import job_scratch
 from wheelsdown.streaming import dataset, monitors, schedule
 from wheelsdown.streaming.feeds import read_feed
 
@@ -52,6 +55,14 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     merge_deliveries(spark.read.parquet(args.input), args.output).orderBy("load_order", ascending=False).show()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    compact(spark, args.dataset)
+
+
+def _recalibrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    recalibrate(spark.read.parquet(args.input), args.model, args.output, args.tuning_month, args.judging_month).show()
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     score_schedule(spark.read.parquet(args.input), args.model, args.output)
 
@@ -62,8 +73,9 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = QUERIES[args.name](spark, args.tables)
-    (write_table(result, f"{args.output}/{args.name}") if args.output else result).show(args.show)
+    with job_scratch(spark):
+        result = QUERIES[args.name](spark, args.tables)
+        (write_table(result, f"{args.output}/{args.name}") if args.output else result).show(args.show)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,6 +130,17 @@ def build_parser() -> argparse.ArgumentParser:
     _add_folders(merge, "Parquet table of raw records")
     merge.set_defaults(handler=_merge)
 
+    snapshot = commands.add_parser("compact", help="snapshot a merged dataset, so that reads skip its change log")
+    snapshot.add_argument("dataset", help="output folder of merge")
+    snapshot.set_defaults(handler=_compact)
+
+    retune = commands.add_parser("recalibrate", help="give a saved model a new threshold and calibration")
+    _add_folders(retune, "Parquet table of flown flights")
+    retune.add_argument("--model", required=True, help="folder of a model bundle")
+    retune.add_argument("--tuning-month", type=int, required=True, help="the month to retune on")
+    retune.add_argument("--judging-month", type=int, required=True, help="the month to compare both versions on")
+    retune.set_defaults(handler=_recalibrate)
+
     score = commands.add_parser("score", help="score scheduled flights with a saved model")
     _add_folders(score, "Parquet table of scheduled flights")
     score.add_argument("--model", required=True, help="folder of a model bundle")

@@ -17,7 +17,8 @@ from wheelsdown.schema import FLIGHT_KEY, LABEL, MODEL_COLUMNS, SCHEDULE_TYPES
 
 def with_parsed_date(records: DataFrame) -> DataFrame:
     """Replace the date text of raw records by the day it names, null if it is unreadable."""
-    return records.withColumn("flight_date", parse_date(F.col("flight_date")))
+    # Spark would copy a plain column's regular expression into every filter on it; a generated one is computed once.
+    return records.withColumn("flight_date", F.explode(F.array(parse_date(F.col("flight_date")))))
 
 
 def row_rules() -> dict[str, Column]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wheelsdown.operators.cleaning import as_model_rows
 from wheelsdown.operators.duplicates import keep_first
-from wheelsdown.schema import FLIGHT_KEY, LABEL, SCHEDULE_TYPES
+from wheelsdown.schema import FLIGHT_KEY, LABEL, SCHEDULE_TYPES, DataError
 from wheelsdown.sources import files
 from wheelsdown.sources.tables import ddl, literal_table, write_table
 
@@ -71,6 +71,8 @@ def read_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact(spark: SparkSession, folder: str) -> None:
     """Write the current rows as a snapshot in files of a good size. The change log stays, as the history."""
+    if not files.exists(spark, f"{folder}/changes"):
+        raise DataError(f"{folder} holds no merged dataset")
     with files.Generations(spark, f"{folder}/snapshots").publish() as snapshot:
         files.write_json(spark, f"{snapshot}/deliveries.json", _delivery_folders(spark, folder))
         rows = _current_rows(spark, folder).hint("rebalance", "flight_month")
