@@ -13,7 +13,7 @@ from wheelsdown.evaluation.comparison import compare_models
 from wheelsdown.features.categories import CategoryHistory
 from wheelsdown.features.sets import FeatureSets
 from wheelsdown.models.training import TrainingSet
-from wheelsdown.operators.lookups import BROADCAST_LIMIT_SETTING
+from wheelsdown.operators.lookups import BROADCAST_LIMIT_SETTING, join_on_hot_key
 from wheelsdown.operators.ordering import ValueRanges
 from wheelsdown.queries.catalog import QUERIES
 from wheelsdown.runtime import cached
@@ -75,6 +75,16 @@ def test_only_the_lookup_that_is_too_large_is_shuffled(spark, sample_dir, plan_o
     assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (1, 4)
 
 
+def test_a_hot_key_is_spread_when_its_lookup_is_too_large_to_broadcast(spark):
+    rows, lookup = spark.range(9000).selectExpr("id", "LEAST(id, 99) AS key"), spark.range(1, 200).toDF("key")
+    settings = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        sizes = join_on_hot_key(rows, lookup, "key", spread_by="id").groupBy(F.spark_partition_id()).count()
+        n_rows, most_in_a_task = sizes.agg(F.sum("count"), F.max("count")).first()
+    assert n_rows == 8999
+    assert most_in_a_task < n_rows / 2
+
+
 def test_the_holdout_is_drawn_without_computing_the_features_again(spark, sample_dir, plan_of):
     train = TrainingSet.of(FeatureSets.build(read_table(spark, sample_dir, "flights")))
     plan = plan_of(train.with_holdout(seed=1).rows)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wheelsdown.runtime import shuffle_width
 from wheelsdown.sources.workspace import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.wheelsdown.broadcastLimitBytes"
@@ -27,7 +28,24 @@ def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(table) if n_bytes <= broadcast_limit(table.sparkSession) else table.hint("merge")
 
 
+def _measured(table: DataFrame) -> tuple[DataFrame, int]:
+    stored = checkpoint(table)
+    return stored, stored.agg(size_in_bytes()).first()[0]
+
+
 def as_lookup(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, measure it and pick the way it is joined by that size."""
-    stored = checkpoint(table)
-    return broadcast_if_small(stored, stored.agg(size_in_bytes()).first()[0])
+    return broadcast_if_small(*_measured(table))
+
+
+def join_on_hot_key(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join with a lookup that is broadcast up to the limit, and salted by the column ``spread_by`` beyond.
+
+    This is for results that are next grouped or joined by the same key, where adaptive execution splits no hot key.
+    """
+    stored, n_bytes = _measured(table)
+    if n_bytes <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(stored), key)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows.sparkSession))))
+    copies = salted.select(key, "salt").distinct().join(stored.hint("merge"), key)
+    return salted.join(copies.hint("merge"), [key, "salt"]).drop("salt")
