@@ -26,7 +26,10 @@ ITEMS = {
     701: "",
     702: "four words are few",
 }
+# One word changed, in items that are just long enough to stay similar.
+EDITS = [(length, place) for length in range(29, 80) for place in range(4, length - 4, 9)]
 DOCS = {
+    **{2000 + i: f"{prose(i % 7, 0)} {with_word(ITEMS[n], at, str(i))}" for i, (n, at) in enumerate(EDITS)},
     **{length: f"{prose(length % 13, 0)} {ITEMS[length]}\n{prose(length % 3, 1)}" for length in LENGTHS},
     1000: f"{prose(9, 2)} {with_word(ITEMS[70], 35)}",
     1001: with_word(ITEMS[400], 200, "two more"),
@@ -67,6 +70,11 @@ def test_edited_copies_are_found_down_to_the_limit(found):
     assert found(1003) == found(1004) == [[]]
 
 
+def test_the_radius_reaches_nearly_all_copies_with_a_changed_word(found):
+    recall = sum(bool(found(2000 + i)[0]) for i in range(len(EDITS))) / len(EDITS)
+    assert recall >= 0.9
+
+
 def test_an_instruction_that_many_items_share_weighs_little(found):
     assert found(1005) == [[]]
     assert found(1006) == [[(503, 1.0, 0)]]

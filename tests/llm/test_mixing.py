@@ -10,6 +10,7 @@ from tests.llm.corpora import ODD_ROWS, prose, read_rows, table
 from tests.tables import session_settings
 from wheelsdown.llm import queries
 from wheelsdown.llm.mixing import ANY, Recipe, leaf_budgets, mix_sources
+from wheelsdown.operators.lookups import BROADCAST_LIMIT_SETTING
 from wheelsdown.sources.tables import literal_table
 
 LEAVES = {("a", "x"): 10, ("a", "y"): 100, ("a", None): 100, ("b", "x"): 1000, ("b", "y"): 1000, ("c", "x"): 1000}
@@ -44,8 +45,8 @@ def test_each_leaf_takes_the_token_prefix_of_its_seeded_epochs(spark):
         taken[lang] += size
     assert {epoch for _, _, _, epoch, *_ in expected} == {0, 1, 2, 3}
 
-    for n_partitions in ("3", "40"):
-        with session_settings(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+    for n_partitions, limit in (("3", "0"), ("40", "1000000")):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": n_partitions, BROADCAST_LIMIT_SETTING: limit}):
             assert_rows(mix_sources(docs, recipe, keep=["doc_id", "path", "epoch"]), expected)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from wheelsdown.llm.batches import chunks
 from wheelsdown.llm.html.tokens import TEXT, frame_credits, tokenize
-from wheelsdown.operators.lookups import as_lookup
+from wheelsdown.operators.lookups import as_lookup, join_on_hot_key
 from wheelsdown.sources.workspace import materialize
 
 SKELETONS = (
@@ -80,8 +80,8 @@ def _equivalence_classes(skeletons: DataFrame, min_pages: int, min_share: float)
         )
         .where(F.col("n_pages") >= min_pages)
     )
-    hosts = as_lookup(skeletons.groupBy("host").agg(F.count("*").alias("host_pages")))
-    frequent = vectors.join(hosts, "host").where(F.col("n_pages") >= min_share * F.col("host_pages"))
+    hosts = skeletons.groupBy("host").agg((min_share * F.count("*")).alias("enough_pages"))
+    frequent = join_on_hot_key(vectors, hosts, "host", spread_by="token").where("n_pages >= enough_pages")
     classes = frequent.groupBy("host", "class_id", "n_pages", "n_occurrences").agg(
         F.collect_list("token").alias("members")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wheelsdown.llm.corpus import ID_ONLY, carried_columns
-from wheelsdown.operators.lookups import as_lookup
+from wheelsdown.operators.lookups import join_on_hot_key
 from wheelsdown.runtime import shuffle_width
 from wheelsdown.sources.workspace import materialize
 
@@ -78,7 +78,8 @@ def mix_sources(
     plan = leaf_budgets(leaves, recipe).selectExpr(
         "path", "int(budget div leaf_tokens) AS last_epoch", "budget % leaf_tokens AS remainder"
     )
-    return _token_prefixes(sized.join(as_lookup(plan), "path"), recipe.seed).select("carried.*", *RESULT_COLUMNS)
+    planned = join_on_hot_key(sized, plan, "path", spread_by="identity")
+    return _token_prefixes(planned, recipe.seed).select("carried.*", *RESULT_COLUMNS)
 
 
 def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
@@ -144,7 +145,7 @@ def _token_prefixes(planned: DataFrame, seed: int) -> DataFrame:
         .where(F.col("needed").between(0, F.col("n_tokens") - 1))
         .select("path", F.col("range_no").alias("cut_range"), "needed")
     )
-    ranged = ranged.join(as_lookup(cuts), "path")
+    ranged = join_on_hot_key(ranged, cuts, "path", spread_by="identity")
 
     n_epochs = F.col("last_epoch") + (F.col("range_no") < F.col("cut_range")).cast("int")
     epochs = F.explode(F.when(n_epochs > 0, F.sequence(F.lit(0), n_epochs - 1)))
