@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from wheelsdown.llm.batches import annotate
 from wheelsdown.llm.corpus import ID_ONLY
-from wheelsdown.operators.ordering import top_per_group
 from wheelsdown.schema import DataError
 from wheelsdown.sources.workspace import checkpoint
 
@@ -36,16 +35,19 @@ def fit_dictionaries(labelled: DataFrame, sample_texts: int = 400, excerpt_chars
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     texts = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    sample = checkpoint(top_per_group(texts.select("lang", "draw").distinct(), ["lang"], ["draw"], sample_texts))
-    n_languages = sample.select("lang").distinct().count()
+    # The n-th smallest of some slots' minima is just above the n-th smallest hash, and no language meets in one task.
+    minima = texts.groupBy("lang", F.pmod("draw", F.lit(4 * sample_texts))).agg(F.min("draw").alias("draw"))
+    cut_off = F.get(F.sort_array(F.collect_list("draw")), sample_texts - 1)
+    cut_offs = checkpoint(minima.groupBy("lang").agg(cut_off.alias("cut_off")))
+    n_languages = cut_offs.count()
     if n_languages > MAX_LANGUAGES:
         raise DataError(f"found {n_languages} languages, expected at most {MAX_LANGUAGES}")
 
+    sample = texts.join(F.broadcast(cut_offs), "lang").where("cut_off IS NULL OR draw <= cut_off")
     middle = F.greatest(F.lit(1), ((F.length("text") - excerpt_chars) / 2).cast("int"))
-    excerpt = F.substring("text", middle, F.lit(excerpt_chars))
-    excerpts = texts.join(F.broadcast(sample), ["lang", "draw"]).select("lang", F.struct("draw", excerpt.alias("text")))
-    in_order = F.sort_array(F.collect_set("excerpt"))["text"]
-    contents = excerpts.toDF("lang", "excerpt").groupBy("lang").agg(F.array_join(in_order, " ")).collect()
+    excerpt = F.struct("draw", F.substring("text", middle, excerpt_chars).alias("text"))
+    in_order = F.slice(F.sort_array(F.collect_set(excerpt)), 1, sample_texts)["text"]
+    contents = sample.groupBy("lang").agg(F.array_join(in_order, " ")).collect()
     return {lang: _normalize(pa.array([content]))[0] for lang, content in contents}
 
 
