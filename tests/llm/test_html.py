@@ -41,6 +41,8 @@ LONE_PAGES = {
        <aside>Related</aside><ul><li><a href=x>One</a><li>Two</ul><p hidden>Hidden</p><button>Share</button>
        <section class=comments><article><p>A comment that is much longer than the article</article></section>
        </article></main></form>""": "Headline Text on. One Two",
+    f"&#{'0' * 5000}65; &#{'9' * 5000};": "A \ufffd",
+    f"<p title='not hidden'>shown<p{' hidden' * 20_000} \">gone": "shown",
     "<div>" * 3000 + "deep": "deep",
     "<article>" + "<p>word</p>" * 20_000: " ".join(["word"] * 20_000),
 }

@@ -60,12 +60,16 @@ def test_the_mixture_spends_its_budget_on_the_cleaned_texts(results):
 
 @pytest.mark.parametrize(
     ("name", "dropped"),
-    [("near_duplicates", [(-1, None), (-2, ""), (None, None)]), ("decontamination", []), ("personal_data", [])],
+    [
+        ("near_duplicates", [(-1, None), (-2, ""), (None, None), (-5, prose(60, "repeated"))]),
+        ("decontamination", []),
+        ("personal_data", []),
+    ],
 )
 def test_later_stages_take_odd_rows_that_the_first_would_have_dropped(spark, tmp_path, name, dropped):
     folder = write_tables(tmp_path, documents=ODD_ROWS, benchmark=[(1, ITEM)])
     kept = dict(corpus_pipeline.STAGES)[name](spark, read_corpus_table(spark, folder, "documents"), folder)
-    assert_rows(kept, [(*row, None, None, None) for row in ODD_ROWS if row not in dropped])
+    assert_rows(kept, [(*row, None, None, None) for row in (Counter(ODD_ROWS) - Counter(dropped)).elements()])
 
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):

@@ -21,7 +21,9 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 NAMING_ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
-HIDING_ATTRIBUTE = re.compile(r"""\shidden(?![\w-])(?=[^"]*(?:"[^"]*"[^"]*)*$)|display\s*:\s*none""", re.IGNORECASE)
+HIDING_ATTRIBUTE = re.compile(r"""^(?:"[^"]*"|'[^']*'|[^"'])*?\shidden(?![\w-])|display\s*:\s*none""", re.IGNORECASE)
+# Python refuses to read numbers of thousands of digits. Eight are already beyond the last code point.
+ENDLESS_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 # Words in class names, ids and ARIA roles that announce what surrounds an article.
 FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
@@ -57,6 +59,7 @@ class Element:
     outer_frame: Self | None = None
     article: Self | None = None
     """The nearest ``article`` or ``main`` element above this one."""
+    wraps_article: bool = False
     n_unnamed: int = 0
 
     @property
@@ -64,13 +67,6 @@ class Element:
         """This element if it is a frame, else the nearest frame above it."""
         return self if self.tag in FRAME_TAGS else self.outer_frame
 
-    def upwards(self) -> Iterator[Self]:
-        """This element and all above it."""
-        element = self
-        while element:
-            yield element
-            element = element.parent
-
 
 class Block(NamedTuple):
     """A run of text between block boundaries. ``n_prose`` counts its characters outside links."""
@@ -130,7 +126,7 @@ class _Reader:
         self.in_link = False
 
     def add_text(self, text: str) -> None:
-        self.pieces.append(html.unescape(text))
+        self.pieces.append(html.unescape(ENDLESS_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
         if not self.in_link:
             self.n_prose += len(self.pieces[-1].strip())
 
@@ -191,8 +187,9 @@ class _Reader:
 
         # Whatever its name, nothing that wraps the main element or the article with the headline is furniture.
         wrapped = self.current if tag == "main" else self.current.article if tag == "h1" else None
-        for element in wrapped.upwards() if wrapped else ():
-            element.is_furniture = False
+        while wrapped and not wrapped.wraps_article:
+            wrapped.wraps_article, wrapped.is_furniture = True, False
+            wrapped = wrapped.parent
 
     def _close(self) -> str:
         self._end_block()
