@@ -28,14 +28,15 @@ def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(table) if n_bytes <= broadcast_limit(table.sparkSession) else table.hint("merge")
 
 
-def _measured(table: DataFrame) -> tuple[DataFrame, int]:
+def measured(table: DataFrame) -> tuple[DataFrame, int]:
+    """Compute ``table`` once, and return it with its size in bytes."""
     stored = checkpoint(table)
     return stored, stored.agg(size_in_bytes()).first()[0]
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, measure it and pick the way it is joined by that size."""
-    return broadcast_if_small(*_measured(table))
+    return broadcast_if_small(*measured(table))
 
 
 def join_on_hot_key(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -43,7 +44,7 @@ def join_on_hot_key(rows: DataFrame, table: DataFrame, key: str, spread_by: str)
 
     This is for results that are next grouped or joined by the same key, where adaptive execution splits no hot key.
     """
-    stored, n_bytes = _measured(table)
+    stored, n_bytes = measured(table)
     if n_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(stored), key)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows.sparkSession))))
