@@ -125,8 +125,16 @@ def test_window_fingerprints_are_bitwise_majorities_in_code_that_the_jvm_compile
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
-@pytest.mark.parametrize(("index", "broadcast_limit"), [(HammingIndex(), "67108864"), (HammingIndex(4, 5), "0")])
-def test_the_index_finds_every_fingerprint_within_the_radius(spark, index, broadcast_limit):
+@pytest.mark.parametrize(
+    ("index", "broadcast_limit", "shuffles_probes"),
+    [
+        pytest.param(HammingIndex(), "67108864", False, id="the index flips"),
+        pytest.param(HammingIndex(), "4000", False, id="the probes flip"),
+        pytest.param(HammingIndex(), "0", True, id="nothing is broadcast"),
+        pytest.param(HammingIndex(4, 5), "0", True, id="exact blocks"),
+    ],
+)
+def test_the_index_finds_every_fingerprint_within_the_radius(spark, index, broadcast_limit, shuffles_probes, capsys):
     draw = random.Random(7)
     centres = [draw.getrandbits(64) for _ in range(5)]
     flipped = [sum(1 << bit for bit in draw.sample(range(64), number % 10)) for number in range(500)]
@@ -140,3 +148,5 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark, index, broad
         )
     expected = [(number, number // 100) for number in range(500) if number % 10 <= index.radius]
     assert_rows(pairs.select("probe", "centre").distinct(), expected)
+    pairs.explain()
+    assert ("SortMergeJoin" in capsys.readouterr().out) == shuffles_probes

@@ -16,6 +16,7 @@ from wheelsdown.operators.lookups import BROADCAST_LIMIT_SETTING
 FORMATS = {
     "Ada.Lee7@Mail.example.org": ("email", r"[A-Z][a-z]{2}\.[A-Z][a-z]{2}\d@[A-Z][a-z]{3}\.[a-z]{7}\.org"),
     "<иван@пример.рф>": ("email", r"<[а-я]{4}@[а-я]{6}\.рф>"),
+    "ნინო@ფოსტა.გე": ("email", r"[ა-ჰ]{4}@[ა-ჰ]{5}\.გე"),
     "联系ada@example.com。": ("email", r"联系[a-z]{3}@[a-z]{7}\.com。"),
     "+1 (202) 555-0143": ("phone", r"\+1 \([2-9]\d\d\) \d{3}-\d{4}"),
     "202.555.0143": ("phone", r"[2-9]\d\d\.\d{3}\.\d{4}"),
@@ -31,6 +32,7 @@ FORMATS = {
     "ghp_MadeUpForTheTest00": ("secret", r"ghp_[A-Z][a-z]{3}[A-Z][a-zA-Z]{11}\d\d"),
     "Dr. O'Brien-Smith": ("name", r"Dr\. [A-Z]'[A-Z][a-z]{4}-[A-Z][a-z]{4}"),
     "Ольга Петрова": ("name", "[А-Я][а-я]+ [А-Я][а-я]{3}ова"),
+    "Dr. Հակոբյան": ("name", r"Dr\. [Ա-Ֆ][ա-ֆ]{7}"),
     "Γεώργιος Παππάδης": ("name", "[Α-Ω][ά-ώ]+ [Α-Ω][ά-ώ]{5}ης"),
 }
 STORY = "Mary Quill met Mr Quill and John Q. Tarn. Later Mary left; Tarn's quill stayed. Maryland is far."

@@ -8,7 +8,7 @@ from itertools import combinations, count, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wheelsdown.operators.lookups import as_lookup
+from wheelsdown.operators.lookups import broadcast_if_small, broadcast_limit, measured
 
 BITS = 64
 
@@ -45,7 +45,7 @@ class HammingIndex:
     """Finds all pairs of fingerprints within ``radius`` bits.
 
     Fingerprints are cut into blocks. If two differ in at most ``radius`` bits, some block differs in at most
-    ``radius // n_blocks``. The index lists each block under all values that near, so one exact probe per block is
+    ``radius // n_blocks``. One side lists each block under all values that near, so an equi-join on the blocks is
     certain to meet every fingerprint within the radius.
     """
 
@@ -57,20 +57,49 @@ class HammingIndex:
             raise ValueError(f"invalid settings: {self}")
 
     def search(self, probes: DataFrame, indexed: DataFrame, within: str) -> DataFrame:
-        """Join rows with an equal ``within`` and a near ``fingerprint``. A pair may come once for each block."""
-        entries = self._keyed(indexed, within, self.radius // self.n_blocks).drop(within)
-        index = as_lookup(entries.withColumnRenamed("fingerprint", "indexed_fingerprint"))
-        distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed_fingerprint")))
-        return self._keyed(probes, within, 0).join(index, "block_key").where(distance <= self.radius).drop("block_key")
-
-    def _keyed(self, rows: DataFrame, within: str, max_flips: int) -> DataFrame:
-        """A row for each block and each way to flip up to ``max_flips`` of its bits."""
-        variants = [
-            F.struct(_bit_mask(range(low, high)).alias("block_mask"), _bit_mask(flipped).alias("flip_mask"))
+        """Join rows with an equal ``within`` and a near ``fingerprint``. A pair may come once for each block.
+
+        The index holds nothing but the distinct fingerprints; their other columns are joined to the few hits.
+        """
+        indexed, n_bytes = measured(indexed)
+        index, probe_flips = self._index(indexed.select(within, "fingerprint").distinct(), within)
+        distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("near")))
+        hits = self._keyed(probes, within, probe_flips).join(index, "block_key").where(distance <= self.radius)
+        owners = broadcast_if_small(indexed.withColumnRenamed("fingerprint", "near"), n_bytes)
+        return hits.join(owners, [within, "near"]).drop("block_key", "near")
+
+    def _index(self, fingerprints: DataFrame, within: str) -> tuple[DataFrame, int]:
+        """The lookup from ``block_key`` to the fingerprints ``near`` it, and the bit flips left to the probes.
+
+        Flipping on the index's side takes the fewest probes but multiplies its size. If that alone would keep it from
+        being broadcast, the probes do the flipping, which costs far less than shuffling them. The pairs are the same.
+        """
+
+        def entries(flips: int) -> DataFrame:
+            return self._keyed(fingerprints, within, flips).select("block_key", F.col("fingerprint").alias("near"))
+
+        max_flips = self.radius // self.n_blocks
+        plain, plain_bytes = measured(entries(0))
+        flipped_bytes = plain_bytes * len(self._variants(max_flips)) // self.n_blocks
+        if plain_bytes <= broadcast_limit(fingerprints.sparkSession) < flipped_bytes:
+            return F.broadcast(plain), max_flips
+        return broadcast_if_small(entries(max_flips), flipped_bytes), 0
+
+    def _variants(self, max_flips: int) -> list[tuple[range, tuple[int, ...]]]:
+        """The bits of each block, with each way to choose up to ``max_flips`` of them."""
+        return [
+            (range(low, high), flipped)
             for low, high in pairwise(BITS * block // self.n_blocks for block in range(self.n_blocks + 1))
             for n_flips in range(max_flips + 1)
             for flipped in combinations(range(low, high), n_flips)
         ]
+
+    def _keyed(self, rows: DataFrame, within: str, max_flips: int) -> DataFrame:
+        """A row with a ``block_key`` for each block and each way to flip up to ``max_flips`` of its bits."""
+        variants = [
+            F.struct(_bit_mask(bits).alias("block_mask"), _bit_mask(flipped).alias("flip_mask"))
+            for bits, flipped in self._variants(max_flips)
+        ]
         block = F.col("fingerprint").bitwiseAND(F.col("block_mask")).bitwiseXOR(F.col("flip_mask"))
         key = F.xxhash64(within, "block_mask", block)
         return rows.select("*", F.inline(F.array(*variants))).select(*rows.columns, key.alias("block_key"))

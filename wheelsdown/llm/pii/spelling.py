@@ -16,6 +16,10 @@ LETTERS_AND_DIGITS = (
     ("[άέήίόύώ]", "άέήίόύώ"),
     ("[αεηιουω]", "αεηιουω"),
     (r"\p{IsGreek}", "βγδζθκλμνπρτφχ"),
+    ("[աեէըիոօ]", "աեըիոօ"),
+    (r"\p{IsArmenian}", "բգդզթլկհմնպսվտր"),
+    ("[აეიოუ]", "აეიოუ"),
+    (r"\p{IsGeorgian}", "ბგდვზთკლმნპრსტ"),
     (r"\p{L}", "bcdfghjklmnprstvwz"),
     (r"\p{N}", "0123456789"),
 )
