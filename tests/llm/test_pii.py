@@ -26,6 +26,9 @@ FORMATS = {
     "2001:DB8::8A2E:7334": ("ipv6", r"\d{4}:[A-F]{2}\d::\d[A-F]\d[A-F]:\d{4}"),
     "4111 1111 1111 1111": ("card", r"4\d{3}( \d{4}){3}"),
     "4111111111111111": ("card", r"4\d{15}"),
+    "3782 822463 10005": ("card", r"3\d{3} \d{6} \d{5}"),
+    "9792-0000-0000-0003": ("card", r"9\d{3}(-\d{4}){3}"),
+    "0111111111111119": ("card", r"0\d{15}"),
     "DE89 3704 0044 0532 0130 00": ("iban", r"DE\d\d( \d{4}){4} \d\d"),
     "123-45-6789": ("ssn", r"\d{3}-\d\d-\d{4}"),
     'auth_token = "0123456789abcdef"': ("secret", r'auth_token = "\d{10}[a-f]{6}"'),
@@ -37,6 +40,8 @@ FORMATS = {
 }
 STORY = "Mary Quill met Mr Quill and John Q. Tarn. Later Mary left; Tarn's quill stayed. Maryland is far."
 HARMLESS = "Order 4111111111111112 of 2024-05-17, version 1.2.3.4.5, 999.1.1.1, pi 3.4111111111111111, 12:30:45. Mary"
+# A timestamp, an ISBN-like number and a placeholder, all of which happen to pass the Luhn check.
+NO_CARDS = "At 1700000000004 see 9780000000008, or type 0000 0000 0000 0000"
 # Almost all surnames of this shape, so that most must look for room in another.
 CROWDED = [consonant + vowel for consonant, vowel in product("BCDFGHJKLNPRSTVW", "aeiou")]
 ROWS = [
@@ -45,6 +50,7 @@ ROWS = [
     (101, HARMLESS),
     (102, f"{HARMLESS} {prose(20_000, 0)} ADA.LEE7@MAIL.EXAMPLE.ORG"),
     (103, ", ".join(f"Mrs {surname}" for surname in CROWDED)),
+    (104, NO_CARDS),
     (None, "192.0.2.17"),
     *ODD_ROWS,
 ]
@@ -101,7 +107,7 @@ def test_a_crowded_format_still_has_no_collision(new):
 
 
 def test_other_texts_stay_as_they_are(rows):
-    untouched = [HARMLESS, *(text for _, text in ODD_ROWS)]
+    untouched = [HARMLESS, NO_CARDS, *(text for _, text in ODD_ROWS)]
     assert len(rows) == len(ROWS)
     assert [row.n_replaced for row in rows if row.original == STORY] == [7, 7]
     assert all(row[1:] == (row.original, 0, []) for row in rows if row.original in untouched)

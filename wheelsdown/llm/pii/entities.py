@@ -149,7 +149,12 @@ PATTERNED_KINDS = (
     ),
     Kind(
         "card",
-        [Form("", r"(?=[2-6])(?<!\d\.)\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})")],
+        [
+            # Travel, fuel and national cards use the first digits that banks don't. At lengths other than the usual
+            # sixteen, such numbers are more often timestamps and ISBNs.
+            Form("", r"(?=\d)(?<!\d\.)(?!0000[ -]?0000)\d{4}(?:\d{12}|(?:[ -]\d{4}){3})"),
+            Form("", r"(?=[2-6])(?<!\d\.)\d{4}(?:\d{9,15}|[ -]\d{6}[ -]\d{5})"),
+        ],
         spelling.compact,
         _invent_card,
         spelling.in_layout_of,
