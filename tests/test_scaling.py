@@ -13,7 +13,7 @@ from wheelsdown.evaluation.comparison import compare_models
 from wheelsdown.features.categories import CategoryHistory
 from wheelsdown.features.sets import FeatureSets
 from wheelsdown.models.training import TrainingSet
-from wheelsdown.operators.lookups import BROADCAST_LIMIT_SETTING, join_on_hot_key
+from wheelsdown.operators.lookups import BROADCAST_LIMIT_SETTING, join_on_hot_key, left_join_sparse
 from wheelsdown.operators.ordering import ValueRanges
 from wheelsdown.queries.catalog import QUERIES
 from wheelsdown.runtime import cached
@@ -130,3 +130,22 @@ def test_tasks_that_fail_midway_change_no_result(spark, sample_dir, job):
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING)
     assert all(f"{shared}/numbers-" in path for path in materialize(spark.range(3), "numbers").inputFiles())
+
+
+@pytest.mark.parametrize("limit", [0, 100, 5_000, 1_000_000])
+def test_a_sparse_join_equals_a_left_join_however_crowded_its_filter(spark, limit):
+    rows = spark.range(3_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id > 9 THEN id END AS key")
+    table = spark.range(0, 4_000, 7).selectExpr("NULLIF(id, 0) AS key", "EXPLODE(ARRAY('a', 'b')) AS finding")
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        joined, expected = left_join_sparse(rows, table, "key"), rows.join(table, "key", "left")
+    assert joined.dtypes == expected.dtypes
+    assert_rows(joined, expected.collect())
+
+
+def test_a_sparse_join_leaves_almost_all_rows_without_a_match_in_their_partition(spark):
+    rows = spark.range(0, 20_000, numPartitions=1).toDF("key")
+    table = spark.range(0, 20_000, 50).selectExpr("id AS key", "'found' AS finding")
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "5000"}):
+        joined = left_join_sparse(rows, table, "key")
+    sizes = joined.select(F.spark_partition_id().alias("partition")).groupBy("partition").count()
+    assert 0.97 * 19_600 < sizes.agg(F.max("count")).first()[0] <= 19_600

@@ -1,5 +1,7 @@
 """Size checks for lookup tables that are usually tiny but grow with the data."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from wheelsdown.sources.workspace import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.wheelsdown.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# A Bloom filter is a table of numbered 64-bit words. At this load about one in a hundred absent keys passes it.
+BLOOM_BYTES_PER_WORD, BLOOM_KEYS_PER_WORD, BLOOM_BITS_PER_KEY = 32, 4, 3
+
 
 def size_in_bytes() -> Column:
     """An aggregate for a table's size: the length of its rows as JSON, which errs on the large side."""
@@ -39,6 +44,33 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return broadcast_if_small(*measured(table))
 
 
+def left_join_sparse(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join for large rows of which only a small share has a match, such as texts and the findings about them.
+
+    Beyond the limit, a Bloom filter of the table's keys is broadcast in its place, and only the rows that pass it are
+    shuffled; for this ``rows`` is read twice. The filter is held to the limit too. The more keys crowd into it, the
+    more rows pass in vain, which changes no result.
+    """
+    stored, n_bytes = measured(table)
+    limit = broadcast_limit(rows.sparkSession)
+    if n_bytes <= limit:
+        return rows.join(F.broadcast(stored), key, "left")
+
+    n_words = max(1, min(stored.count() // BLOOM_KEYS_PER_WORD, limit // BLOOM_BYTES_PER_WORD))
+    word_no, bits = F.pmod(F.xxhash64(key), F.lit(n_words)).alias("bloom_word_no"), _bloom_bits(key)
+    words = stored.groupBy(word_no).agg(F.bit_or(bits).alias("bloom_word"))
+    probed = rows.select("*", word_no).join(F.broadcast(words), "bloom_word_no", "left")
+    passes = F.col("bloom_word").bitwiseAND(bits).eqNullSafe(bits)
+    candidates, unmatched = (probed.where(side).drop(*words.columns) for side in (passes, ~passes))
+    return candidates.join(stored.hint("merge"), key, "left").unionByName(unmatched, allowMissingColumns=True)
+
+
+def _bloom_bits(key: str) -> Column:
+    """The bits that a key sets in its word."""
+    places = (F.pmod(F.hash(key, F.lit(number)), F.lit(64)) for number in range(BLOOM_BITS_PER_KEY))
+    return reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), place) for place in places))
+
+
 def join_on_hot_key(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """An inner join with a lookup that is broadcast up to the limit, and salted by the column ``spread_by`` beyond.
 
