@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_ROWS, prose, write_tables
+from tests.tables import session_settings
 from wheelsdown.llm.corpus import CORPUS_TYPES, read_corpus_table
+from wheelsdown.operators.lookups import BROADCAST_LIMIT_SETTING
 from wheelsdown.sources.workspace import materialize
 
 ITEM = prose(30, "item")
@@ -72,6 +74,14 @@ def test_later_stages_take_odd_rows_that_the_first_would_have_dropped(spark, tmp
     assert_rows(kept, [(*row, None, None, None) for row in (Counter(ODD_ROWS) - Counter(dropped)).elements()])
 
 
+@pytest.mark.parametrize("stage_no", [1, 2, 3])
+def test_stages_keep_the_same_rows_when_their_findings_are_too_many_to_broadcast(spark, results, tmp_path, stage_no):
+    (earlier, _), (name, stage) = corpus_pipeline.STAGES[stage_no - 1 : stage_no + 1]
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        kept = stage(spark, results[earlier], write_tables(tmp_path, benchmark=[(1, ITEM)]))
+        assert_rows(kept, results[name].collect())
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     corpus_pipeline.main([write_tables(tmp_path), f"{tmp_path}/mixture"])
     assert spark.read.parquet(f"{tmp_path}/mixture").isEmpty()

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheelsdown.operators.lookups import as_lookup
+from wheelsdown.operators.lookups import as_lookup, left_join_sparse
 from wheelsdown.sources.tables import with_types
 
 CORPUS_TYPES = {
@@ -34,10 +34,15 @@ def carried_columns(keep: Iterable[str], results: Iterable[str]) -> list[str]:
     return [name for name in dict.fromkeys(keep) if name.lower() not in replaced]
 
 
+def ids_with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Every document's ``doc_id``, beside the row of ``findings`` with its ``row_key``. No text is shuffled."""
+    return docs.select("doc_id", row_key().alias("row_key")).join(as_lookup(findings), "row_key", "left")
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, carried: Sequence[str]) -> DataFrame:
     """Every document's ``text`` and the struct ``carried``, beside the row of ``findings`` with its ``row_key``.
 
-    Few documents have findings, so as long as those are measured to be small the texts aren't shuffled.
+    Few documents have findings, so the texts of most others stay where they are, even if those can't be broadcast.
     """
     rows = docs.select(F.struct(*carried).alias("carried"), "text", row_key().alias("row_key"))
-    return rows.join(as_lookup(findings), "row_key", "left")
+    return left_join_sparse(rows, findings, "row_key")

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wheelsdown.llm.corpus import ID_ONLY, row_key, with_findings
+from wheelsdown.llm.corpus import ids_with_findings, row_key, with_findings
 from wheelsdown.llm.hamming import HammingIndex, with_majority
 from wheelsdown.llm.passages import compare_passages, plain_words, shingles, word_hashes
 from wheelsdown.operators.lookups import as_lookup
@@ -45,8 +45,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, settings: Decont
     searched once and all reported.
     """
     findings = _findings(docs, benchmark, settings or Decontamination())
-    return with_findings(docs, findings, ID_ONLY).select(
-        "carried.*",
+    return ids_with_findings(docs, findings).select(
+        "doc_id",
         F.col("matches").isNotNull().alias("is_contaminated"),
         F.coalesce("matches", F.array()).alias("matches"),
     )

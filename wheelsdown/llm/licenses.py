@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheelsdown.llm.corpus import ID_ONLY, row_key, with_findings
+from wheelsdown.llm.corpus import ids_with_findings, row_key
 from wheelsdown.llm.license_templates import TEMPLATES
 from wheelsdown.llm.passages import compare_passages, plain_words, shingles, word_hashes
 from wheelsdown.operators.lookups import as_lookup
@@ -60,8 +60,8 @@ def scan_licenses(
     known = _template_table(docs.sparkSession, templates)
     wanted = known.select("sought", "license", F.array_distinct(shingles("words", SHINGLE_WORDS)).alias("wanted"))
     passages = compare_passages(docs, _hits(docs, known, bands or Bands()), wanted, SHINGLE_WORDS)
-    return with_findings(docs, _verified(passages, min_containment), ID_ONLY).select(
-        "carried.*",
+    return ids_with_findings(docs, _verified(passages, min_containment)).select(
+        "doc_id",
         F.coalesce(F.sort_array(F.array_distinct("matches.license")), F.array()).alias("licenses"),
         F.coalesce("matches", F.array()).alias("matches"),
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wheelsdown.llm.batches import Words, annotate, hash_spans, offsets_of
 from wheelsdown.llm.components import connected_components
-from wheelsdown.llm.corpus import row_key
+from wheelsdown.llm.corpus import row_key, with_findings
 from wheelsdown.operators.lookups import as_lookup
 from wheelsdown.operators.ordering import top_per_group
 from wheelsdown.runtime import shuffle_width
@@ -58,16 +58,14 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash | None = None) -> D
 def drop_near_duplicates(docs: DataFrame, settings: SimHash | None = None) -> DataFrame:
     """Keep exactly one row of each group, with all its columns: that with the smallest id, null ids last.
 
-    Rows that tie on the id are decided by a hash of their contents. Documents without a near duplicate aren't shuffled
-    as long as the list of the others is small enough to broadcast.
+    Rows that tie on the id are decided by a hash of their contents. Few texts without a near duplicate are shuffled.
     """
     members = _with_first_member(_groups(docs, settings or SimHash()))
     stays = F.col("row_key") == F.col("first")
     verdicts = members.where(F.col("n_members") > 1).select("row_key", stays.alias("stays"))
-    rows = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
-    judged = rows.join(as_lookup(verdicts.distinct()), "row_key", "left")
-    firsts = top_per_group(judged.where("stays"), ["row_key"], [F.xxhash64(F.to_json("row"))], 1)
-    return judged.where(F.col("stays").isNull()).unionByName(firsts).select("row.*")
+    judged = with_findings(docs, verdicts.distinct(), ["*"]).drop("text")
+    firsts = top_per_group(judged.where("stays"), ["row_key"], [F.xxhash64(F.to_json("carried"))], 1)
+    return judged.where(F.col("stays").isNull()).unionByName(firsts).select("carried.*")
 
 
 def close_pairs(fingerprints: DataFrame, settings: SimHash) -> DataFrame:

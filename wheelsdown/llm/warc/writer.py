@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wheelsdown.llm.batches import chunks
 from wheelsdown.llm.warc.records import GZIP_WBITS, PAGE_ID_FIELD, RECORD_END
-from wheelsdown.operators.lookups import as_lookup
+from wheelsdown.operators.lookups import left_join_sparse
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MIN_REVISIT_BYTES = 100
@@ -55,7 +55,7 @@ def _with_originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add ``original``, the page that a capture revisits. Only digests are shuffled to find it."""
     by_digest = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     repeated = by_digest.agg(F.min("page").alias("first"), F.count("*").alias("n_pages")).where(F.col("n_pages") > 1)
-    joined = captures.join(as_lookup(repeated.drop("n_pages")), "digest", "left")
+    joined = left_join_sparse(captures, repeated.drop("n_pages"), "digest")
     return joined.withColumn("original", F.when(F.col("first") != F.col("page"), F.col("first")))
 
 
