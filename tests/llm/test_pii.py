@@ -37,7 +37,11 @@ FORMATS = {
     "Ольга Петрова": ("name", "[А-Я][а-я]+ [А-Я][а-я]{3}ова"),
     "Dr. Հակոբյան": ("name", r"Dr\. [Ա-Ֆ][ա-ֆ]{7}"),
     "Γεώργιος Παππάδης": ("name", "[Α-Ω][ά-ώ]+ [Α-Ω][ά-ώ]{5}ης"),
+    "מר כהן": ("name", "מר [א-ת]{2}[ךםןףץ]"),
+    "السيد الدكتور منصور": ("name", "السيد الدكتور [ء-ي]{5}"),
 }
+# Mrs Priya Verma came. Priya and Verma - and then two longer words that end or begin with these names.
+CASELESS_STORY = "श्रीमती प्रिया वर्मा आईं। प्रिया और वर्मा - सुप्रिया वर्माजी"
 STORY = "Mary Quill met Mr Quill and John Q. Tarn. Later Mary left; Tarn's quill stayed. Maryland is far."
 HARMLESS = "Order 4111111111111112 of 2024-05-17, version 1.2.3.4.5, 999.1.1.1, pi 3.4111111111111111, 12:30:45. Mary"
 # A timestamp, an ISBN-like number and a placeholder, all of which happen to pass the Luhn check.
@@ -51,6 +55,7 @@ ROWS = [
     (102, f"{HARMLESS} {prose(20_000, 0)} ADA.LEE7@MAIL.EXAMPLE.ORG"),
     (103, ", ".join(f"Mrs {surname}" for surname in CROWDED)),
     (104, NO_CARDS),
+    (105, CASELESS_STORY),
     (None, "192.0.2.17"),
     *ODD_ROWS,
 ]
@@ -101,6 +106,12 @@ def test_names_keep_gender_and_coreference(new):
     assert len({woman, family, man, surname, "Mary", "Quill", "John", "Tarn"}) == 8
 
 
+def test_names_without_capitals_keep_script_gender_and_coreference(new):
+    pattern = r"श्रीमती ([ऀ-ॣ]+) ([ऀ-ॣ]{5}) आईं। \1 और \2 - सुप्रिया वर्माजी"
+    woman, family = re.fullmatch(pattern, new[CASELESS_STORY]).groups()
+    assert woman in GIVEN_NAMES["female"] and not {woman, family} & set(CASELESS_STORY.split())
+
+
 def test_a_crowded_format_still_has_no_collision(new):
     surrogates = re.findall(r"Mrs (\w+)", new[dict(ROWS)[103]])
     assert len({*surrogates, *CROWDED}) == 2 * len(CROWDED)

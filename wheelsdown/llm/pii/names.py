@@ -14,31 +14,44 @@ GIVEN_NAMES: GivenNames = {
         "Alice Amanda Anna Barbara Camille Carmen Catherine Charlotte Claire Claudia Elena Elizabeth Emily Emma Fatima "
         "Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucía Margaret Maria María "
         "Marie Mary Michelle Monika Nancy Nathalie Olivia Patricia Petra Priya Rachel Sabine Sandra Sarah Sophie Susan "
-        "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Αικατερίνη Βασιλική Ελένη Μαρία Σοφία"
+        "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Αικατερίνη Βασιλική Ελένη Μαρία Σοφία "
+        "אסתר מרים רבקה רחל زينب عائشة فاطمة مريم अनीता दीपिका प्रिया सुनीता"
     ).split(),
     "male": (
         "Ahmed Alejandro Andreas Andrew Anthony Antonio Brian Carlos Charles Christopher Daniel David Edward François "
         "George Hans Jacques James Javier John José Joseph Juan Jürgen Kevin Klaus Luis Manuel Matthew Michael Miguel "
         "Mohammed Nicolas Paul Pedro Peter Philippe Pierre Rahul Richard Robert Stefan Steven Thomas William Wolfgang "
-        "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей Γεώργιος Δημήτριος Ιωάννης Νικόλαος"
+        "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей Γεώργιος Δημήτριος Ιωάννης Νικόλαος "
+        "אברהם יוסף יעקב משה أحمد خالد محمد يوسف अमित राजेश राहुल सुरेश"
     ).split(),
 }
 
 # Forms of address after which a name follows.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+CASELESS_TITLES = "מר גברת السيد السيدة الدكتور الدكتورة श्री श्रीमती सुश्री".split()
 
 # Endings of Slavic and Greek surnames that show the bearer's gender, and so are kept.
 GENDERED_ENDING = "(?<=..)(?:[oe]va?|ová|sk[aiy]|skaya|[оеё]ва?|ина?|ский|ская|ος|ης|ας|ου|η)$"
 
 CAPITALIZED = r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+# The letters and vowel marks of Hebrew, Arabic and Devanagari, which have spaces between words but no capitals.
+CASELESS_LETTER = r"[\u05B0-\u05BC\u05D0-\u05EA\u0621-\u0652\u0671-\u06D3\u0900-\u0963]"
+CASELESS_WORD = f"{CASELESS_LETTER}{{2,30}}+"
+NAME_WORD = f"{CAPITALIZED}|{CASELESS_WORD}"
 
 
 def person_pattern(given_names: GivenNames) -> str:
-    """A regular expression for titles or a known given name, followed by further names."""
+    """The alternatives of a regular expression for titles or a known given name, followed by further names.
+
+    Without capitals nothing shows where a name ends. There it takes a title, and runs to the first word that is no
+    known given name.
+    """
     title = rf"(?:{'|'.join(TITLES)})\.? "
     given = f"(?:{'|'.join(map(re.escape, every_name(given_names))) or '(?!)'}) "
     titled = f"(?:{title}){{1,3}}+(?:{CAPITALIZED} )?"
-    return rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? \p{{Lu}})(?:{titled}|(?:{given}){{1,3}})(?:\p{{Lu}}\. )?{CAPITALIZED}"
+    cased = rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? \p{{Lu}})(?:{titled}|(?:{given}){{1,3}})(?:\p{{Lu}}\. )?{CAPITALIZED}"
+    caseless = f"(?={CASELESS_LETTER})(?:(?:{'|'.join(CASELESS_TITLES)}) ){{1,3}}+(?:{given}){{0,3}}{CASELESS_WORD}"
+    return f"{cased}|{caseless}"
 
 
 def every_name(given_names: GivenNames) -> list[str]:

@@ -20,6 +20,12 @@ LETTERS_AND_DIGITS = (
     (r"\p{IsArmenian}", "բգդզթլկհմնպսվտր"),
     ("[აეიოუ]", "აეიოუ"),
     (r"\p{IsGeorgian}", "ბგდვზთკლმნპრსტ"),
+    ("[ךםןףץ]", "ךםןףץ"),
+    (r"[\p{IsHebrew}&&\p{L}]", "אבגדהזחטכלמנסעפצקרשת"),
+    ("[اوي]", "اوي"),
+    (r"[\p{IsArabic}&&\p{L}]", "بتجحدرزسشصطعفقكلمنه"),
+    ("[अ-औ]", "अआइईउएओ"),
+    (r"[\p{IsDevanagari}&&\p{L}]", "कगचजतदनपबमयरलवशसह"),
     (r"\p{L}", "bcdfghjklmnprstvwz"),
     (r"\p{N}", "0123456789"),
 )

@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 
 from wheelsdown.llm.corpus import ID_ONLY, carried_columns, row_key, with_findings
 from wheelsdown.llm.pii.entities import ALPHANUMERIC, any_form, by_kind, classify
-from wheelsdown.llm.pii.names import CAPITALIZED, GIVEN_NAMES, TITLES, GivenNames, person_pattern
+from wheelsdown.llm.pii.names import (
+    CASELESS_LETTER,
+    CASELESS_TITLES,
+    GIVEN_NAMES,
+    NAME_WORD,
+    TITLES,
+    GivenNames,
+    person_pattern,
+)
 from wheelsdown.llm.pii.surrogates import assign_surrogates
 from wheelsdown.operators.lookups import as_lookup
 from wheelsdown.sources.workspace import materialize
 
-WORD_START, WORD_END = f"(?<![{ALPHANUMERIC}])(?:", f")(?![{ALPHANUMERIC}])"
+NOT_INSIDE_CASELESS_WORD = f"(?!{CASELESS_LETTER}(?<={CASELESS_LETTER}{{2}}))"
+WORD_START = f"(?<![{ALPHANUMERIC}]){NOT_INSIDE_CASELESS_WORD}(?:"
+WORD_END = f")(?![{ALPHANUMERIC}]){NOT_INSIDE_CASELESS_WORD}"
 RESULT_COLUMNS = ("text", "n_replaced", "kinds_replaced")
 
 
@@ -49,7 +59,8 @@ def replace_personal_data(
 def _mention_pattern(given_names: GivenNames) -> Column:
     """The regular expression for all mentions in ``text``: the fixed forms, and each word of the names that it has."""
     people = F.regexp_extract_all("text", F.lit(WORD_START + person_pattern(given_names) + WORD_END), 0)
-    name_words = F.array_except(F.regexp_extract_all(F.array_join(people, " "), F.lit(CAPITALIZED), 0), F.lit(TITLES))
+    words = F.regexp_extract_all(F.array_join(people, " "), F.lit(NAME_WORD), 0)
+    name_words = F.array_except(words, F.lit(TITLES + CASELESS_TITLES))
     return F.concat(F.lit(WORD_START), F.concat_ws("|", F.lit(any_form()), name_words), F.lit(WORD_END))
 
 
