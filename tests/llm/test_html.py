@@ -43,6 +43,10 @@ LONE_PAGES = {
        </article></main></form>""": "Headline Text on. One Two",
     f"&#{'0' * 5000}65; &#{'9' * 5000};": "A \ufffd",
     f"<p title='not hidden'>shown<p{' hidden' * 20_000} \">gone": "shown",
+    "<title-bar></title-bar><p>after a custom element</p>": "after a custom element",
+    "<script>x='</scripts>'</script ignored><p>after a sloppy end tag</p>": "after a sloppy end tag",
+    "<a name=top><div><p>after an open anchor</p><p><a href=/>Home</a></p></div>": "after an open anchor",
+    "<p>Watch <video src=x>Your browser can't play this.</video> and read.</p>": "Watch and read.",
     "<div>" * 3000 + "deep": "deep",
     "<article>" + "<p>word</p>" * 20_000: " ".join(["word"] * 20_000),
 }

@@ -15,13 +15,14 @@ import xxhash
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|textarea|noscript|iframe)\b.*?(?:</\1\s*>|\Z)
+      | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
       | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
       | <[!?][^>]*+>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 NAMING_ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
 HIDING_ATTRIBUTE = re.compile(r"""^(?:"[^"]*"|'[^']*'|[^"'])*?\shidden(?![\w-])|display\s*:\s*none""", re.IGNORECASE)
+LINKING_ATTRIBUTE = re.compile(r"(?<![\w-])href\b", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits. Eight are already beyond the last code point.
 ENDLESS_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 # Words in class names, ids and ARIA roles that announce what surrounds an article.
@@ -33,13 +34,15 @@ FURNITURE_NAME = re.compile(
 )
 HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 
-FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
+FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav select svg template video".split())
 # Elements that hold other blocks, and so can be the frame around an article.
 FRAME_TAGS = FURNITURE_TAGS | frozenset("article body center div header main section td".split())
 BLOCK_TAGS = FRAME_TAGS | frozenset(
     "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary table th tr "
     "ul".split()
 )
+# Elements that are followed like blocks, but don't end the paragraph in which they stand.
+INLINE_TAGS = frozenset("audio button canvas select span svg video".split())
 BREAK_TAGS = frozenset(["br", "hr"])
 # The open elements, besides a paragraph, that a start tag ends.
 IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -134,7 +137,8 @@ class _Reader:
         if tag in BREAK_TAGS:
             self._end_block()
         elif tag == "a":
-            self.in_link = True
+            # An anchor that only names a place is no link, and is often left open.
+            self.in_link = bool(LINKING_ATTRIBUTE.search(attributes))
         elif tag != "body" and (tag in BLOCK_TAGS or tag == "span"):
             names = " ".join(map("".join, NAMING_ATTRIBUTE.findall(attributes))).lower() if attributes else ""
             is_furniture = self._is_furniture(tag, names, attributes)
@@ -168,7 +172,7 @@ class _Reader:
 
     def _open(self, tag: str, names: str, is_furniture: bool) -> None:
         self._end_block()
-        if tag not in ("span", "button", "select", "svg"):
+        if tag not in INLINE_TAGS:
             while self.current.tag == "p" or self.current.tag in IMPLIED_ENDS.get(tag, ()):
                 self._close()
         parent, label = self.current, tag
