@@ -1,7 +1,9 @@
-"""Benchmark decontamination, and the SimHash windows and Hamming search behind it."""
+"""Benchmark decontamination, SimHash windows and the Hamming search."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -70,9 +72,54 @@ def test_edited_copies_are_found_down_to_the_limit(found):
     assert found(1003) == found(1004) == [[]]
 
 
-def test_the_radius_reaches_nearly_all_copies_with_a_changed_word(found):
+def test_all_copies_with_a_changed_word_are_found(found):
     recall = sum(bool(found(2000 + i)[0]) for i in range(len(EDITS))) / len(EDITS)
-    assert recall >= 0.9
+    assert recall == 1
+
+
+def every_passage_compared(texts, items):
+    """The matches of each text, found by trying each item at each word."""
+
+    def shingles(text):
+        words = text.split()
+        return [tuple(words[first : first + 5]) for first in range(len(words) - 4)]
+
+    n_items = Counter(shingle for item in items for shingle in set(shingles(item)))
+    weights = [{shingle: 1 / n_items[shingle] for shingle in shingles(item)} for item in items]
+    for offered in map(shingles, texts):
+        best = {}
+        for item_id, (item, wanted) in enumerate(zip(items, weights, strict=True)):
+            span = len(shingles(item)) + 2 * (2 + math.ceil(len(item.split()) * 0.1))
+            for first in (place for place, shingle in enumerate(offered) if shingle in wanted):
+                held = sum(wanted.get(shingle, 0) for shingle in set(offered[first : first + span]))
+                similarity = round(held / sum(wanted.values()), 9)
+                if similarity >= 0.8 and (item_id not in best or similarity > best[item_id][1]):
+                    best[item_id] = (item_id, similarity, first)
+        yield list(best.values())
+
+
+def test_copies_with_any_kind_of_edit_equal_a_comparison_of_every_passage(spark):
+    items = [ITEMS[number] for number in (*range(12, 80, 2), 500, 501, 502)]
+    texts = []
+    # The damaged copies are made up for the test.
+    for words in map(str.split, items):
+        head, tail, n_cut = words[: len(words) // 2], words[len(words) // 2 :], (len(words) - 4) // 5
+        copies = [
+            *([*head, *["new"] * n_new, *tail] for n_new in (2, 3, 11, 24)),
+            [*head, "one", "two", "three", *tail[3:]],
+            [*head[:-7], "one", *head[-7:], *tail[:7], "two", *tail[7:]],
+            head + tail[2:],
+            head + head[-4:] + tail,
+            tail + head,
+            words[:-n_cut],
+            words[n_cut:],
+            words[n_cut + 1 :],
+        ]
+        texts += [f"{prose(7 * i, 0)} {' '.join(copy)} {prose(i % 3, 1)}" for i, copy in enumerate(copies)]
+    docs, benchmark = table(spark, "documents", enumerate(texts)), table(spark, "benchmark", enumerate(items))
+    rows = sorted(find_benchmark_items(docs, benchmark).collect())
+    matches = [[(item_id, round(share, 9), first) for item_id, share, first in row.matches] for row in rows]
+    assert matches == list(every_passage_compared(texts, items))
 
 
 def test_an_instruction_that_many_items_share_weighs_little(found):

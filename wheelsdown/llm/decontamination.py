@@ -1,28 +1,26 @@
 """Benchmark decontamination: find the documents that hold a benchmark item, word for word or nearly.
 
-1. Items are sorted by length into a few window sizes, and windows of each size in use slide over every document.
-2. The SimHash of each window's words is looked up among those of the items' windows by a multi-index Hamming search.
-3. A hit tells where the item would begin. The passage of the item's length there is compared with it exactly, by
-   weighted shingles.
+1. Each item's heaviest shingles are its anchors: so many that the others together weigh too little for a match.
+2. The shingle at every offset of every document is looked up among the anchors.
+3. All passages around a hit are compared with the item exactly, by weighted shingles.
 
-Documents' windows advance by a fifth of their size, while items are indexed at every offset. So a verbatim copy always
-yields a window at distance 0, and the radius is what finds edited copies. All steps use built-in functions only.
+A passage that is similar enough must hold an anchor, however it was edited. So the result is that of comparing every
+passage with every item. All steps use built-in functions only.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wheelsdown.llm.corpus import ids_with_findings, row_key, with_findings
-from wheelsdown.llm.hamming import HammingIndex, with_majority
-from wheelsdown.llm.passages import compare_passages, plain_words, shingles, word_hashes
+from wheelsdown.llm.hamming import with_majority
+from wheelsdown.llm.passages import compare_passages, plain_words, shingles, slack_words, word_hashes
 from wheelsdown.operators.lookups import as_lookup
 from wheelsdown.sources.workspace import materialize
 
-# Odd, so that votes can't tie. An item much longer than the last is covered by many windows of that size.
+# Odd, so that votes can't tie.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
-STRIDES = {size: max(1, size // 5) for size in WINDOW_SIZES}
 
 
 @dataclass(frozen=True)
@@ -33,16 +31,15 @@ class Decontamination:
     min_similarity: float = 0.8
     """The share of the item's shingle weight that the passage must hold. A shingle that ``n`` different items have
     weighs ``1 / n``, so that shared instructions and answer formats say little."""
-    index: HammingIndex = field(default_factory=HammingIndex)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, settings: Decontamination | None = None) -> DataFrame:
     """One row per input row, repeated rows included: ``doc_id``, ``is_contaminated`` and ``matches``.
 
     ``matches`` lists each found ``item_id`` in rising order, with the ``similarity`` and ``first_word`` (from 0) of its
-    best passage; ties go to the earliest. Words are runs of letters and digits, whatever their case. Null and blank
-    documents are clean. Items that are null or shorter than a shingle match nothing, and items with the same words are
-    searched once and all reported.
+    best passage; ties go to the earliest. A passage has the item's length and some slack at both ends. Words are runs
+    of letters and digits, whatever their case. Null and blank documents are clean. Items that are null or shorter than
+    a shingle match nothing, and items with the same words are searched once and all reported.
     """
     findings = _findings(docs, benchmark, settings or Decontamination())
     return ids_with_findings(docs, findings).select(
@@ -70,14 +67,16 @@ def window_fingerprints(texts: DataFrame) -> DataFrame:
 
 def _findings(docs: DataFrame, benchmark: DataFrame, settings: Decontamination) -> DataFrame:
     items = _distinct_items(benchmark, settings.shingle_words)
-    known = _weighted_shingles(items, settings.shingle_words)
-    passages = compare_passages(docs, _hits(docs, items, settings.index), known, settings.shingle_words)
-    held = F.transform("held", lambda shingle: F.element_at("weights", F.array_position("wanted", shingle).cast("int")))
-    # Rounded, so that a similarity that is exactly at the limit passes whatever the order of the sums.
-    similarity = F.round(_total(held) / _total(F.col("weights")), 12)
+    weighted = materialize(_weighted_shingles(items, settings.shingle_words), "benchmark-shingles")
+    entries = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
+    known = weighted.groupBy("sought", "item_ids", "passage_words").agg(
+        entries["shingle"].alias("wanted"), entries["weight"].alias("weights")
+    )
+    hits = _hits(docs, _anchors(weighted, settings), settings.shingle_words)
+    passages = _passages(compare_passages(docs, hits, known, settings.shingle_words), settings)
     best = (
         passages.groupBy("row_key", "item_ids")
-        .agg(F.max(F.struct(similarity.alias("similarity"), (-F.col("first_word")).alias("earliness"))).alias("best"))
+        .agg(F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness"))).alias("best"))
         .where(F.col("best.similarity") >= settings.min_similarity)
         .select("row_key", F.explode("item_ids").alias("item_id"), "best.*")
     )
@@ -86,38 +85,74 @@ def _findings(docs: DataFrame, benchmark: DataFrame, settings: Decontamination)
 
 
 def _distinct_items(benchmark: DataFrame, min_words: int) -> DataFrame:
-    """A number ``sought`` for each distinct sequence of ``words``, with its ``item_ids`` and its window ``size``."""
+    """A number ``sought`` for each distinct sequence of ``words``, with its ``item_ids`` and its ``passage_words``."""
     worded = benchmark.select("item_id", plain_words("text").alias("words")).where(F.size("words") >= min_words)
     # Inside a struct, a null id is collected too.
     item_ids = F.sort_array(F.collect_set(F.struct("item_id")))["item_id"]
-    # However a copy is aligned, it must hold one whole window of the document.
-    fitting = [F.when(F.size("words") >= size + stride - 1, size) for size, stride in STRIDES.items()]
     items = worded.groupBy("words").agg(item_ids.alias("item_ids"))
-    numbered = items.withColumns({"sought": F.monotonically_increasing_id(), "size": F.greatest(*fitting)})
+    passage_words = F.size("words") + 2 * slack_words(F.size("words"))
+    numbered = items.withColumns({"sought": F.monotonically_increasing_id(), "passage_words": passage_words})
     return materialize(numbered, "benchmark-items")
 
 
-def _hits(docs: DataFrame, items: DataFrame, index: HammingIndex) -> DataFrame:
-    sizes = sorted(row["size"] for row in items.select("size").distinct().collect())
-    shapes = [F.struct(F.lit(size), F.lit(STRIDES[size])) for size in sizes]
-    shapes = F.array(*shapes).cast("array<struct<size: int not null, stride: int not null>>")
-    hashed = docs.select(row_key().alias("row_key"), word_hashes(plain_words("text")).alias("hashes"))
-    probes = window_fingerprints(hashed.select("*", F.inline(shapes)))
+def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
+    """Replace ``words`` by a row for each distinct ``shingle``, with its ``weight``."""
+    listed = items.withColumn("shingle", F.explode(F.array_distinct(shingles("words", shingle_words)))).drop("words")
+    shared = listed.groupBy("shingle").agg(F.count("*").alias("n_items")).where(F.col("n_items") > 1)
+    weight = 1 / F.coalesce("n_items", F.lit(1))
+    return listed.join(as_lookup(shared), "shingle", "left").withColumn("weight", weight).drop("n_items")
 
-    described = {"n_words": F.size("words"), "hashes": word_hashes("words"), "stride": F.lit(1)}
-    indexed = window_fingerprints(items.withColumns(described).drop("words", "item_ids"))
-    near = index.search(probes, indexed.withColumnRenamed("offset", "item_offset"), within="size")
-    return near.select("row_key", "sought", (F.col("offset") - F.col("item_offset")).alias("start"), "n_words")
 
+def _anchors(weighted: DataFrame, settings: Decontamination) -> DataFrame:
+    """The ``shingle_key`` of each item's shingles, but for the lightest ones that together stay below the limit."""
+    item = Window.partitionBy("sought")
+    share = F.sum("weight").over(item.orderBy("weight", F.length("shingle"), "shingle")) / F.sum("weight").over(item)
+    # The margin keeps a shingle that reaches the limit only after rounding.
+    anchors = weighted.withColumn("share", share).where(F.col("share") >= settings.min_similarity - 1e-9)
+    hashed = anchors.withColumn("hashes", word_hashes(F.split("shingle", " ")))
+    return hashed.select("sought", "passage_words", _shingle_key(F.lit(0), settings.shingle_words))
 
-def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
-    distinct = F.array_distinct(shingles("words", shingle_words))
-    listed = items.select("sought", "item_ids", F.explode(distinct).alias("shingle"))
-    shared = listed.groupBy("shingle").agg(F.count("*").alias("n_items")).where(F.col("n_items") > 1)
-    entry = F.struct("shingle", (1 / F.coalesce("n_items", F.lit(1))).alias("weight"))
-    weighted = listed.join(as_lookup(shared), "shingle", "left").groupBy("sought", "item_ids")
-    entries = F.sort_array(F.collect_list(entry))
-    return weighted.agg(entries["shingle"].alias("wanted"), entries["weight"].alias("weights"))
+
+def _shingle_key(offset: Column, shingle_words: int) -> Column:
+    return F.xxhash64(*(F.col("hashes")[offset + place] for place in range(shingle_words))).alias("shingle_key")
+
+
+def _hits(docs: DataFrame, anchors: DataFrame, shingle_words: int) -> DataFrame:
+    """For each anchor in a document, a stretch of text that includes every passage with that anchor."""
+    hashed = docs.select(row_key().alias("row_key"), word_hashes(plain_words("text")).alias("hashes"))
+    last = F.size("hashes") - shingle_words
+    placed = hashed.withColumn("offset", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    offset, length = F.col("offset"), F.col("passage_words")
+    probes = placed.select("row_key", "offset", _shingle_key(offset, shingle_words))
+    # Stretches begin at multiples of the passage's length, so that neighbouring hits share one.
+    stretch = (offset - offset % length - length).alias("start"), (3 * length).alias("n_words")
+    return probes.join(as_lookup(anchors), "shingle_key").select("row_key", "sought", *stretch)
+
+
+def _passages(stretches: DataFrame, settings: Decontamination) -> DataFrame:
+    """The ``similarity`` and ``first_word`` of the passages in those stretches that hold enough of their item."""
+    promising = stretches.where(_weight_share(_numbers("held")) >= settings.min_similarity)
+    numbered = promising.withColumn("numbers", _numbers("offered"))
+    places = F.array_compact(F.transform("numbers", lambda number, place: F.when(number > 0, place)))
+    n_shingles = F.col("passage_words") - settings.shingle_words + 1
+    # A passage gains nothing by beginning before the first of the item's shingles, or by moving on past the last.
+    earliest, latest = F.array_min("places"), F.array_max("places") - n_shingles + 1
+    shifts = F.sequence(earliest, F.greatest(earliest, latest))
+    shifted = numbered.withColumn("places", places).withColumn("shift", F.explode(shifts))
+    held = F.array_remove(F.array_distinct(F.slice("numbers", F.col("shift") + 1, n_shingles)), 0)
+    first_word = F.col("first") + F.array_min(F.filter("places", lambda place: place >= F.col("shift")))
+    return shifted.withColumns({"similarity": _weight_share(held), "first_word": first_word})
+
+
+def _numbers(column: str) -> Column:
+    """The place of each of these shingles among those ``wanted``, from 1; 0 for all others."""
+    return F.transform(column, lambda shingle: F.array_position("wanted", shingle).cast("int"))
+
+
+def _weight_share(numbers: Column) -> Column:
+    held = F.transform(numbers, lambda number: F.element_at("weights", number))
+    # Rounded, so that a similarity that is exactly at the limit passes whatever the order of the sums.
+    return F.round(_total(held) / _total(F.col("weights")), 12)
 
 
 def _total(weights: Column) -> Column:

@@ -29,17 +29,23 @@ def shingles(words: str, n_words: int) -> Column:
     return F.transform(firsts, lambda _, place: F.concat_ws(" ", F.slice(words, place + 1, n_words)))
 
 
+def slack_words(n_words: Column) -> Column:
+    """How far a passage may reach beyond either end of something sought that has ``n_words`` words."""
+    return SLACK_WORDS + F.ceil(n_words * SLACK_SHARE).cast("int")
+
+
 def compare_passages(docs: DataFrame, hits: DataFrame, known: DataFrame, shingle_words: int) -> DataFrame:
     """For each distinct hit, the shingles ``held`` by the document there and the ``first_word`` of the first of them.
 
     A hit says that the document with ``row_key`` may hold ``sought``, of ``n_words`` words, from word ``start`` on.
-    ``known`` has the ``wanted`` shingles of everything sought, and its columns are added. Only documents with a hit
-    are split into words again. Repeated rows give their results repeatedly.
+    ``known`` has the ``wanted`` shingles of everything sought, and its columns are added, as are all shingles
+    ``offered`` there from word ``first`` on. Only documents with a hit are split into words again. Repeated rows give
+    their results repeatedly.
     """
     places = hits.groupBy("row_key").agg(F.collect_set(F.struct("sought", "start", "n_words")).alias("places"))
     texts = docs.select(row_key().alias("row_key"), "text").join(as_lookup(places), "row_key")
     worded = texts.select("row_key", "places", plain_words("text").alias("words"))
-    slack = SLACK_WORDS + F.ceil(F.col("n_words") * SLACK_SHARE).cast("int")
+    slack = slack_words(F.col("n_words"))
     first, end = F.greatest(F.col("start") - slack, F.lit(0)), F.col("start") + F.col("n_words") + slack
     passage = F.slice("words", first + 1, F.greatest(end - first, F.lit(0)))
     placed = worded.select("row_key", "words", F.inline("places"))
@@ -49,5 +55,5 @@ def compare_passages(docs: DataFrame, hits: DataFrame, known: DataFrame, shingle
         .withColumn("offered", shingles("passage", shingle_words))
         .withColumn("held", F.array_intersect("offered", "wanted"))
         .withColumn("first_word", F.col("first") + F.array_position("offered", F.get("held", 0)).cast("int") - 1)
-        .select("row_key", *known.columns, "held", "first_word")
+        .select("row_key", *known.columns, "first", "offered", "held", "first_word")
     )
