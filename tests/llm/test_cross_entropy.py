@@ -21,8 +21,7 @@ def expected_scores(rows, settings):
     words = [(text or "").lower().split() for _, text, _ in rows]
     in_target = [lang == "target" for _, _, lang in rows]
     frequency = Counter(word for own, chosen in zip(words, in_target, strict=True) if chosen for word in own)
-    least = max(settings.min_word_count, settings.min_word_share * frequency.total())
-    vocabulary = {word for word, count in frequency.items() if count >= least}
+    vocabulary = {word for word, count in frequency.items() if count >= settings.min_word_count}
 
     def ngrams(own):
         tokens = ["</>"] * (settings.order - 1) + [word if word in vocabulary else "<?>" for word in own] + ["</>"]
@@ -53,7 +52,7 @@ def expected_scores(rows, settings):
         yield row[0], len(own) + 1, first, second, first - second
 
 
-@pytest.mark.parametrize("settings", [NgramSettings(), NgramSettings(order=3, prior=2.0, min_word_share=0.02)])
+@pytest.mark.parametrize("settings", [NgramSettings(), NgramSettings(order=3, prior=2.0, min_word_count=22)])
 def test_scores_equal_brute_force_over_many_blocks_and_shards(spark, monkeypatch, settings):
     monkeypatch.setattr(cross_entropy, "BLOCK_BYTES", 500)
     monkeypatch.setattr(ngram_counts, "ENTRIES_PER_SHARD", 2_000)
@@ -66,6 +65,14 @@ def test_scores_equal_brute_force_over_many_blocks_and_shards(spark, monkeypatch
     assert_rows(result, expected_scores(rows, settings))
 
 
+def test_a_rare_word_stays_in_the_vocabulary_of_a_large_target(spark):
+    rows = [(number, "a b c " * 100_000, "target") for number in range(7)]
+    rows += [(10, "a rare", "target"), (11, "a rare", "target"), (12, "a rare", None), (13, "a junk", None)]
+    result = cross_entropy_difference(table(spark, "documents", rows), F.col("lang") == "target")
+    entropies = dict(result.select("doc_id", "target_entropy").collect())
+    assert entropies[12] < entropies[13]
+
+
 def test_good_documents_score_lower_than_poor_ones(spark, larger_dir):
     scores = dict(queries.target_likeness(spark, larger_dir).select("doc_id", "score").collect())
     pairs = [(row["quality"], -scores[row["doc_id"]]) for row in read_rows(larger_dir, "labels")]

@@ -8,11 +8,13 @@ taken from a sample. Each order is smoothed towards the next lower one,
 
 down to add-one unigrams. A document's own counts are left out while it is scored, or else the models would mostly
 reveal which documents they have seen.
+
+Words and n-grams are known by 64-bit hashes. No machine holds the vocabulary: each block of documents numbers its own
+words, and learns the corpus-wide counts of just these words and of its own n-grams.
 """
 
-import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -20,19 +22,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wheelsdown.llm.batches import Words, chunks, offsets_of
-from wheelsdown.llm.ngram_counts import MODELS, CountExchange
+from wheelsdown.llm.ngram_counts import MODELS, CountExchange, pack, unpack
 from wheelsdown.sources.workspace import materialize
 
 BLOCK_BYTES = 6 << 20
-TOKEN_BITS = 21
-# No token is 0, so n-grams of different orders never pack into the same number.
-BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
+BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
+# No word holds a space, so none is taken for the boundary or the unknown word.
+MARK_HASHES = np.array([xxhash.xxh64_intdigest(mark) for mark in (b" boundary", b" unknown")], np.uint64).view(np.int64)
+BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, in_target array<boolean>, tokens binary, hashes binary"
+COUNTED_BLOCKS = (
+    f"block_id bigint, {BLOCKS}, unigrams binary, n_tokens array<bigint>, n_unknown array<bigint>, n_known double"
+)
 SCORES = "doc_id bigint, n_tokens bigint, target_entropy double, background_entropy double, score double"
 
 
@@ -43,12 +47,10 @@ class NgramSettings:
     order: int = 2
     prior: float = 500.0
     min_word_count: int = 2
-    min_word_share: float = 1e-6
-    """The vocabulary holds the words with this count and this share of the target; all others are the unknown word.
-    It thus has at most ``1 / min_word_share`` entries, however large the corpus."""
+    """The vocabulary holds all words with this count in the target; all others are the unknown word."""
 
     def __post_init__(self) -> None:
-        if self.order not in (2, 3) or self.prior <= 0 or self.min_word_share * (2**TOKEN_BITS - FIRST_WORD) < 1:
+        if self.order not in (2, 3) or self.prior <= 0:
             raise ValueError(f"invalid settings: {self}")
 
 
@@ -59,26 +61,33 @@ class Block:
     tokens: np.ndarray
     lengths: np.ndarray
     in_target: np.ndarray
+    hashes: np.ndarray
+    """The hash of the word that each token number stands for in this block."""
 
     @classmethod
-    def unpack(cls, row: pa.RecordBatch | pa.Table) -> Self:
-        """Read a row written by ``_encode``."""
-        planes = np.frombuffer(zstandard.decompress(row["tokens"][0].as_py()), np.uint8).reshape(4, -1)
-        tokens = planes.T.copy().view(np.int32).ravel().astype(np.int64)
-        return cls(tokens, np.array(row["lengths"][0].as_py()), np.array(row["in_target"][0].as_py()))
+    def read(cls, row: pa.RecordBatch | pa.Table) -> Self:
+        """Read a row with the columns of ``BLOCKS``."""
+        tokens, hashes = unpack(row["tokens"][0].as_py()), np.frombuffer(row["hashes"][0].as_py(), np.int64)
+        return cls(tokens, np.array(row["lengths"][0].as_py()), np.array(row["in_target"][0].as_py()), hashes)
 
     @property
     def firsts(self) -> np.ndarray:
         """Where each document begins."""
         return offsets_of(self.lengths)[:-1]
 
+    def token_counts(self) -> np.ndarray:
+        """For each model and token number, how often this block gives it to the model."""
+        in_target = self.tokens[np.repeat(self.in_target, self.lengths)]
+        return np.array([np.bincount(tokens, minlength=len(self.hashes)) for tokens in (in_target, self.tokens)])
+
     def ngrams(self, order: int) -> np.ndarray:
-        """A row for each order from two on, with the packed n-gram that ends at each token."""
-        rows, earlier = [self.tokens], self.tokens
-        for distance in range(1, order):
+        """A row for each order from two on, with the hash of the n-gram that ends at each token."""
+        earlier = self.hashes[self.tokens]
+        rows = [earlier]
+        for _ in range(1, order):
             earlier = np.roll(earlier, 1)
-            earlier[self.firsts] = BOUNDARY
-            rows.append(rows[-1] | earlier << distance * TOKEN_BITS)
+            earlier[self.firsts] = self.hashes[BOUNDARY]
+            rows.append(_mixed(rows[-1]) + earlier)
         return np.array(rows[1:])
 
     def own_counts(self, codes: np.ndarray) -> np.ndarray:
@@ -88,6 +97,15 @@ class Block:
         return np.array([counts[slots] * self.in_target[owners], counts[slots]])
 
 
+@dataclass(frozen=True)
+class Unigrams:
+    """Each model's corpus-wide ``counts`` of one block's tokens, and the sizes of the models and the vocabulary."""
+
+    counts: np.ndarray
+    n_tokens: np.ndarray
+    n_types: int
+
+
 def cross_entropy_difference(docs: DataFrame, in_target: Column, settings: NgramSettings | None = None) -> DataFrame:
     """Score every row by how much better the target model predicts its whole text than the background model.
 
@@ -101,26 +119,33 @@ def cross_entropy_difference(docs: DataFrame, in_target: Column, settings: Ngram
     settings = settings or NgramSettings()
     flag = F.coalesce(in_target, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("long"), "text", flag.alias("in_target"))
-    vocabulary, unigrams = map(docs.sparkSession.sparkContext.broadcast, _fit_vocabulary(texts, settings))
-
-    schema = "doc_ids array<bigint>, lengths array<bigint>, in_target array<boolean>, tokens binary"
-    encoded = texts.mapInArrow(partial(_encode, vocabulary), schema)
-    blocks = materialize(encoded.withColumn("block_id", F.monotonically_increasing_id()), "token-blocks")
-
-    _, n_tokens = unigrams.value.sum(axis=1).tolist()
-    exchange = CountExchange(n_tokens * (settings.order - 1))
-    replies = exchange.replies(blocks.drop("doc_ids"), partial(_count_block, settings.order))
+    blocks = _counted_blocks(texts, settings.min_word_count)
+    n_tokens, n_unknown, n_known = _corpus_sizes(blocks)
+    exchange = CountExchange(n_tokens[-1] * (settings.order - 1))
+    sent = blocks.select("block_id", "lengths", "in_target", "tokens", "hashes")
+    replies = exchange.replies(sent, partial(_count_block, settings.order))
 
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block.unpack(row)
+        block = Block.read(row)
+        counts = unpack(row["unigrams"][0].as_py()).reshape(len(MODELS), -1)
+        counts[:, UNKNOWN] = n_unknown
+        unigrams = Unigrams(counts, np.array(n_tokens), FIRST_WORD + n_known)
         ngrams, slots = np.unique(block.ngrams(settings.order), return_inverse=True)
-        target, background = _entropies(block, unigrams.value, exchange.totals(ngrams, answers), slots, settings.prior)
+        target, background = _entropies(block, unigrams, exchange.totals(ngrams, answers), slots, settings.prior)
         columns = [row["doc_ids"][0].values, block.lengths, target, background, target - background]
         return pa.table(columns, ["doc_id", "n_tokens", "target_entropy", "background_entropy", "score"])
 
     return blocks.groupBy("block_id").cogroup(replies.groupBy("block_id")).applyInArrow(score, SCORES)
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64, a permutation that makes the order of an n-gram's words matter."""
+    bits = hashes.view(np.uint64)
+    bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
+    return (bits ^ bits >> 31).view(np.int64)
+
+
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct words, each word's place among them, and the number of words in each text."""
     words = Words.of(pc.utf8_lower(texts))
@@ -129,47 +154,69 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes.view(np.int64), encoded.indices.to_numpy(), words.counts
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each chunk's words. The null word stands for the end of a document."""
+def _counted_blocks(texts: DataFrame, min_word_count: int) -> DataFrame:
+    """The texts in blocks, with the unknown word in place of rare ones and the corpus-wide counts of the others."""
+    encoded = texts.mapInArrow(_encode, f"{BLOCKS}, n_hashes bigint")
+    blocks = materialize(encoded.withColumn("block_id", F.monotonically_increasing_id()), "word-blocks")
+    exchange = CountExchange(blocks.agg(F.sum("n_hashes")).first()[0] or 0)
+    replies = exchange.replies(blocks.drop("doc_ids"), _count_words)
+
+    def restrict(row: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block.read(row)
+        totals = exchange.totals(block.hashes, answers)
+        known = totals[0] >= max(1, min_word_count)
+        known[:FIRST_WORD] = True
+        numbers = np.where(known, np.cumsum(known) - 1, UNKNOWN)
+        block = replace(block, tokens=numbers[block.tokens], hashes=block.hashes[known])
+        own, totals = block.token_counts(), totals[:, known]
+        return pa.table(
+            {
+                **{name: row[name] for name in ("block_id", "doc_ids", "lengths", "in_target")},
+                "tokens": [pack(block.tokens)],
+                "hashes": [block.hashes.tobytes()],
+                "unigrams": [pack(totals)],
+                "n_tokens": [own.sum(axis=1).tolist()],
+                "n_unknown": [own[:, UNKNOWN].tolist()],
+                # The blocks' shares of a word's occurrences add up to one, and so these to the vocabulary's size.
+                "n_known": [float((own[-1, FIRST_WORD:] / totals[-1, FIRST_WORD:]).sum())],
+            }
+        )
+
+    counted = blocks.groupBy("block_id").cogroup(replies.groupBy("block_id")).applyInArrow(restrict, COUNTED_BLOCKS)
+    return materialize(counted, "token-blocks")
+
+
+def _corpus_sizes(blocks: DataFrame) -> tuple[list[int], list[int], int]:
+    """Each model's number of tokens and of unknown words, and the number of words in the vocabulary."""
+
+    def by_model(name: str) -> Column:
+        return F.array(*(F.coalesce(F.sum(F.col(name)[model]), F.lit(0)) for model in range(len(MODELS))))
+
+    n_tokens, n_unknown, n_known = blocks.agg(by_model("n_tokens"), by_model("n_unknown"), F.sum("n_known")).first()
+    return n_tokens, n_unknown, round(n_known or 0)
+
+
+def _encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, BLOCK_BYTES):
         hashes, places, n_words = _hashed_words(chunk["text"])
-        in_target = chunk["in_target"].to_numpy(zero_copy_only=False)
-        target = np.bincount(places[np.repeat(in_target, n_words)], minlength=len(hashes))
-        yield pa.record_batch([hashes, target, np.bincount(places)], ["word", *MODELS])
-        yield pa.record_batch([pa.nulls(1, pa.int64()), [int(in_target.sum())], [len(chunk)]], ["word", *MODELS])
-
-
-def _fit_vocabulary(texts: DataFrame, settings: NgramSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the known words, most frequent first, and each model's count of every token."""
-    sums = [F.coalesce(F.sum(model), F.lit(0)).alias(model) for model in MODELS]
-    partial_counts = texts.mapInArrow(_count_words, "word bigint, target bigint, background bigint")
-    counts = materialize(partial_counts.groupBy("word").agg(*sums), "word-counts")
-    words = counts.where(F.col("word").isNotNull())
-    n_words, n_documents = words.agg(*sums).first(), counts.where(F.col("word").isNull()).agg(*sums).first()
-
-    least = max(1, settings.min_word_count, math.ceil(settings.min_word_share * n_words.target))
-    known = words.where(F.col("target") >= least).toArrow().sort_by([("target", "descending"), ("word", "ascending")])
-    table = np.zeros((len(MODELS), FIRST_WORD + len(known)), np.int64)
-    table[:, FIRST_WORD:] = [known[model].to_numpy() for model in MODELS]
-    table[:, UNKNOWN] = np.array(n_words) - table.sum(axis=1)
-    table[:, BOUNDARY] = n_documents
-    return known["word"].to_numpy(), table
-
-
-def _encode(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, BLOCK_BYTES):
-        hashes, places, n_words = _hashed_words(chunk["text"])
-        numbers = pc.add(pc.index_in(hashes, pa.array(vocabulary.value)), FIRST_WORD).fill_null(UNKNOWN).to_numpy()
+        # Frequent words get small numbers, which pack best.
+        by_frequency = np.argsort(-np.bincount(places), kind="stable")
+        numbers = FIRST_WORD + np.argsort(by_frequency)
         tokens = np.insert(numbers[places], np.cumsum(n_words), BOUNDARY)
-        # Frequent words have small numbers, so the planes of their upper bytes compress to almost nothing.
-        planes = tokens.astype(np.int32).view(np.uint8).reshape(-1, 4).T
+        hashes = np.concatenate([MARK_HASHES, hashes[by_frequency]])
         lists = {"doc_ids": chunk["doc_id"], "lengths": n_words + 1, "in_target": chunk["in_target"]}
         columns = {name: pa.ListArray.from_arrays([0, len(chunk)], values) for name, values in lists.items()}
-        yield pa.record_batch({**columns, "tokens": [zstandard.compress(planes.tobytes(), 1)]})
+        words = {"tokens": [pack(tokens)], "hashes": [hashes.tobytes()], "n_hashes": [len(hashes)]}
+        yield pa.record_batch(columns | words)
+
+
+def _count_words(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    block = Block.read(row)
+    return block.hashes, block.token_counts()
 
 
 def _count_block(order: int, row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    block = Block.unpack(row)
+    block = Block.read(row)
     found = block.ngrams(order)
     ngrams, background = np.unique(found, return_counts=True)
     in_target, counts = np.unique(found[:, np.repeat(block.in_target, block.lengths)], return_counts=True)
@@ -178,16 +225,15 @@ def _count_block(order: int, row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarra
     return ngrams, np.array([target, background])
 
 
-def _entropies(block: Block, unigrams: np.ndarray, totals: np.ndarray, slots: np.ndarray, prior: float) -> np.ndarray:
+def _entropies(block: Block, unigrams: Unigrams, totals: np.ndarray, slots: np.ndarray, prior: float) -> np.ndarray:
     """Bits per token for each model and document. ``slots`` places each token's n-grams in ``totals``, by order."""
     contributes = np.array([block.in_target, np.ones_like(block.in_target)])
-    sizes = unigrams.sum(axis=1, keepdims=True) - contributes * block.lengths
+    sizes = unigrams.n_tokens[:, np.newaxis] - contributes * block.lengths
     scale = np.repeat(sizes[0] / np.maximum(sizes, 1), block.lengths, axis=1)
-    n_documents = (unigrams[:, [BOUNDARY]] - contributes) * scale[:, block.firsts]
+    n_documents = (unigrams.counts[:, [BOUNDARY]] - contributes) * scale[:, block.firsts]
 
-    counts = scale * (unigrams[:, block.tokens] - block.own_counts(block.tokens))
-    n_types = unigrams.shape[1] - BOUNDARY
-    probabilities = (counts + 1) / np.repeat(sizes[0] + n_types, block.lengths)
+    counts = scale * (unigrams.counts[:, block.tokens] - block.own_counts(block.tokens))
+    probabilities = (counts + 1) / np.repeat(sizes[0] + unigrams.n_types, block.lengths)
     for places in slots:
         contexts = np.roll(counts, 1, axis=1)
         contexts[:, block.firsts] = n_documents

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 
 from wheelsdown.runtime import shuffle_width
@@ -18,11 +18,11 @@ from wheelsdown.runtime import shuffle_width
 ENTRIES_PER_SHARD = 1_000_000
 SHARD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 MODELS = ("target", "background")
-REQUESTS = "block_id bigint, shard bigint, ngrams array<bigint>, target array<int>, background array<int>"
-REPLIES = "block_id bigint, shard bigint, target array<bigint>, background array<bigint>"
+REQUESTS = "block_id bigint, shard bigint, ngrams binary, counts binary"
+REPLIES = "block_id bigint, shard bigint, counts binary"
 
 CountBlock = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
-"""From the one row of a block to its rising distinct n-grams and their counts, a row of counts for each model."""
+"""From the one row of a block to its distinct n-gram hashes and their counts, a row of counts for each model."""
 
 
 class CountExchange:
@@ -44,10 +44,9 @@ class CountExchange:
         return requests.groupBy("shard").applyInArrow(_answer, REPLIES)
 
     def totals(self, ngrams: np.ndarray, replies: pa.Table) -> np.ndarray:
-        """The corpus-wide counts of a block's rising distinct n-grams, a row for each model."""
+        """The corpus-wide counts of a block's distinct n-grams, given in the order sent; a row for each model."""
         totals = np.empty((len(MODELS), len(ngrams)), np.int64)
-        in_order = replies.sort_by("shard")
-        totals[:, np.argsort(self._shards(ngrams), kind="stable")] = [_flat(in_order, model) for model in MODELS]
+        totals[:, np.argsort(self._shards(ngrams), kind="stable")] = _counts(replies.sort_by("shard"))
         return totals
 
     def _shards(self, ngrams: np.ndarray) -> np.ndarray:
@@ -58,21 +57,31 @@ class CountExchange:
         shards = self._shards(ngrams)
         order = np.argsort(shards, kind="stable")
         addressed, firsts = np.unique(shards[order], return_index=True)
-        offsets = pa.array(np.append(firsts, len(ngrams)), pa.int32())
-        parcels = [pa.ListArray.from_arrays(offsets, values[order]) for values in (ngrams, *counts.astype(np.int32))]
-        columns = [np.full(len(addressed), block_id), addressed.astype(np.int64), *parcels]
-        return pa.record_batch(columns, ["block_id", "shard", "ngrams", *MODELS])
+        parcels = np.split(order, firsts[1:])
+        contents = [ngrams[parcel].tobytes() for parcel in parcels], [pack(counts[:, parcel]) for parcel in parcels]
+        columns = [np.full(len(addressed), block_id), addressed.astype(np.int64), *contents]
+        return pa.record_batch(columns, ["block_id", "shard", "ngrams", "counts"])
 
 
-def _flat(parcels: pa.Table, column: str) -> np.ndarray:
-    return pc.list_flatten(parcels[column]).to_numpy()
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress integers. Most are small, so the planes of their upper bytes shrink to almost nothing."""
+    planes = numbers.astype(np.int64, copy=False).ravel().view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The integers given to ``pack``, row after row."""
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
+def _counts(parcels: pa.Table) -> np.ndarray:
+    return np.hstack([unpack(packed).reshape(len(MODELS), -1) for packed in parcels["counts"].to_pylist()])
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    ngrams = requests["ngrams"].combine_chunks()
-    slots = ngrams.flatten().dictionary_encode().indices.to_numpy()
-    replies = requests.select(["block_id", "shard"])
-    for model in MODELS:
-        totals = np.bincount(slots, _flat(requests, model)).astype(np.int64)
-        replies = replies.append_column(model, pa.ListArray.from_arrays(ngrams.offsets, totals[slots]))
-    return replies
+    asked = [np.frombuffer(ngrams, np.int64) for ngrams in requests["ngrams"].to_pylist()]
+    slots = pa.array(np.concatenate(asked)).dictionary_encode().indices.to_numpy()
+    totals = np.array([np.bincount(slots, counts) for counts in _counts(requests)]).astype(np.int64)
+    parcels = np.split(slots, np.cumsum([len(ngrams) for ngrams in asked])[:-1])
+    answers = pa.array([pack(totals[:, parcel]) for parcel in parcels])
+    return requests.select(["block_id", "shard"]).append_column("counts", answers)
