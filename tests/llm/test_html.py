@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import product
 
 import pytest
 
@@ -92,6 +93,24 @@ def test_an_article_on_every_page_of_a_host_is_not_lost(extracted):
     assert extracted(100) == [("One story.", False)]
 
 
+@pytest.mark.parametrize("n_layouts", [12, 400], ids=["whole template", "split template"])
+def test_a_layout_has_a_template_however_small_its_share_of_the_host(spark, n_layouts):
+    names = ["".join(letters) for letters in product("kqvwxyzj", repeat=3)][:n_layouts]
+    rows, expected = list(SOUP), [(page[0], text, True) for page, text in SOUP.items()]
+    for number, name in enumerate(names * 5, 100):
+        article, blurb = prose(10, number), prose(40, name)
+        source = f"<div class={name}><p>{article}</p></div><div class=m{name}><p>{blurb}</p></div>"
+        rows.append((number, f"https://many.example/{number}", source))
+        expected.append((number, article, True))
+    result = extract_main_text(table(spark, "pages", [*rows, rows[-1]]))
+    assert_rows(result.select("page_id", "text", "by_template"), [*expected, expected[-1]])
+
+
+def test_a_rare_class_does_not_displace_a_frequent_one_that_it_surrounds():
+    nesting = Nesting({10: [1, 2, 3], 20: [4, 5]}, n_pages={10: 100, 20: 5})
+    assert nesting.place([4, 1, 2, 3, 5])[10] == nesting.place([1, 2, 3])[10] == ((1, 2, 3), None, 0)
+
+
 def test_classes_must_be_ordered_and_nested():
     nesting = Nesting({10: [1, 2, 3], 20: [4, 5]})
     outer = (1, 2, 3), None, 0

@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wheelsdown.llm.html.templates import deduce_templates, host_of
+from wheelsdown.llm.html.templates import WHOLE, deduce_templates, host_of
 from wheelsdown.llm.html.tokens import Block, Element, Page, frame_credits, tokenize
-from wheelsdown.operators.lookups import as_lookup
+from wheelsdown.operators.lookups import as_lookup, left_join_sparse
 
 # Outside an article element, a block with less prose than this share of its characters is a row of links.
 MIN_PROSE_SHARE = 0.2
@@ -36,23 +36,51 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     one article, the page is judged by itself and ``by_template`` is false. Null or empty html gives an empty text.
     """
     templates = deduce_templates(pages) if templates is None else templates
-    lookup = as_lookup(templates.select("host", F.flatten("classes.tokens").alias("tokens"), "slot_weights"))
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", host_of("url").alias("host"))
     schema = "page_id bigint, url string, text string, by_template boolean"
-    extracted = rows.join(lookup, "host", "left").mapInArrow(_extract, schema)
+    extracted = _with_templates(rows, templates).mapInArrow(_extract, schema)
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "by_template")
 
 
+def _with_templates(rows: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add the template's ``tokens`` and ``slot_weights``: those in the page if ``page`` is set, or else all."""
+    parts = templates.select("host", "part", F.flatten("classes.tokens").alias("tokens"), "slot_weights")
+    whole, split = parts.where(F.col("part") == WHOLE).drop("part"), parts.where(F.col("part") != WHOLE)
+    by_host = rows.join(as_lookup(whole), "host", "left").withColumn("page", F.lit(None).cast("long"))
+    if split.isEmpty():
+        return by_host
+
+    key = F.struct("host", F.xxhash64("html").alias("html_hash")).alias("key")
+    sources = rows.join(as_lookup(split.select("host").distinct()), "host").select(key, "html")
+    schema = "host string, html_hash bigint, tokens array<bigint>"
+    tokens = sources.select("key.*", "html").mapInArrow(_distinct_tokens, schema).dropDuplicates(["host", "html_hash"])
+    listed = split.withColumn("token", F.explode("tokens"))
+    lookup = as_lookup(listed.select("host", "token", F.try_element_at("slot_weights", "token").alias("weight")))
+    held = tokens.select("host", "html_hash", F.explode("tokens").alias("token")).join(lookup, ["host", "token"])
+    weights = F.map_from_entries(F.collect_list(F.when(F.col("weight").isNotNull(), F.struct("token", "weight"))))
+    own = {"tokens": F.collect_list("token"), "slot_weights": weights, "page": F.col("html_hash")}
+    by_page = held.groupBy("host", "html_hash").agg(*(value.alias(f"own_{name}") for name, value in own.items()))
+    keyed = by_page.withColumn("key", F.struct("host", "html_hash")).drop("host", "html_hash")
+    joined = left_join_sparse(by_host.select("*", key), keyed, "key")
+    return joined.withColumns({name: F.coalesce(f"own_{name}", name) for name in own}).select(by_host.columns)
+
+
+def _distinct_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tokens = [list(set(tokenize(source.as_py()).tokens)) for source in batch["html"]]
+        yield batch.drop_columns("html").append_column("tokens", pa.array(tokens, pa.list_(pa.int64())))
+
+
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        templates: dict[str | None, Template] = {}
+        templates: dict[tuple[str | None, int | None], Template] = {}
         texts, by_template = [], []
-        for row, host in enumerate(batch["host"].to_pylist()):
-            if host not in templates:
+        for row, key in enumerate(zip(batch["host"].to_pylist(), batch["page"].to_pylist(), strict=True)):
+            if key not in templates:
                 tokens, weights = batch["tokens"][row].as_py(), batch["slot_weights"][row].as_py()
-                templates[host] = Template(frozenset(tokens or ()), dict(weights or ()))
+                templates[key] = Template(frozenset(tokens or ()), dict(weights or ()))
             page = tokenize(batch["html"][row].as_py())
-            text = _main_text(page, templates[host]) if templates[host].tokens else ""
+            text = _main_text(page, templates[key]) if templates[key].tokens else ""
             by_template.append(bool(text))
             texts.append(text or _main_text(page, Template()))
         found = {"text": pa.array(texts, pa.string()), "by_template": pa.array(by_template, pa.bool_())}

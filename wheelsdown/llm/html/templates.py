@@ -8,6 +8,7 @@ The valid classes thus form a tree, whose gaps are the slots that the data fills
 Vectors are never built: an order-free digest stands for each, so a host of any size is aggregated by many tasks.
 """
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
@@ -28,6 +29,10 @@ SKELETONS = (
 )
 PLACEMENTS = "host string, class_id bigint, placement struct<tokens: array<bigint>, parent_id: bigint, gap: int>"
 MIN_CLASS_TOKENS = 2
+# A template up to this size travels whole with each page. A larger one is split by class, and each page is joined with
+# only what it holds. This changes the cost, never the result.
+MAX_WHOLE_TOKENS = 2_000
+WHOLE = 0
 
 Placement = tuple[tuple[int, ...], int | None, int]
 
@@ -38,13 +43,13 @@ def host_of(url: str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
-    """One row for each ``host`` that has a template.
+def deduce_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+    """One row for each ``host`` and ``part`` of its template: ``WHOLE``, or each class's id if the template is large.
 
     ``classes`` lists the valid classes: ``class_id``, ``n_pages``, the ``tokens`` in order, and the ``gap`` of class
     ``parent_id`` in which they nest. ``slot_weights`` gives, for the template's frames, the mean credit for the prose
-    that fills them. A class must occur in ``min_pages`` distinct pages and in ``min_share`` of its host's, so a
-    template has at most the tokens of ``1 / min_share`` average pages. Pages without a host have no template.
+    that fills them. A class must occur in ``min_pages`` distinct pages, however many its host has. Pages without a host
+    have no template.
     """
     hosted = pages.select(host_of("url").alias("host"), "html").dropna()
     schema = to_arrow_schema(StructType.fromDDL(SKELETONS))
@@ -52,11 +57,11 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.
     skeletons = skeletons.withColumn("page", F.xxhash64("tokens")).dropDuplicates(["host", "page"])
     skeletons = materialize(skeletons, "page-skeletons")
 
-    candidates = materialize(_equivalence_classes(skeletons, min_pages, min_share), "token-classes")
+    candidates = _with_parts(materialize(_equivalence_classes(skeletons, min_pages), "token-classes"))
     classes = materialize(_valid_classes(skeletons, candidates), "template-classes")
     described = F.struct("class_id", "n_pages", "tokens", "parent_id", "gap")
-    trees = classes.groupBy("host").agg(F.sort_array(F.collect_list(described)).alias("classes"))
-    return trees.join(_slot_weights(skeletons, classes), "host", "left")
+    trees = classes.groupBy("host", "part").agg(F.sort_array(F.collect_list(described)).alias("classes"))
+    return trees.join(_slot_weights(skeletons, classes), ["host", "part"], "left")
 
 
 def _skeletons(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -68,7 +73,7 @@ def _skeletons(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator
         yield pa.record_batch([chunk["host"], [page.tokens for page in pages], counts, credits], schema=schema)
 
 
-def _equivalence_classes(skeletons: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def _equivalence_classes(skeletons: DataFrame, min_pages: int) -> DataFrame:
     """The large and frequent classes. Text that recurs without any markup of its own is data, not template."""
     vectors = (
         skeletons.select("host", "page", F.inline("counts"))
@@ -80,21 +85,39 @@ def _equivalence_classes(skeletons: DataFrame, min_pages: int, min_share: float)
         )
         .where(F.col("n_pages") >= min_pages)
     )
-    hosts = skeletons.groupBy("host").agg((min_share * F.count("*")).alias("enough_pages"))
-    frequent = join_on_hot_key(vectors, hosts, "host", spread_by="token").where("n_pages >= enough_pages")
-    classes = frequent.groupBy("host", "class_id", "n_pages", "n_occurrences").agg(
+    classes = vectors.groupBy("host", "class_id", "n_pages", "n_occurrences").agg(
         F.collect_list("token").alias("members")
     )
     has_markup = F.exists("members", lambda token: token.bitwiseAND(TEXT) == 0)
     return classes.where((F.size("members") >= MIN_CLASS_TOKENS) & has_markup)
 
 
+def _with_parts(classes: DataFrame) -> DataFrame:
+    sizes = classes.groupBy("host").agg(F.sum(F.size("members")).alias("n_tokens"))
+    part = F.when(F.col("n_tokens") > MAX_WHOLE_TOKENS, F.col("class_id")).otherwise(WHOLE)
+    return join_on_hot_key(classes, sizes, "host", spread_by="class_id").withColumn("part", part).drop("n_tokens")
+
+
+def _with_candidates(skeletons: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each page's ``tokens`` and the classes ``ranked``: its own if ``page`` is set, or else all of its host's."""
+    strength = F.struct("n_pages", F.size("members"), "class_id", "members")
+    ranked = F.sort_array(F.collect_list(strength), asc=False).alias("ranked")
+    whole, split = candidates.where(F.col("part") == WHOLE), candidates.where(F.col("part") != WHOLE)
+    pages = skeletons.select("host", "page", "tokens")
+    by_host = pages.join(as_lookup(whole.groupBy("host").agg(ranked)), "host")
+    by_host = by_host.withColumn("page", F.lit(None).cast("long"))
+    if split.isEmpty():
+        return by_host
+    # A page holds all tokens of a class or none, so one of them finds it.
+    lookup = as_lookup(split.withColumn("token", F.array_min("members")))
+    held = skeletons.select("host", "page", F.inline("counts")).join(lookup, ["host", "token"])
+    return by_host.unionByName(pages.join(held.groupBy("host", "page").agg(ranked), ["host", "page"]))
+
+
 def _valid_classes(skeletons: DataFrame, candidates: DataFrame) -> DataFrame:
     """The classes that every page places in the same way."""
-    strength = F.struct("n_pages", F.size("members"), "class_id", "members")
-    ranked = candidates.groupBy("host").agg(F.sort_array(F.collect_list(strength), asc=False).alias("ranked"))
     schema = to_arrow_schema(StructType.fromDDL(PLACEMENTS))
-    tokens = skeletons.select("host", "tokens").join(as_lookup(ranked), "host")
+    tokens = _with_candidates(skeletons, candidates)
     placements = tokens.mapInArrow(lambda batches: _placements(batches, schema), PLACEMENTS)
     is_unanimous = F.bool_and(F.col("placement").isNotNull()) & (F.min("placement") == F.max("placement"))
     agreed = placements.groupBy("host", "class_id").agg(F.when(is_unanimous, F.min("placement")).alias("placement"))
@@ -105,13 +128,14 @@ def _valid_classes(skeletons: DataFrame, candidates: DataFrame) -> DataFrame:
 def _placements(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The distinct ways in which the pages of each batch place each class."""
     for batch in batches:
-        nestings: dict[str, Nesting] = {}
+        nestings: dict[tuple[str, int | None], Nesting] = {}
         found = set()
-        for row, host in enumerate(batch["host"].to_pylist()):
-            if host not in nestings:
+        for row, (host, page) in enumerate(zip(batch["host"].to_pylist(), batch["page"].to_pylist(), strict=True)):
+            if (host, page) not in nestings:
                 ranked = batch["ranked"][row].as_py()
-                nestings[host] = Nesting({entry["class_id"]: entry["members"] for entry in ranked})
-            placed = nestings[host].place(batch["tokens"][row].values.to_numpy().tolist())
+                members = {entry["class_id"]: entry["members"] for entry in ranked}
+                nestings[host, page] = Nesting(members, {entry["class_id"]: entry["n_pages"] for entry in ranked})
+            placed = nestings[host, page].place(batch["tokens"][row].values.to_numpy().tolist())
             found.update((host, class_id, placement) for class_id, placement in placed.items())
         yield pa.RecordBatch.from_struct_array(pa.array(list(found), pa.struct(schema)))
 
@@ -119,7 +143,8 @@ def _placements(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterato
 class Nesting:
     """Checks pages against the classes of their host, which are given by id, the strongest first."""
 
-    def __init__(self, members: Mapping[int, Sequence[int]]) -> None:
+    def __init__(self, members: Mapping[int, Sequence[int]], n_pages: Mapping[int, int] | None = None) -> None:
+        self.n_pages = {None: math.inf, **(n_pages or dict.fromkeys(members, 1))}
         self.class_of = {token: class_id for class_id, tokens in members.items() for token in tokens}
         self.rank = {class_id: rank for rank, class_id in enumerate(members)}
 
@@ -153,7 +178,9 @@ class Nesting:
             if class_id not in orders:
                 continue
             if token == orders[class_id][0]:
-                gaps[class_id].add(begun[-1])
+                # A rarer class can't be the parent in every page, and must not unsettle the one that it surrounds.
+                around = (gap for gap in reversed(begun) if self.n_pages[gap[0]] >= self.n_pages[class_id])
+                gaps[class_id].add(next(around))
                 begun.append((class_id, 0))
             innermost, n_seen = begun.pop()
             if innermost != class_id:
@@ -164,9 +191,9 @@ class Nesting:
 
 
 def _slot_weights(skeletons: DataFrame, classes: DataFrame) -> DataFrame:
-    template = as_lookup(classes.select("host", F.explode("tokens").alias("token"), "n_occurrences"))
+    template = as_lookup(classes.select("host", "part", F.explode("tokens").alias("token"), "n_occurrences"))
     data = skeletons.select("host", F.inline("credits")).join(template, ["host", "token"], "left_anti")
     totals = data.groupBy("host", F.col("frame").alias("token")).agg(F.sum("credit").alias("credit"))
     weight = F.struct("token", F.col("credit") / F.col("n_occurrences"))
-    weights = totals.join(template, ["host", "token"]).groupBy("host")
+    weights = totals.join(template, ["host", "token"]).groupBy("host", "part")
     return weights.agg(F.map_from_entries(F.collect_list(weight)).alias("slot_weights"))
