@@ -10,6 +10,7 @@ from wheelsdown.llm.licenses import MIN_WINDOW_JACCARD, Bands, scan_licenses
 
 WORDINGS = [(name, text, n_before) for name, texts in TEMPLATES.items() for text in texts for n_before in range(4)]
 MIT_GRANT = TEMPLATES["MIT"][-1]
+BSD_2, BSD_3 = TEMPLATES["BSD-2-Clause"][-1], TEMPLATES["BSD-3-Clause"][-1]
 DOCS = {
     **{i: f"{prose(n_before, i)} {text} {prose(i % 5, -i)}" for i, (_, text, n_before) in enumerate(WORDINGS)},
     1000: "// " + with_word(MIT_GRANT, 20).upper().replace(", ", ",\n// "),
@@ -18,6 +19,10 @@ DOCS = {
     1003: f"{TEMPLATES['GPL-2.0'][0]} {prose(20_000, 1)} {TEMPLATES['GPL-3.0'][0]}",
     1004: "GNU General Public License, version 1",
     1005: "one two " + "All rights reserved. " * 500,
+    1006: f"{BSD_3} {prose(40, 2)} {BSD_2}",
+    1007: f"{BSD_3} {BSD_2}",
+    1008: f"{BSD_2} {BSD_3}",
+    1009: f"{BSD_3} {BSD_3}",
 }
 
 
@@ -44,6 +49,16 @@ def test_versions_are_reported_only_where_they_are_written(found):
     assert found(1004) == [["GPL"], ["GPL"]]
 
 
+def test_a_wording_inside_a_longer_one_counts_where_it_also_stands_alone(found):
+    places = {i: [(match.first_word, match.license) for match in found(i, "matches")[0]] for i in range(1006, 1010)}
+    assert places == {
+        1006: [(0, "BSD-3-Clause"), (99, "BSD-2-Clause")],
+        1007: [(0, "BSD-3-Clause"), (59, "BSD-2-Clause")],
+        1008: [(0, "BSD-2-Clause"), (29, "BSD-3-Clause")],
+        1009: [(0, "BSD-3-Clause")],
+    }
+
+
 def test_odd_rows(found):
     ((match,),) = found(1005, "matches")
     assert match.first_word == 2

@@ -10,7 +10,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wheelsdown.llm.corpus import ids_with_findings, row_key
@@ -53,9 +53,9 @@ def scan_licenses(
     """One row per input row, repeated rows included: ``doc_id``, its sorted ``licenses`` and the ``matches``.
 
     A match gives the ``first_word`` (from 0), the ``license`` and the ``containment``: the share of a template's
-    shingles in the passage of its length there. Each template counts at its best passage, the earliest on a tie. Where
-    passages overlap, the template with the most evidence wins, and on a tie the one listed first. Null and blank texts
-    have empty lists. A template of fewer than three words is an error.
+    shingles in the passage of its length there. Where passages overlap, the template with the most evidence wins, and
+    on a tie the one listed first. Each template then counts at the best passage left to it, the earliest on a tie. Null
+    and blank texts have empty lists. A template of fewer than three words is an error.
     """
     known = _template_table(docs.sparkSession, templates)
     wanted = known.select("sought", "license", F.array_distinct(shingles("words", SHINGLE_WORDS)).alias("wanted"))
@@ -111,30 +111,45 @@ def _hits(docs: DataFrame, known: DataFrame, bands: Bands) -> DataFrame:
 
 
 def _verified(passages: DataFrame, min_containment: float) -> DataFrame:
-    merit = F.struct(F.size("held").alias("n_held"), (-F.col("first_word")).alias("earliness"))
-    best = (
-        passages.groupBy("row_key", "sought", "license", F.size("wanted").alias("n_wanted"))
-        .agg(F.max(merit).alias("best"))
-        .withColumns({"first_word": -F.col("best.earliness"), "containment": F.col("best.n_held") / F.col("n_wanted")})
-        .where(F.col("containment") >= min_containment)
-    )
+    n_held, n_wanted = F.size("held"), F.size("wanted")
+    verified = passages.withColumn("containment", n_held / n_wanted).where(F.col("containment") >= min_containment)
     # A changed word loses two shingles, so it must weigh more than the one or two that a longer wording adds.
-    evidence = F.col("best.n_held") - 2 * (F.col("n_wanted") - F.col("best.n_held"))
-    rank, end = F.struct(evidence, -F.col("sought")), F.col("first_word") + F.col("n_wanted")
-    rivals = F.collect_list(F.struct("first_word", "license", "containment", end.alias("end"), rank.alias("rank")))
-    return best.groupBy("row_key").agg(_winners(rivals).alias("matches"))
+    evidence, earliness = n_held - 2 * (n_wanted - n_held), -F.col("first_word")
+    rank = F.struct(evidence, -F.col("sought"), earliness).alias("rank")
+    rivals = _trimmed(verified).select("row_key", rank, "sought", "first_word", "end", "license", "containment")
+    match = F.max_by(F.struct("first_word", "license", "containment"), "rank")
+    best = _winners(rivals.distinct()).groupBy("row_key", "sought").agg(match.alias("match"))
+    return best.groupBy("row_key").agg(F.sort_array(F.collect_list("match")).alias("matches"))
 
 
-def _winners(rivals: Column) -> Column:
-    """The matches that no better one overlaps. A document has at most one rival for each template."""
+def _trimmed(passages: DataFrame) -> DataFrame:
+    """Set ``first_word`` and ``end`` to the shortest run with all shingles held, as the slack may reach a neighbour."""
 
-    def is_beaten(match: Column) -> Column:
-        return F.exists(
-            rivals,
-            lambda other: (other["rank"] > match["rank"])
-            & (other["first_word"] < match["end"])
-            & (match["first_word"] < other["end"]),
-        )
+    def n_needed(offered: Column) -> Column:
+        return F.array_position(offered, F.try_element_at(F.array_intersect(offered, "held"), F.lit(-1))).cast("int")
+
+    def run_from(shift: Column) -> Column:
+        length = n_needed(F.slice("offered", shift + 1, F.size("offered")))
+        return F.struct(length.alias("length"), (F.col("first") + shift).alias("first"))
+
+    shifts = F.sequence(F.lit(0), F.size("offered") - n_needed(F.reverse("offered")))
+    runs = passages.withColumn("run", F.array_min(F.transform(shifts, run_from)))
+    return runs.withColumns({"first_word": F.col("run.first"), "end": F.col("run.first") + F.col("run.length")})
 
-    winners = F.filter(rivals, lambda match: ~is_beaten(match))
-    return F.sort_array(F.transform(winners, lambda match: match.dropFields("end", "rank")))
+
+def _winners(rivals: DataFrame) -> DataFrame:
+    """The passages that no better winner overlaps. Each chain of overlapping passages is settled by itself."""
+
+    def admit(winners: Column, rival: Column) -> Column:
+        is_beaten = F.exists(
+            winners, lambda other: (other["first_word"] < rival["end"]) & (rival["first_word"] < other["end"])
+        )
+        return F.when(is_beaten, winners).otherwise(F.array_append(winners, rival))
+
+    in_order = Window.partitionBy("row_key").orderBy("first_word")
+    reached = F.coalesce(F.max("end").over(in_order.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    opened = rivals.withColumn("opening", F.when(F.col("first_word") >= reached, F.col("first_word")))
+    chains = opened.withColumn("chain", F.max("opening").over(in_order)).groupBy("row_key", "chain")
+    rival = F.struct("rank", *rivals.drop("row_key", "rank").columns)
+    ranked = chains.agg(F.sort_array(F.collect_list(rival), asc=False).alias("ranked"))
+    return ranked.select("row_key", F.inline(F.aggregate("ranked", F.slice("ranked", 1, 0), admit)))
