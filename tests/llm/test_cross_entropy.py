@@ -6,6 +6,7 @@ from collections import Counter
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,3 +85,21 @@ def test_good_documents_score_lower_than_poor_ones(spark, larger_dir):
 def test_without_a_target_the_models_agree(spark, rows):
     result = cross_entropy_difference(table(spark, "documents", rows), F.lit(None))
     assert_rows(result.select("doc_id", "score"), [(doc_id, 0.0) for doc_id, _ in rows])
+
+
+@pytest.mark.parametrize("n_shards", [1, 500])
+def test_hashes_travel_in_under_seven_bytes_and_lose_no_bit(n_shards):
+    drawn = np.random.default_rng(1).integers(-(2**63), 2**63, 300_000)
+    hashes = np.concatenate([drawn, [2**63 - 1, 0, -(2**63), -1, drawn[0] ^ 1]])
+    counts, exchange = np.ones((2, len(hashes)), int), ngram_counts.CountExchange(n_shards * 1_000_000)
+    whole, part = exchange._requests(0, hashes, counts), exchange._requests(1, hashes[-5:], counts[:, -5:])
+    assert whole["ngrams"].nbytes < 7 * len(hashes)
+    replies = ngram_counts._answer(pa.Table.from_batches([whole, part]))
+    assert exchange.totals(hashes, replies.slice(0, len(whole))).tolist() == [[1] * len(drawn) + [2] * 5] * 2
+
+
+def test_the_counts_travel_to_the_blocks_which_stay_in_place(spark, capsys):
+    docs, tables = table(spark, "documents", [(1, "a b a"), (2, "b a")]), spark.catalog.listTables()
+    cross_entropy_difference(docs, F.lit(True)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(block_id") == 1
+    assert spark.catalog.listTables() == tables

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wheelsdown.llm.batches import Words, chunks, offsets_of
 from wheelsdown.llm.ngram_counts import MODELS, CountExchange, pack, unpack
-from wheelsdown.sources.workspace import materialize
+from wheelsdown.sources.workspace import materialize_by
 
 BLOCK_BYTES = 6 << 20
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
@@ -157,7 +157,7 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _counted_blocks(texts: DataFrame, min_word_count: int) -> DataFrame:
     """The texts in blocks, with the unknown word in place of rare ones and the corpus-wide counts of the others."""
     encoded = texts.mapInArrow(_encode, f"{BLOCKS}, n_hashes bigint")
-    blocks = materialize(encoded.withColumn("block_id", F.monotonically_increasing_id()), "word-blocks")
+    blocks = materialize_by(encoded.withColumn("block_id", F.monotonically_increasing_id()), "word-blocks", "block_id")
     exchange = CountExchange(blocks.agg(F.sum("n_hashes")).first()[0] or 0)
     replies = exchange.replies(blocks.drop("doc_ids"), _count_words)
 
@@ -183,7 +183,7 @@ def _counted_blocks(texts: DataFrame, min_word_count: int) -> DataFrame:
         )
 
     counted = blocks.groupBy("block_id").cogroup(replies.groupBy("block_id")).applyInArrow(restrict, COUNTED_BLOCKS)
-    return materialize(counted, "token-blocks")
+    return materialize_by(counted, "token-blocks", "block_id")
 
 
 def _corpus_sizes(blocks: DataFrame) -> tuple[list[int], list[int], int]:

@@ -2,7 +2,8 @@
 
 The corpus is held in blocks. Each block sends its distinct n-grams, with its own counts, to the shards that own them;
 a shard adds up what it was sent and answers every block with the totals, in the order asked. So the most frequent
-n-gram weighs no more than one entry per block, and entries travel packed in arrays instead of a row each.
+n-gram weighs no more than one entry per block, and entries travel packed in arrays instead of a row each. A shard owns
+a range of hashes, so the hashes that it is sent lie close together, and only the gaps between them travel.
 """
 
 import math
@@ -16,7 +17,6 @@ from pyspark.sql import DataFrame
 from wheelsdown.runtime import shuffle_width
 
 ENTRIES_PER_SHARD = 1_000_000
-SHARD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 MODELS = ("target", "background")
 REQUESTS = "block_id bigint, shard bigint, ngrams binary, counts binary"
 REPLIES = "block_id bigint, shard bigint, counts binary"
@@ -46,20 +46,18 @@ class CountExchange:
     def totals(self, ngrams: np.ndarray, replies: pa.Table) -> np.ndarray:
         """The corpus-wide counts of a block's distinct n-grams, given in the order sent; a row for each model."""
         totals = np.empty((len(MODELS), len(ngrams)), np.int64)
-        totals[:, np.argsort(self._shards(ngrams), kind="stable")] = _counts(replies.sort_by("shard"))
+        totals[:, np.argsort(ngrams, kind="stable")] = _counts(replies.sort_by("shard"))
         return totals
 
     def _shards(self, ngrams: np.ndarray) -> np.ndarray:
-        shards = (ngrams.view(np.uint64) * SHARD_MULTIPLIER >> 32) % self.n_shards
-        return shards.astype(np.min_scalar_type(self.n_shards))
+        return ((ngrams >> 32) + 2**31) * self.n_shards >> 32
 
     def _requests(self, block_id: int, ngrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        shards = self._shards(ngrams)
-        order = np.argsort(shards, kind="stable")
-        addressed, firsts = np.unique(shards[order], return_index=True)
+        order = np.argsort(ngrams, kind="stable")
+        addressed, firsts = np.unique(self._shards(ngrams[order]), return_index=True)
         parcels = np.split(order, firsts[1:])
-        contents = [ngrams[parcel].tobytes() for parcel in parcels], [pack(counts[:, parcel]) for parcel in parcels]
-        columns = [np.full(len(addressed), block_id), addressed.astype(np.int64), *contents]
+        gaps = [pack(np.diff(ngrams[parcel], prepend=0)) for parcel in parcels]
+        columns = [np.full(len(addressed), block_id), addressed, gaps, [pack(counts[:, parcel]) for parcel in parcels]]
         return pa.record_batch(columns, ["block_id", "shard", "ngrams", "counts"])
 
 
@@ -79,7 +77,7 @@ def _counts(parcels: pa.Table) -> np.ndarray:
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    asked = [np.frombuffer(ngrams, np.int64) for ngrams in requests["ngrams"].to_pylist()]
+    asked = [unpack(gaps).cumsum() for gaps in requests["ngrams"].to_pylist()]
     slots = pa.array(np.concatenate(asked)).dictionary_encode().indices.to_numpy()
     totals = np.array([np.bincount(slots, counts) for counts in _counts(requests)]).astype(np.int64)
     parcels = np.split(slots, np.cumsum([len(ngrams) for ngrams in asked])[:-1])
