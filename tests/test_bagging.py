@@ -8,7 +8,7 @@ import pytest
 from tests.passes import tasks_per_job
 from tests.test_learners import scores_of, training_set, two_corners
 from wheelsdown.functions.draws import SEED, flight_draw
-from wheelsdown.models import trees
+from wheelsdown.models import bagging, trees
 from wheelsdown.models.bagging import bootstrap_counts
 from wheelsdown.models.growth import tried_features
 from wheelsdown.models.trees import Forest
@@ -68,3 +68,18 @@ def test_neither_shards_nor_groups_change_the_forest(spark, monkeypatch):
     monkeypatch.setattr(trees, "NODES_PER_PASS", 1)
     parted = Forest(n_trees=3, max_depth=4, max_groups=2, flights_per_shard=300).fit(train)
     assert scores_of(parted, train).tolist() == scores_of(whole, train).tolist()
+
+
+@pytest.mark.parametrize("n_runs", [0, 3])
+def test_counting_by_node_and_by_flight_both_count_every_copy(n_runs):
+    rng, n_bins, tried = np.random.default_rng(2), np.array([32, 2, 1, 5]), tried_features([1], 6, 4, 2)
+    cells, copies = rng.integers(0, 2 * n_bins, (300, 4)).astype(np.uint8), rng.integers(1, 9, 300, dtype=np.uint8)
+    placed = [(np.arange(100) + 100 * run, rng.choice([-1, 0, 1, 3, 4], 100)) for run in range(n_runs)]
+    expected = {(node, feature): np.zeros(2 * n_bins[feature]) for node in range(6) for feature in tried[node]}
+    for flights, nodes in placed:
+        for flight, node in zip(flights[nodes >= 0], nodes[nodes >= 0], strict=True):
+            for feature in tried[node]:
+                expected[node, feature][cells[flight, feature]] += copies[flight]
+    expected = np.concatenate(list(expected.values()))
+    assert np.array_equal(bagging._count_by_node(cells.T, placed, copies, tried, n_bins), expected)
+    assert np.array_equal(bagging._count_by_flight(cells, placed, copies, tried, n_bins), expected)
