@@ -177,6 +177,13 @@ def test_contributions_estimate_the_mean_over_all_of_train(flights):
     assert np.mean(abs(estimates - exact)[errors > 0] <= 3 * errors[errors > 0]) > 0.95
 
 
+def test_flights_and_backgrounds_are_shuffled_with_a_byte_per_feature(sets, forest):
+    for split_name, rows in zip(("test", "train"), attribution._deal(sets, forest.ranked), strict=True):
+        assert "features" not in rows.columns
+        sizes = rows.groupBy(F.length("ranks")).agg(F.count_distinct("flight_id"))
+        assert_rows(sizes, [(forest.n_features, sets.size(split_name))])
+
+
 @pytest.mark.parametrize("name", GUARDED_QUERIES)
 def test_no_rows_unless_train_holds_both_classes(spark, tmp_path, name):
     rows = [{"fl_month": month, "arr_del15": int(month > 3 and i > 0)} for month in (1, 4) for i in range(3)]
