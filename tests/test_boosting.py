@@ -1,5 +1,8 @@
 """Boosting grows the trees of gradient boosting, each of them once."""
 
+import gc
+from contextlib import closing
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -10,6 +13,8 @@ from tests import brute_force
 from tests.passes import tasks_per_job
 from tests.test_learners import scores_of, training_set, two_corners
 from wheelsdown.models import boosting, trees
+from wheelsdown.models.batches import add_up
+from wheelsdown.models.blocks import Binning
 from wheelsdown.models.ensemble import TreeEnsemble
 from wheelsdown.models.trees import Boosting
 
@@ -46,3 +51,25 @@ def test_neither_shards_nor_a_new_lineage_change_the_model_or_its_curve(spark, m
     parted, parted_curve = Boosting(max_rounds=5, max_depth=3, flights_per_shard=300).fit_with_curve(train)
     assert parted_curve == curve
     assert scores_of(parted, train).tolist() == scores_of(whole, train).tolist()
+
+
+def test_a_new_lineage_applies_only_the_trees_since_the_last_one(spark, monkeypatch):
+    train, n_applied, broadcast = training_set(spark, *two_corners(seed=1, n=300)), [], spark.sparkContext.broadcast
+    binning = Binning.fit(train.rows, 300, seed=1)
+    booster = boosting.Booster(binning, train.class_weights(1), 0.1, 1, 5, 0.8, 0.8, seed=1)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_LINEAGE", 3)
+
+    def watched(fits):
+        n_applied.extend(len(steps) for _, steps in fits.values())
+        return broadcast(fits)
+
+    with binning.blocks(train.rows, 300, 150, seed=1) as blocks, closing(boosting.Rounds(blocks, binning)) as rounds:
+        monkeypatch.setattr(spark.sparkContext, "broadcast", watched)
+        for _ in range(13):
+            rounds.grow({0: booster})
+    assert n_applied == [0, 1, 1, 3, 1, 1, 3, 1, 1, 9, 1, 1, 3]
+
+
+def test_the_workers_of_short_passes_skip_loaded_modules_when_collecting_garbage(spark):
+    frozen = spark.sparkContext.range(4, numSlices=4).map(lambda _: np.array([int(gc.get_freeze_count() > 0)]))
+    assert add_up(frozen).tolist() == [4]
