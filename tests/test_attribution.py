@@ -1,10 +1,13 @@
 """Explaining a flight takes one walk through each tree."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from tests import brute_force
 from tests.random_trees import random_tree
 from wheelsdown.models import attribution
+from wheelsdown.models.ensemble import RankedTrees
 
 
 def test_the_walk_that_explains_a_flight_also_scores_it_and_its_background():
@@ -15,3 +18,29 @@ def test_the_walk_that_explains_a_flight_also_scores_it_and_its_background():
     assert scores.tolist() == [brute_force.leaf_value(tree, flight) for flight in flights]
     assert base_values.tolist() == [brute_force.leaf_value(tree, background) for background in backgrounds]
     assert np.allclose(contributions.sum(axis=1), scores - base_values)
+
+
+@pytest.mark.parametrize(("depth", "n_features", "kind"), [(0, 1, "u1"), (15, 300, "u2"), (40, 3, "u1"), (70, 70, "O")])
+def test_a_walk_remembers_a_bit_per_feature_on_its_path(depth, n_features, kind):
+    nodes = np.arange(2 * depth + 1)
+    children = np.where(((nodes % 2 == 0) & (nodes < 2 * depth))[:, None], nodes[:, None] + [1, 2], nodes[:, None])
+    chain = nodes // 2 % n_features, np.full(len(nodes), 0.5), children, 1.0 * (nodes == 2 * depth)
+    assert attribution._feature_bits(chain).dtype == kind
+    (contributions,) = attribution.tree_contributions(chain, np.ones((1, n_features)), np.zeros((1, n_features)))
+    assert contributions == pytest.approx([1 / min(depth, n_features) if i < depth else 0 for i in range(n_features)])
+
+
+def test_groups_that_walk_together_get_what_they_get_alone():
+    rng = np.random.default_rng(2)
+    ranked = RankedTrees.of([random_tree(rng, n_features=6) for _ in range(3)], n_features=6)
+    bits = [attribution._feature_bits(tree) for tree in ranked.trees]
+
+    def group(number, size):
+        ranks = [row.tobytes() for row in ranked.ranks(pa.array(list(rng.normal(size=(size, 6)))))]
+        return pa.table({"flight_id": range(size), "draw": rng.random(size), "group": [number] * size, "ranks": ranks})
+
+    pool, *groups = group(0, 30), group(1, 9), group(5, 14)
+    alone = [attribution._explain(ranked, bits, 2, own, pool) for own in groups]
+    together = attribution._explain(ranked, bits, 2, pa.concat_tables(groups), pool)
+    for column, *parts in zip(together, *alone, strict=True):
+        assert np.array_equal(column, np.concatenate(parts))
