@@ -83,3 +83,30 @@ def test_counting_by_node_and_by_flight_both_count_every_copy(n_runs):
     expected = np.concatenate(list(expected.values()))
     assert np.array_equal(bagging._count_by_node(cells.T, placed, copies, tried, n_bins), expected)
     assert np.array_equal(bagging._count_by_flight(cells, placed, copies, tried, n_bins), expected)
+
+
+@pytest.mark.parametrize("n_nodes", [1, 6, 300])
+@pytest.mark.parametrize("n_bins", [[32, 2, 1, 5, 2, 2], [2] * 70, [3, 4, 32]])
+def test_flags_are_counted_in_full_by_a_step_for_each_that_is_set(n_nodes, n_bins):
+    rng, n_bins, tried = np.random.default_rng(3), np.array(n_bins), tried_features([1], n_nodes, len(n_bins), 3)
+    bins = rng.integers(0, n_bins, (600, len(n_bins))).astype(np.uint8)
+    labels, copies = rng.integers([[0], [1]], [[2], [9]], (2, 600), dtype=np.uint8)
+    slots = rng.integers(-1, n_nodes, 600)
+    expected = [
+        np.bincount(2 * bins[:, feature] + labels, copies * (slots == node), 2 * n_bins[feature])
+        for node in range(n_nodes)
+        for feature in tried[node]
+    ]
+    placed = [(run, slots[run]) for run in np.split(np.arange(600), 2)]
+    counter = bagging._Counter(bins.T, labels, n_bins)
+    assert np.array_equal(counter.count(placed, copies, tried), np.concatenate(expected))
+    assert not counter.count([], copies, tried).any()
+
+
+def test_levels_that_stay_narrow_take_one_pass_however_wide_they_might_have_become(spark, monkeypatch):
+    features = np.repeat([[0.0], [1.0]], 200, axis=0)
+    train, served = training_set(spark, features, features[:, 0]), []
+    monkeypatch.setattr(trees, "NODES_PER_PASS", 8)
+    monkeypatch.setattr(trees, "deepen", lambda *given: served.append(len(given[0])) or bagging.deepen(*given))
+    Forest(n_trees=4).fit(train)
+    assert served == [4, 4]
