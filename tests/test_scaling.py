@@ -116,6 +116,12 @@ def test_the_code_generated_for_features_can_be_compiled(spark, sample_dir, plan
             assert max(map(int, sizes)) < 0.95 * COMPILER_LIMIT
 
 
+def test_the_one_hot_slots_are_not_left_to_the_interpreter(spark, sample_dir, plan_of):
+    sets = FeatureSets.build(read_table(spark, sample_dir, "flights"))
+    (interpreted,) = re.findall(r"transform\((.*?), lambdafunction", plan_of(sets.vectors("train")))
+    assert len(re.findall(r"#\d+", interpreted)) == 1
+
+
 @pytest.mark.parametrize("job", [compare_models, paired_auc_test])
 def test_tasks_that_fail_midway_change_no_result(spark, sample_dir, job):
     def fail_each_first_attempt(batches):
